@@ -28,10 +28,26 @@ EXPECTED_HEADER = ("EMP_ID", "FIRST_NAME", "LAST_NAME", "ADDRESS", "CITY", "STAT
 NULL_TOKENS = ("NA", "null", "N/A")
 
 _QUOTED = r'"[^"]*(?:""[^"]*)*"'
-# One field, preceded by its separator (the line gets a leading comma, so no match is empty).
-_FIELD = r',(' + _QUOTED + r'[^,]*|[^",][^,]*|)'
-# Complete fields, then a field that opens a quote and never closes it.
-_UNCLOSED = r'^(?:(?:' + _QUOTED + r'[^,]*|[^",][^,]*|),)*"[^"]*(?:""[^"]*)*$'
+
+
+def _escaped(delimiter: str) -> str:
+    return delimiter if delimiter.isalnum() else "\\" + delimiter
+
+
+def field_pattern(delimiter: str = ",") -> str:
+    """One field preceded by its separator (lines get a leading separator, so no match is empty)."""
+    d = _escaped(delimiter)
+    return d + "(" + _QUOTED + "[^" + d + "]*|[^\"" + d + "][^" + d + "]*|)"
+
+
+def unclosed_pattern(delimiter: str = ",") -> str:
+    """Complete fields, then a field that opens a quote and never closes it."""
+    d = _escaped(delimiter)
+    return "^(?:(?:" + _QUOTED + "[^" + d + "]*|[^\"" + d + "][^" + d + "]*|)" + d + ")*\"[^\"]*(?:\"\"[^\"]*)*$"
+
+
+_FIELD = field_pattern(",")
+_UNCLOSED = unclosed_pattern(",")
 # Export date inside a file name: YYYY/MM/DD.
 _DATE_IN_NAME = r'(\d{4})/(\d{2})/(\d{2})'
 
@@ -41,13 +57,13 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def split_fields(text: Column) -> Column:
+def split_fields(text: Column, delimiter: str = ",") -> Column:
     """The raw fields of a line (quotes kept) as an array."""
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), text), F.lit(field_pattern(delimiter)), 1)
 
 
-def has_unclosed_quote(text: Column) -> Column:
-    return text.rlike(_UNCLOSED)
+def has_unclosed_quote(text: Column, delimiter: str = ",") -> Column:
+    return text.rlike(unclosed_pattern(delimiter))
 
 
 def unquote(field: Column) -> Column:
@@ -73,30 +89,33 @@ class ParsedLines:
     data_lines: DataFrame
 
 
-def headers_of(lines: DataFrame) -> DataFrame:
+def headers_of(lines: DataFrame, delimiter: str = ",") -> DataFrame:
     """One row per file: header text (CR dropped), its unquoted names, and their count."""
     first = lines.where(F.col("line_no") == 1).select("file_name", strip_cr(F.col("line")).alias("header"))
-    names = F.transform(split_fields(F.col("header")), lambda f: F.coalesce(unquote(f), F.lit("")))
+    names = F.transform(split_fields(F.col("header"), delimiter), lambda f: F.coalesce(unquote(f), F.lit("")))
     return first.select("file_name", "header", names.alias("names"),
                         F.size(names).cast("int").alias("expected_fields"))
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPECTED_HEADER,
-                null_tokens: Sequence[str] = ()) -> ParsedLines:
+                null_tokens: Sequence[str] = (), delimiter: str = ",") -> ParsedLines:
     """Parse a lines table into records bound by header name.
 
     ``records``: file_name, line_no and one text column per name in ``columns``
     (null when the file lacks it). A field whose whole unquoted text is one of
     ``null_tokens`` becomes null. Empty lines give nothing; lines with an unclosed
-    quote or a field count other than the header's go to ``malformed``.
+    quote or a field count other than the header's go to ``malformed``. Fields are
+    separated by ``delimiter`` (one character).
     """
-    headers = headers_of(lines)
+    if len(delimiter) != 1 or delimiter == '"':
+        raise ValueError("delimiter must be one character other than a quote")
+    headers = headers_of(lines, delimiter)
     data = (lines.where((F.col("line_no") > 1))
             .select("file_name", "line_no", "line", strip_cr(F.col("line")).alias("_text"))
             .where(F.col("_text") != ""))
     joined = (data.join(headers.select("file_name", "names", "expected_fields"), "file_name")
-              .withColumn("_unclosed", has_unclosed_quote(F.col("_text")))
-              .withColumn("_fields", split_fields(F.col("_text")))
+              .withColumn("_unclosed", has_unclosed_quote(F.col("_text"), delimiter))
+              .withColumn("_fields", split_fields(F.col("_text"), delimiter))
               .withColumn("_found", F.size("_fields").cast("int")))
     malformed = (joined.where(F.col("_unclosed") | (F.col("_found") != F.col("expected_fields")))
                  .select("file_name", "line_no",
@@ -123,27 +142,33 @@ def typed_records(records: DataFrame, integer_columns: Sequence[str] = ("EMP_ID"
     return records.withColumns({c: integer_or_null(F.col(c)) for c in integer_columns})
 
 
-def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read CSV files as lines: file_name (the file's ``file_name`` partition value or
-    its path), line_no (1-based within the file) and line.
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Line numbers for text read from files.
 
-    Lines are numbered per file split and shifted by the line counts of the
-    file's earlier splits, so no file has to be read by a single task.
+    ``scanned`` has file_name, _path, _start (the split's byte offset) and line, in
+    scan order. Each line takes its position inside its split, shifted by the
+    line counts of the file's earlier splits, so no file has to be read by a
+    single task.
     """
-    raw = spark.read.text(folder)
-    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_path")
-    scanned = raw.select(
-        name.alias("file_name"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line"),
-    )
-    splits = scanned.groupBy("_path", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    tagged = scanned.withColumn("_id", F.monotonically_increasing_id())
+    splits = tagged.groupBy("_path", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_start", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (scanned.join(offsets, ["_path", "_start"])
+    return (tagged.join(offsets, ["_path", "_start"])
             .select("file_name",
                     (F.col("_offset") + F.col("_id") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),
                     "line"))
+
+
+def scan_columns(raw: DataFrame) -> DataFrame:
+    """file_name (the ``file_name`` partition value, or the file's path), _path, _start and
+    line from a text scan."""
+    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_path")
+    return raw.select(name.alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+                      F.col("_metadata.file_block_start").alias("_start"), F.col("value").alias("line"))
+
+
+def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read CSV files as lines: file_name, line_no (1-based within the file) and line."""
+    return number_lines(scan_columns(spark.read.text(folder)))
