@@ -76,8 +76,7 @@ def write_report_document(report_df: DataFrame, path: str) -> None:
     builds the document.
     """
     doc = (report_df
-           .select(F.map_from_entries(F.collect_list(F.struct(
-               "check_name",
-               F.struct(F.col("alert_count"), F.col("sample")))).alias("report")))
+           .agg(F.map_from_entries(F.collect_list(F.struct(
+               "check_name", F.struct(F.col("alert_count"), F.col("sample"))))).alias("report"))
            .select(F.to_json("report").alias("value")))
     doc.coalesce(1).write.mode("overwrite").text(path)
