@@ -18,9 +18,16 @@ from tablecheck.session import work_root
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``edges`` (node, key) with comparable node ids. Returns (node, component): the
-    smallest node id of each node's component, for every node with at least one edge."""
-    links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    smallest node id of each node's component, for every node that shares a key with
+    another node (nodes alone in all their keys are their own component and left out).
+
+    Keys held by a single node link nothing and are dropped before the first round,
+    so the rounds only touch the rows that take part in a link.
+    """
     work_root(edges.sparkSession)
+    distinct_links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    shared = distinct_links.groupBy("k").agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") >= 2)
+    links = distinct_links.join(shared.select("k"), "k", "left_semi").checkpoint()
     labels = links.select("n").distinct().withColumn("label", F.col("n"))
     while True:
         by_key = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("key_label"))

@@ -8,8 +8,12 @@ department references and a per-department quality score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tablecheck.functions.text import is_text_type
+from tablecheck.operators.merge import micros
 
 from tablecheck.operators.alerts import any_failure
 from tablecheck.operators.graph import connected_components
@@ -26,8 +30,8 @@ from tablecheck.plans.employee_suite import (
 from tablecheck.sources.tables import load_table
 
 DEPARTMENTS = "departments"
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2^16 buckets, relative standard error about 0.4%.
+HLL_LG_K = 16
 # Columns whose sketch estimate is below this are counted exactly (cheap: few groups).
 EXACT_DISTINCT_BELOW = 1000
 # Rank accuracy of the length quantiles: rank error at most n / accuracy.
@@ -44,19 +48,39 @@ def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, EMPLOYEES)
 
 
+def sketch_input(column: str, dtype: T.DataType) -> Column:
+    """A value the HLL sketch accepts (integer, string or binary) that is equal exactly
+    when the column values are equal: dates as day numbers, timestamps as
+    microseconds, other scalars as their text (negative zero folded into zero)."""
+    c = F.col(f"`{column}`")
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.StringType, T.BinaryType)):
+        return c
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("bigint")
+    if isinstance(dtype, T.TimestampNTZType):
+        return micros(c)
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(c == F.lit(0.0), F.lit(0.0)).otherwise(c).cast("string")
+    return F.to_json(F.struct(c)) if not is_text_type(dtype) else c
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: exact row and null counts and the number of distinct non-null values,
     estimated with a HyperLogLog sketch and counted exactly where the estimate is small.
 
-    One aggregate gives counts and sketches; a second, over the low-cardinality
-    columns only, counts their distinct values exactly. Only one small row per
-    column reaches the driver.
+    One aggregate gives counts and sketches (mergeable, fixed size per column); a
+    second, over the low-cardinality columns only, counts their distinct values
+    exactly (the sketch also ignores empty strings). Only one small row per column
+    reaches the driver.
     """
     cols = df.columns
     first = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
-        *[F.approx_count_distinct(F.col(f"`{c}`"), DISTINCT_RSD).alias(f"d{i}") for i, c in enumerate(cols)],
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(f.name, f.dataType), HLL_LG_K)).alias(f"d{i}")
+          for i, f in enumerate(df.schema.fields)],
     ).first()
     low = [i for i, _ in enumerate(cols) if first[f"d{i}"] < EXACT_DISTINCT_BELOW]
     exact = {}
