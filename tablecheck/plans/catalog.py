@@ -110,7 +110,7 @@ def rule_catalog_lint(spark: SparkSession, data_dir: str) -> DataFrame:
     return lint_catalog(load_table(spark, data_dir, CHECK_RULES), columns)
 
 
-# ----------------------------------------------------------- SQL references
+# ------------------------------------------------------------ equivalent SQL
 # DuckDB statements that evaluate the catalog row by row (rows x rules), the
 # plainest statement of the rule semantics.
 

@@ -202,7 +202,7 @@ def daily_alert_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
                     "rate", "baseline_mean", "baseline_sd"))
 
 
-# ----------------------------------------------------------- SQL references
+# ------------------------------------------------------------ equivalent SQL
 
 _STAFF = ", ".join(STAFF_COLUMNS)
 _STATES_SQL = ", ".join(f"'{v}'" for v in ALLOWED_STATES)

@@ -146,7 +146,7 @@ def completeness_by_export_date(spark: SparkSession, data_dir: str) -> DataFrame
             .select("export_date", F.inline(rows)))
 
 
-# ----------------------------------------------------------- SQL references
+# ------------------------------------------------------------ equivalent SQL
 
 def _unquote_sql(f: str) -> str:
     return (f"NULLIF(CASE WHEN starts_with({f}, '\"') THEN "

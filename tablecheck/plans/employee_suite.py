@@ -333,7 +333,7 @@ def alerts_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_alerts([alerts(numbered, state_parts), alerts(numbered, blank_parts)])
 
 
-# ----------------------------------------------------------- SQL references
+# ------------------------------------------------------------ equivalent SQL
 # DuckDB statements over the same tables (registered as views by name) that
 # state what the jobs above return; the tests compare both.
 

@@ -226,7 +226,7 @@ def department_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("DEPT_ID", "DEPT_NAME", "employee_rows", "failing_rows", "alert_count"))
 
 
-# ----------------------------------------------------------- SQL references
+# ------------------------------------------------------------ equivalent SQL
 
 STATE_TYPO_CANDIDATES_SQL = f"""
 WITH w AS (SELECT STATE AS value, count(*) AS row_count FROM employees

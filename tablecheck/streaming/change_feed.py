@@ -222,7 +222,7 @@ def streaming_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_staff(spark, start, paths)
 
 
-# ----------------------------------------------------------- SQL references
+# ------------------------------------------------------------ equivalent SQL
 # The streams' final results equal these batch statements over the whole feed.
 
 CHANGE_FEED_VALIDATION_STREAM_SQL = CHANGE_ALERTS_SQL
