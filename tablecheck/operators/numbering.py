@@ -55,6 +55,17 @@ def sort_keys(columns: Sequence[str]) -> list[Column]:
     return [F.col(f"`{c}`").asc_nulls_first() for c in columns]
 
 
+def sorted_positions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows range-partitioned and sorted by ``keys`` (then a scan-time unique id), with
+    ``__tc_pos``: the sort partition index in the high bits, the position inside it below."""
+    return (
+        df.withColumn(_TIE, F.monotonically_increasing_id())
+        .orderBy(*sort_keys(keys), F.col(_TIE))
+        .withColumn(_POS, F.monotonically_increasing_id())
+        .drop(_TIE)
+    )
+
+
 def number_rows(df: DataFrame, order_by: Sequence[str] | None = None, name: str = "row_number",
                 tie_break: bool = True) -> DataFrame:
     """Add ``name`` (BIGINT) numbering the rows 1..n in a total order.
@@ -68,12 +79,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str] | None = None, name: str
         raise ValueError(f"input already has a column named {name!r}")
     spark = df.sparkSession
     keys = total_order(df, order_by) if tie_break else list(order_by or df.columns[:1])
-    ordered = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
-        .orderBy(*sort_keys(keys), F.col(_TIE))
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .drop(_TIE)
-    )
+    ordered = sorted_positions(df, keys)
     path = scratch_path(spark, "numbered")
     ordered.write.parquet(path)
     stored = spark.read.parquet(path).withColumn(_PART, F.shiftright(F.col(_POS), _PART_SHIFT))
