@@ -79,6 +79,16 @@ def export_date(file_name: Column) -> Column:
     return F.to_date(F.regexp_extract(file_name, _DATE_IN_NAME, 0), "yyyy/MM/dd")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core: an input read in
+    fewer partitions (a few large row groups) is spread round-robin; inputs that are
+    already split (any table of real size) are left as they are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 @dataclass
 class ParsedLines:
     """Parsed lines: ``records`` (well-formed data lines, text values), ``malformed`` and ``headers``."""
@@ -110,10 +120,15 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPECTED_HEADER,
     if len(delimiter) != 1 or delimiter == '"':
         raise ValueError("delimiter must be one character other than a quote")
     headers = headers_of(lines, delimiter)
-    data = (lines.where((F.col("line_no") > 1))
+    # Per file, not per line: the 1-based position of each wanted column in the header
+    # (names compared upper-cased; 0 when the file lacks the column).
+    upper = F.transform("names", lambda n: F.upper(n))
+    positions = headers.select("file_name", "expected_fields", *[
+        F.array_position(upper, F.lit(c.upper())).cast("int").alias(f"_pos{i}") for i, c in enumerate(columns)])
+    data = (spread(lines).where((F.col("line_no") > 1))
             .select("file_name", "line_no", "line", strip_cr(F.col("line")).alias("_text"))
             .where(F.col("_text") != ""))
-    joined = (data.join(headers.select("file_name", "names", "expected_fields"), "file_name")
+    joined = (data.join(positions, "file_name")
               .withColumn("_unclosed", has_unclosed_quote(F.col("_text"), delimiter))
               .withColumn("_fields", split_fields(F.col("_text"), delimiter))
               .withColumn("_found", F.size("_fields").cast("int")))
@@ -125,11 +140,10 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPECTED_HEADER,
                          F.when(~F.col("_unclosed"), F.col("_found")).cast("int").alias("found_fields"),
                          "line"))
     good = joined.where(~F.col("_unclosed") & (F.col("_found") == F.col("expected_fields")))
-    upper_names = F.transform("names", lambda n: F.upper(n))
     values = []
-    for c in columns:
-        pos = F.array_position(upper_names, F.lit(c.upper()))
-        value = F.when(pos > 0, unquote(F.element_at(F.col("_fields"), pos.cast("int"))))
+    for i, c in enumerate(columns):
+        pos = F.col(f"_pos{i}")
+        value = F.when(pos > 0, unquote(F.element_at(F.col("_fields"), pos)))
         if null_tokens:
             value = F.when(~value.isin(list(null_tokens)), value)
         values.append(value.alias(c))
