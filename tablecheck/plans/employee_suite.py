@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,6 +100,18 @@ class SuiteRun:
     def report(self, k: int = 5) -> DataFrame:
         return build_alert_report(self.alerts(), self.check_names, self.columns, k, counts=self.counts())
 
+    def observed_alerts(self) -> tuple[DataFrame, Observation]:
+        """The alerts, with an observation that records the number of input rows while
+        the caller's action computes them (no extra pass)."""
+        observation = Observation("suite_input")
+        observed = self.numbered.observe(observation, F.count(F.lit(1)).alias("input_rows"))
+        return alerts(observed, self.rules), observation
+
+    def write_summary(self, path: str, k: int = 5) -> None:
+        """One JSON document: per check (all of them, zeros included) its alert count and
+        first ``k`` alerts, computed from the input and a top-k over the alerts."""
+        write_report_document(self.report(k), path)
+
 
 def employee_suite_run(spark: SparkSession, data_dir: str) -> SuiteRun:
     source = load_table(spark, data_dir, EMPLOYEES)
@@ -110,8 +122,17 @@ def employee_suite_run(spark: SparkSession, data_dir: str) -> SuiteRun:
 # ---------------------------------------------------------------- the suite
 
 def employee_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per failing (row, check, column) of the four checks."""
-    return employee_suite_run(spark, data_dir).alerts()
+    """One alert per failing (row, check, column) of the four checks.
+
+    Rows are numbered once; the per-check counts (all four names) and the first five
+    alerts per check are written as a summary document next to the job's other
+    outputs, and the input row count is recorded by an observation on the returned
+    alerts (``spark`` listeners and the event log see it when they are computed).
+    """
+    run = employee_suite_run(spark, data_dir)
+    run.write_summary(f"{stable_path(spark, 'employee_quality_suite', data_dir)}/summary")
+    found, _ = run.observed_alerts()
+    return found
 
 
 def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,16 @@ def start_csv_alerts_stream(spark: SparkSession, folder: str, paths: StreamPaths
     """Suite alerts per arriving file, keyed by file and line; malformed lines are quarantined."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(number_lines(batch))
-        found = alerts(parsed.records, suite_rules(parsed.records.schema), id_cols=("file_name", "line_no"))
-        write_batch_partition(found, paths.output, batch_id)
-        write_batch_partition(parsed.malformed, quarantine, batch_id)
+        # The batch's lines feed two writes; keep them for the batch's duration (a lost
+        # block is recomputed from the same files with the same numbers).
+        lines = number_lines(batch).persist()
+        try:
+            parsed = parse_lines(lines)
+            found = alerts(parsed.records, suite_rules(parsed.records.schema), id_cols=("file_name", "line_no"))
+            write_batch_partition(found, paths.output, batch_id)
+            write_batch_partition(parsed.malformed, quarantine, batch_id)
+        finally:
+            lines.unpersist()
 
     writer = (_file_stream(spark, folder, max_files_per_trigger).writeStream
               .foreachBatch(apply).option("checkpointLocation", paths.checkpoint))
@@ -59,20 +65,29 @@ def start_csv_ingest_stream(spark: SparkSession, folder: str, table: str, quaran
     to a quarantine table and per-file counts to ``paths.output``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch)
+        lines = number_lines(batch).persist()
+        try:
+            _ingest(lines, batch_id)
+        finally:
+            lines.unpersist()
+
+    def _ingest(lines: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(lines)
         typed = cast_by_name(parsed.records, STAFF_TYPES).withColumn("export_date", export_date(F.col("file_name")))
         write_batch_partition(typed, table, batch_id, partition_by=["export_date"])
         write_batch_partition(parsed.malformed, quarantine, batch_id)
-        data = parsed.data_lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
-        loaded = parsed.records.groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded_rows"))
-        bad = parsed.malformed.groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined_rows"))
+        # Every non-empty data line is either a record or malformed: one aggregate counts both.
+        outcomes = (parsed.records.select("file_name", F.lit(1).alias("_ok"))
+                    .unionByName(parsed.malformed.select("file_name", F.lit(0).alias("_ok")))
+                    .groupBy("file_name")
+                    .agg(F.sum("_ok").alias("loaded_rows"), F.sum(1 - F.col("_ok")).alias("quarantined_rows")))
         files = lines.select("file_name").distinct()
-        counts = (files.join(data, "file_name", "left").join(loaded, "file_name", "left")
-                  .join(bad, "file_name", "left")
+        loaded = F.coalesce("loaded_rows", F.lit(0))
+        bad = F.coalesce("quarantined_rows", F.lit(0))
+        counts = (files.join(outcomes, "file_name", "left")
                   .select("file_name", export_date(F.col("file_name")).alias("export_date"),
-                          *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                            for c in ("data_lines", "loaded_rows", "quarantined_rows")]))
+                          (loaded + bad).cast("bigint").alias("data_lines"),
+                          loaded.cast("bigint").alias("loaded_rows"), bad.cast("bigint").alias("quarantined_rows")))
         write_batch_partition(counts, paths.output, batch_id)
 
     writer = (_file_stream(spark, folder, max_files_per_trigger).writeStream

@@ -42,3 +42,18 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_suite_records_rows_and_writes_summary(spark, tmp_path):
+    import json
+
+    d = data_dir("sf0.01")
+    run = es.employee_suite_run(spark, d)
+    found, observation = run.observed_alerts()
+    n_alerts = found.count()
+    assert observation.get["input_rows"] == spark.read.parquet(f"{d}/employees.parquet").count()
+    run.write_summary(str(tmp_path / "summary"))
+    doc = json.loads(spark.read.text(str(tmp_path / "summary")).first().value)
+    assert sorted(doc) == sorted(es.CHECK_NAMES)
+    assert sum(v["alert_count"] for v in doc.values()) == n_alerts
+    assert all(len(v["sample"]) == min(5, v["alert_count"]) for v in doc.values())
