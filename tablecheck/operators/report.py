@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecheck.operators.summary import literal_rows
+
 
 def column_position(columns: Sequence[str], column: str = "column_name"):
     """1-based position of the alert's column in ``columns``; unknown names sort last."""
@@ -40,7 +42,7 @@ def alert_report(alerts_df: DataFrame, check_names: Sequence[str], columns: Sequ
     computed from the input; otherwise they are counted from the alerts.
     """
     spark = alerts_df.sparkSession
-    names = spark.createDataFrame([(n, i) for i, n in enumerate(check_names)], "check_name string, _order int")
+    names = literal_rows(spark, [(n, i) for i, n in enumerate(check_names)], ["check_name", "_order"])
     if counts is None:
         counts = alerts_df.groupBy("check_name").agg(F.count(F.lit(1)).alias("alert_count"))
     sample = (alert_sample(alerts_df, columns, k)

@@ -50,7 +50,7 @@ def counts_by_check(df: DataFrame, rules: Sequence[Rule], check_names: Sequence[
     totals = per_rule.groupBy("check_name").agg(F.sum("alert_count").cast("bigint").alias("alert_count"))
     if check_names is None:
         return totals
-    names = df.sparkSession.createDataFrame([(n,) for n in check_names], "check_name string")
+    names = literal_rows(df.sparkSession, [(n,) for n in check_names], ["check_name"])
     return (names.join(F.broadcast(totals), "check_name", "left")
             .select("check_name", F.coalesce("alert_count", F.lit(0)).cast("bigint").alias("alert_count")))
 
@@ -124,3 +124,9 @@ def expectation_outcomes(df: DataFrame, expectations: Sequence[tuple[str, Rule]]
 
 def text_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if is_text_type(f.dataType)]
+
+
+def literal_rows(spark, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
+    """A small constant table built in the JVM (no Python workers, no RDD)."""
+    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -98,7 +98,8 @@ class SuiteRun:
         return build_alert_sample(self.alerts(), self.columns, k)
 
     def report(self, k: int = 5) -> DataFrame:
-        return build_alert_report(self.alerts(), self.check_names, self.columns, k, counts=self.counts())
+        """Counts and samples per check from one alert projection (one job)."""
+        return build_alert_report(self.alerts(), self.check_names, self.columns, k)
 
     def observed_alerts(self) -> tuple[DataFrame, Observation]:
         """The alerts, with an observation that records the number of input rows while
