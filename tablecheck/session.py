@@ -16,14 +16,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a validation job wants on any cluster: adaptive execution for
-# runtime re-planning, skew-join splitting for hot keys, UTC timestamps.
+# runtime re-planning (partition coalescing, skew-join splitting for hot keys),
+# UTC timestamps, and RocksDB for streaming state (replay keys, open windows),
+# which keeps state on local disk instead of the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Target bytes per shuffle partition and per scan split on a large cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes``: enough initial shuffle
+    partitions that each holds about ``PARTITION_BYTES`` (adaptive execution merges
+    the small ones at run time), and scan splits of the same size."""
+    partitions = max(1, min(max_partitions, -(-int(input_bytes) // PARTITION_BYTES)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+    }
+
 _LOCAL_ROOTS: dict[int, str] = {}
 
 
