@@ -43,6 +43,7 @@ def sizing_conf(input_bytes: int, max_partitions: int = 100_000) -> dict[str, st
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
     }
 
+
 _LOCAL_ROOTS: dict[int, str] = {}
 
 
