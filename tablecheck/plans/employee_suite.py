@@ -15,6 +15,7 @@ from the input with one aggregate, never by collecting alerts.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,6 +35,7 @@ from tablecheck.operators.report import (
     write_report_document,
 )
 from tablecheck.session import stable_path
+from tablecheck.streaming.sinks import write_small_text
 from tablecheck.sources.tables import load_table
 
 EMPLOYEES = "employees"
@@ -108,10 +110,29 @@ class SuiteRun:
         observed = self.numbered.observe(observation, F.count(F.lit(1)).alias("input_rows"))
         return alerts(observed, self.rules), observation
 
+    def summary(self, k: int = 5) -> dict:
+        """Input row count, and per check (all of them, zeros included) its alert count and
+        first ``k`` alerts, from a single pass: the counts are observed metrics of the pass
+        that takes the bounded top-``k`` sample, so only ``k`` rows per check reach the driver."""
+        rows_seen = Observation("suite_rows")
+        per_check = Observation("suite_checks")
+        numbered = self.numbered.observe(rows_seen, F.count(F.lit(1)).alias("input_rows"))
+        found = alerts(numbered, self.rules).observe(
+            per_check, *[F.count_if(F.col("check_name") == n).alias(f"c{i}") for i, n in enumerate(self.check_names)])
+        sample = sorted(build_alert_sample(found, self.columns, k).collect(), key=lambda r: (r.check_name, r.rank))
+        counts = per_check.get
+        return {
+            "input_rows": rows_seen.get["input_rows"],
+            "checks": {
+                n: {"alert_count": counts[f"c{i}"],
+                    "sample": [{"row_number": r.row_number, "COLUMN": r.column_name}
+                               for r in sample if r.check_name == n]}
+                for i, n in enumerate(self.check_names)},
+        }
+
     def write_summary(self, path: str, k: int = 5) -> None:
-        """One JSON document: per check (all of them, zeros included) its alert count and
-        first ``k`` alerts, computed from the input and a top-k over the alerts."""
-        write_report_document(self.report(k), path)
+        """The summary as one JSON document at ``path``."""
+        write_small_text(self.numbered.sparkSession, path, json.dumps(self.summary(k)))
 
 
 def employee_suite_run(spark: SparkSession, data_dir: str) -> SuiteRun:
@@ -125,13 +146,13 @@ def employee_suite_run(spark: SparkSession, data_dir: str) -> SuiteRun:
 def employee_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per failing (row, check, column) of the four checks.
 
-    Rows are numbered once; the per-check counts (all four names) and the first five
-    alerts per check are written as a summary document next to the job's other
-    outputs, and the input row count is recorded by an observation on the returned
-    alerts (``spark`` listeners and the event log see it when they are computed).
+    Rows are numbered once. A summary document (input row count, alert count of each
+    of the four checks, zeros included, and their first five alerts) is written
+    next to the job's other outputs; the returned alerts also carry an observation
+    of the input row count for listeners and the event log.
     """
     run = employee_suite_run(spark, data_dir)
-    run.write_summary(f"{stable_path(spark, 'employee_quality_suite', data_dir)}/summary")
+    run.write_summary(f"{stable_path(spark, 'employee_quality_suite', data_dir)}/summary.json")
     found, _ = run.observed_alerts()
     return found
 

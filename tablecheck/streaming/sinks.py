@@ -30,6 +30,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file (a report of bounded size) through Hadoop's file system API."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()

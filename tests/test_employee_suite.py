@@ -52,8 +52,15 @@ def test_suite_records_rows_and_writes_summary(spark, tmp_path):
     found, observation = run.observed_alerts()
     n_alerts = found.count()
     assert observation.get["input_rows"] == spark.read.parquet(f"{d}/employees.parquet").count()
-    run.write_summary(str(tmp_path / "summary"))
-    doc = json.loads(spark.read.text(str(tmp_path / "summary")).first().value)
-    assert sorted(doc) == sorted(es.CHECK_NAMES)
-    assert sum(v["alert_count"] for v in doc.values()) == n_alerts
-    assert all(len(v["sample"]) == min(5, v["alert_count"]) for v in doc.values())
+    run.write_summary(str(tmp_path / "summary.json"))
+    doc = json.loads((tmp_path / "summary.json").read_text())
+    assert doc["input_rows"] == observation.get["input_rows"]
+    checks = doc["checks"]
+    assert sorted(checks) == sorted(es.CHECK_NAMES)
+    assert sum(v["alert_count"] for v in checks.values()) == n_alerts
+    assert all(len(v["sample"]) == min(5, v["alert_count"]) for v in checks.values())
+    report = {r.check_name: r for r in run.report(5).collect()}
+    for name, v in checks.items():
+        assert report[name].alert_count == v["alert_count"]
+        assert [(e.row_number, e.COLUMN) for e in report[name].sample] == \
+            [(e["row_number"], e["COLUMN"]) for e in v["sample"]]
