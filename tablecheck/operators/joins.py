@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count a lookup side may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def join_lookup(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
+def join_lookup(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column, how: str = "inner",
                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting the lookup only when counting it
     proves it small; otherwise both sides are shuffled on the key (AQE splits skewed keys)."""

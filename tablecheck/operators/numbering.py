@@ -33,6 +33,7 @@ _POS = "__tc_pos"
 _PART = "__tc_part"
 _OFFSET = "__tc_offset"
 _COUNT = "__tc_count"
+_OFFSETS_SUFFIX = "-offsets"
 # monotonically_increasing_id() puts the partition index above bit 33.
 _PART_SHIFT = 33
 _ROW_MASK = (1 << _PART_SHIFT) - 1
@@ -93,15 +94,12 @@ def number_rows(df: DataFrame, order_by: Sequence[str] | None = None, name: str
     if path is None:
         path = scratch_path(spark, "numbered")
         sorted_positions(df, keys).write.parquet(path)
+        _write_offsets(spark, path)
         _NUMBERED.append((df, order, path))
     stored = spark.read.parquet(path).withColumn(_PART, F.shiftright(F.col(_POS), _PART_SHIFT))
-
-    # One row per sort partition: bounded by the number of shuffle partitions,
-    # not by the data, so it is safe to broadcast.
-    counts = stored.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
-
+    # One row per sort partition: bounded by the number of shuffle partitions, not by
+    # the data, so it is safe to broadcast.
+    offsets = spark.read.parquet(path + _OFFSETS_SUFFIX)
     number = (F.col(_OFFSET) + F.col(_POS).bitwiseAND(F.lit(_ROW_MASK)) + F.lit(1)).cast("bigint")
     return (
         stored.join(F.broadcast(offsets), _PART)
@@ -109,6 +107,15 @@ def number_rows(df: DataFrame, order_by: Sequence[str] | None = None, name: str
     )
 
 
+def _write_offsets(spark, path: str) -> None:
+    """Store, next to a sorted table, the number of rows before each of its partitions."""
+    part = F.shiftright(F.col(_POS), _PART_SHIFT).alias(_PART)
+    counts = spark.read.parquet(path).select(part).groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    (counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+     .coalesce(1).write.parquet(path + _OFFSETS_SUFFIX))
+
+
 def number_by_key(df: DataFrame, key: str | None = None, name: str = "row_number") -> DataFrame:
     """Number rows by ``key`` (default: the first column), other columns breaking ties."""
     return number_rows(df, [key] if key else None, name=name)

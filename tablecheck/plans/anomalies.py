@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecheck.operators.joins import join_lookup
 from tablecheck.plans.employee_suite import NUMBERED_EMPLOYEES_SQL, numbered_employees
 
 # A salary this many times its department's median is taken as a unit error.
@@ -36,10 +37,10 @@ def salary_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("SALARY") <= 0, F.lit("not_positive"))
               .when((F.col("_peers") >= SALARY_MIN_PEERS)
                     & (F.col("SALARY") > F.col("_median") * SALARY_SCALE_FACTOR), F.lit("out_of_scale")))
-    # One row per department: joined with null-safe equality so the null department
-    # is compared with its own median.
-    joined = staff.join(medians.withColumnRenamed("DEPT_ID", "_dept"),
-                        staff["DEPT_ID"].eqNullSafe(F.col("_dept")), "left")
+    # One row per department id: joined with null-safe equality so the null department
+    # is compared with its own median; broadcast only after counting it.
+    lookup = medians.withColumnRenamed("DEPT_ID", "_dept")
+    joined = join_lookup(staff, lookup, staff["DEPT_ID"].eqNullSafe(lookup["_dept"]), "left")
     return (joined.select("row_number", "EMP_ID", "DEPT_ID", "SALARY", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
