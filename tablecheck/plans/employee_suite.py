@@ -110,19 +110,21 @@ class SuiteRun:
         observed = self.numbered.observe(observation, F.count(F.lit(1)).alias("input_rows"))
         return alerts(observed, self.rules), observation
 
-    def summary(self, k: int = 5) -> dict:
-        """Input row count, and per check (all of them, zeros included) its alert count and
-        first ``k`` alerts, from a single pass: the counts are observed metrics of the pass
-        that takes the bounded top-``k`` sample, so only ``k`` rows per check reach the driver."""
+    def counted_alerts(self) -> tuple[DataFrame, Observation, Observation]:
+        """The alerts with two observations filled by whatever action computes them: the
+        input row count (``input_rows``) and the alerts per check (``c0``, ``c1``, ... in
+        ``check_names`` order)."""
         rows_seen = Observation("suite_rows")
         per_check = Observation("suite_checks")
         numbered = self.numbered.observe(rows_seen, F.count(F.lit(1)).alias("input_rows"))
         found = alerts(numbered, self.rules).observe(
             per_check, *[F.count_if(F.col("check_name") == n).alias(f"c{i}") for i, n in enumerate(self.check_names)])
-        sample = sorted(build_alert_sample(found, self.columns, k).collect(), key=lambda r: (r.check_name, r.rank))
-        counts = per_check.get
+        return found, rows_seen, per_check
+
+    def _assemble(self, counts: dict, sample_rows: list, input_rows: int | None) -> dict:
+        sample = sorted(sample_rows, key=lambda r: (r.check_name, r.rank))
         return {
-            "input_rows": rows_seen.get["input_rows"],
+            "input_rows": input_rows,
             "checks": {
                 n: {"alert_count": counts[f"c{i}"],
                     "sample": [{"row_number": r.row_number, "COLUMN": r.column_name}
@@ -130,6 +132,22 @@ class SuiteRun:
                 for i, n in enumerate(self.check_names)},
         }
 
+    def summary(self, k: int = 5) -> dict:
+        """Input row count, and per check (all of them, zeros included) its alert count and
+        first ``k`` alerts, from a single pass: the counts are observed metrics of the pass
+        that takes the bounded top-``k`` sample, so only ``k`` rows per check reach the driver."""
+        found, rows_seen, per_check = self.counted_alerts()
+        sample = build_alert_sample(found, self.columns, k).collect()
+        return self._assemble(per_check.get, sample, rows_seen.get["input_rows"])
+
+    def write_alerts_and_summary(self, alerts_path: str, k: int = 5) -> dict:
+        """Write every alert as JSON records (one folder per check) and return the summary:
+        the counts are observed during that write, the sample is one bounded top-k pass."""
+        found, rows_seen, per_check = self.counted_alerts()
+        write_alerts_json(found, alerts_path)
+        sample = build_alert_sample(self.alerts(), self.columns, k).collect()
+        return self._assemble(per_check.get, sample, rows_seen.get["input_rows"])
+
     def write_summary(self, path: str, k: int = 5) -> None:
         """The summary as one JSON document at ``path``."""
         write_small_text(self.numbered.sparkSession, path, json.dumps(self.summary(k)))
@@ -345,15 +363,31 @@ def alert_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_suite_run(spark, data_dir).sample(5)
 
 
+REPORT_ENTRY = "struct<row_number:bigint,COLUMN:string>"
+
+
+def report_frame(spark: SparkSession, summary: dict) -> DataFrame:
+    """The report rows (check_name, alert_count, sample) of a summary, as a small constant table."""
+    rows = []
+    for name, entry in summary["checks"].items():
+        sample = F.array(*[F.struct(F.lit(e["row_number"]).cast("bigint").alias("row_number"),
+                                    F.lit(e["COLUMN"]).alias("COLUMN")) for e in entry["sample"]])
+        rows.append(F.struct(F.lit(name).alias("check_name"),
+                             F.lit(entry["alert_count"]).cast("bigint").alias("alert_count"),
+                             sample.cast(f"array<{REPORT_ENTRY}>").alias("sample")))
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
 def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per check: alert count and first five alerts. Writes all alerts as JSON records
-    (one folder per check) and the report as one JSON document."""
+    """Per check (always all four): alert count and first five alerts. Writes all alerts
+    as JSON records, one folder per check, and the report as one JSON document keyed
+    by check name; the returned rows are that report."""
     run = employee_suite_run(spark, data_dir)
     base = stable_path(spark, "alert_report", data_dir)
-    write_alerts_json(run.alerts(), f"{base}/alerts")
-    report = run.report(5)
-    write_report_document(report, f"{base}/report")
-    return report
+    summary = run.write_alerts_and_summary(f"{base}/alerts")
+    document = {name: entry for name, entry in summary["checks"].items()}
+    write_small_text(spark, f"{base}/report.json", json.dumps(document))
+    return report_frame(spark, summary)
 
 
 def alerts_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,27 @@ def test_suite_records_rows_and_writes_summary(spark, tmp_path):
         assert report[name].alert_count == v["alert_count"]
         assert [(e.row_number, e.COLUMN) for e in report[name].sample] == \
             [(e["row_number"], e["COLUMN"]) for e in v["sample"]]
+
+
+def test_alert_report_matches_its_parts(spark):
+    import json
+    import os
+
+    from tablecheck.session import stable_path
+
+    d = data_dir("odd")
+    report = {r.check_name: r for r in es.alert_report(spark, d).collect()}
+    assert list(report) == list(es.CHECK_NAMES)
+    con = duck(d)
+    counts = dict(con.execute(f"SELECT check_name, count(*) FROM ({es.SUITE_ALERTS_SQL}) GROUP BY 1").fetchall())
+    sample = con.execute(es.ALERT_SAMPLE_SQL).fetchall()
+    for name, row in report.items():
+        assert row.alert_count == counts.get(name, 0)
+        want = [(rn, col) for check, rank, rn, col in sorted(sample, key=lambda x: (x[0], x[1])) if check == name]
+        assert [(e.row_number, e.COLUMN) for e in row.sample] == want
+    base = stable_path(spark, "alert_report", d)
+    doc = json.loads(open(os.path.join(base, "report.json")).read())
+    assert {k: v["alert_count"] for k, v in doc.items()} == {k: r.alert_count for k, r in report.items()}
+    written = spark.read.json(os.path.join(base, "alerts"))
+    assert written.count() == sum(counts.values())
+    assert sorted(r.check_name for r in written.select("check_name").distinct().collect()) == sorted(counts)
