@@ -21,10 +21,8 @@ from tablecheck.plans.employee_suite import (
     BLANK,
     COUNTRY,
     EMPLOYEES,
-    NUMBERED_EMPLOYEES_SQL,
     REQUIRED_COUNTRY,
     STATE,
-    SUITE_COLUMNS,
     suite_rules,
 )
 from tablecheck.session import stable_path

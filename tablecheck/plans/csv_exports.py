@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.functions.text import INTEGER_TEXT_PATTERN, integer_or_null, is_invalid_integer_text
-from tablecheck.operators import rules as R
 from tablecheck.operators.alerts import alerts
 from tablecheck.operators.numbering import number_rows
-from tablecheck.plans.employee_suite import BLANK, CHECK_NAMES, SUITE_COLUMNS, suite_rules, _suite_parts_sql
+from tablecheck.plans.employee_suite import BLANK, CHECK_NAMES, _suite_parts_sql, suite_rules
 from tablecheck.session import stable_path
 from tablecheck.sources.csv_lines import (
     EXPECTED_HEADER,

@@ -32,7 +32,6 @@ from tablecheck.operators.report import (
     alert_report as build_alert_report,
     alert_sample as build_alert_sample,
     write_alerts_json,
-    write_report_document,
 )
 from tablecheck.session import stable_path
 from tablecheck.streaming.sinks import write_small_text
