@@ -69,8 +69,16 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def deduplicated_changes(changes: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+    """Drop replays. With ``dedup_horizon`` (e.g. "30 days") a change id is remembered only
+    until the stream's EMITTED_AT has moved that far past it, which bounds the state;
+    without it every id is remembered."""
     if dedup_horizon:
-        return changes.withWatermark("EMITTED_AT", dedup_horizon).dropDuplicatesWithinWatermark(["CHANGE_ID"])
+        # Watermarks need an instant: the wall-clock EMITTED_AT read as UTC.
+        emitted = F.timestamp_micros(micros(F.col("EMITTED_AT")))
+        return (changes.withColumn("_emitted", emitted)
+                .withWatermark("_emitted", dedup_horizon)
+                .dropDuplicatesWithinWatermark(["CHANGE_ID"])
+                .drop("_emitted"))
     return changes.dropDuplicates(["CHANGE_ID"])
 
 

@@ -71,3 +71,12 @@ def test_restart_in_the_middle(spark, kind):
     else:
         result, sql = sc.current_staff(spark, start, paths), sc.STREAMING_UPSERT_MERGE_SQL
     assert_same(result, duck(d), sql)
+
+
+def test_validation_stream_with_bounded_replay_state(spark):
+    d = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="stream-horizon-")
+    paths = sc.StreamPaths(os.path.join(work, "out"), os.path.join(work, "ck"))
+    sc.start_validation_stream(spark, os.path.join(d, "employee_changes.parquet"), paths, dedup_horizon="3650 days")
+    assert_same(spark.read.schema(sc.ALERT_SCHEMA).parquet(paths.output), duck(d),
+                sc.CHANGE_FEED_VALIDATION_STREAM_SQL)
