@@ -89,16 +89,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tablecheck/scratch/{name}-{uuid.uuid4().hex}"
 
 
+# Version of the layout of job folders: a layout change gets new folders instead of
+# reading state that an earlier layout wrote.
+LAYOUT_VERSION = "3"
+
+
 def stable_path(spark: SparkSession, job: str, *identity: str) -> str:
     """A folder path that is the same for every run of ``job`` on the same inputs.
 
     Streams and incremental loads keep their progress here, so a rerun or a
     restart after a failure resumes instead of starting over.
     """
-    digest = hashlib.sha1("\x00".join(identity).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1("\x00".join((LAYOUT_VERSION, *identity)).encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/tablecheck/jobs/{job}/{digest}"
 
 
+def file_fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a single file ("" for a folder or a missing path):
+    part of a job's identity when its input is one file that may be replaced whole."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return ""
+    status = fs.getFileStatus(hpath)
+    return "" if status.isDirectory() else f"{status.getLen()}:{status.getModificationTime()}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a stored table ``name`` (a parquet file or folder) in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -32,8 +32,8 @@ from tablecheck.plans.change_feed import (
     employee_latest_records,
 )
 from tablecheck.plans.employee_suite import BLANK, COUNTRY, STATE
-from tablecheck.session import stable_path, table_path
-from tablecheck.streaming.sinks import VersionedTable, stream_parquet
+from tablecheck.session import file_fingerprint, stable_path, table_path
+from tablecheck.streaming.sinks import BATCH_COLUMN, is_dir, latest_per_key, stream_parquet, write_batch_partition
 
 ALERT_SCHEMA = "CHANGE_ID bigint, check_name string, column_name string"
 HOURLY_SCHEMA = "hour_start timestamp_ntz, change_count bigint, failing_changes bigint, alert_count bigint"
@@ -52,7 +52,10 @@ class StreamPaths:
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, source: str) -> "StreamPaths":
-        base = stable_path(spark, job, source)
+        """Stable folders for ``job`` reading ``source``. A source that is a single file
+        is identified with its size and modification time, so a replaced file starts a
+        new stream; a folder keeps one stream that takes its new files as they come."""
+        base = stable_path(spark, job, source, file_fingerprint(spark, source))
         return cls(f"{base}/output", f"{base}/checkpoint")
 
 
@@ -63,9 +66,11 @@ def _run(writer, trigger: dict | None) -> StreamingQuery:
     return query
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    current = VersionedTable(spark, path).read()
-    return current if current is not None else spark.createDataFrame([], schema)
+def _read_latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The current value per key of a changelog of update-mode emissions."""
+    log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(path) if is_dir(spark, path) \
+        else spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
+    return latest_per_key(log, keys).select(*[c.split()[0] for c in schema.split(", ")])
 
 
 def deduplicated_changes(changes: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
@@ -118,8 +123,8 @@ def change_feed_validation_stream(spark: SparkSession, data_dir: str) -> DataFra
 def start_hourly_alerts_stream(spark: SparkSession, source: str, paths: StreamPaths, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None,
                                lateness: str = HOURLY_LATENESS) -> StreamingQuery:
-    """Windowed counts per event hour; every micro-batch upserts the hours it changed."""
-    table = VersionedTable(spark, paths.output)
+    """Windowed counts per event hour, kept in the stream's state; every micro-batch
+    appends the new totals of the hours it changed."""
     # Watermarks need an instant: the wall-clock CHANGED_AT read as UTC.
     changes = (stream_parquet(spark, source, max_files_per_trigger)
                .withColumn("_event_time", F.timestamp_micros(micros(F.col("CHANGED_AT"))))
@@ -131,12 +136,12 @@ def start_hourly_alerts_stream(spark: SparkSession, source: str, paths: StreamPa
                    F.sum("_failing").alias("failing_changes"),
                    F.sum("_alerts").alias("alert_count")))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("hour_start").cast("timestamp_ntz"),
                             *[F.col(c).cast("bigint") for c in ("change_count", "failing_changes", "alert_count")])
-        table.upsert(rows, ["hour_start"], batch_id)
+        write_batch_partition(rows, paths.output, batch_id)
 
-    writer = (hourly.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (hourly.writeStream.outputMode("update").foreachBatch(append)
               .option("checkpointLocation", paths.checkpoint))
     return _run(writer, trigger)
 
@@ -146,7 +151,7 @@ def change_feed_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, CHANGES)
     paths = StreamPaths.for_job(spark, "change_feed_hourly_alerts", source)
     start_hourly_alerts_stream(spark, source, paths)
-    return _read_or_empty(spark, paths.output, HOURLY_SCHEMA)
+    return _read_latest(spark, paths.output, HOURLY_SCHEMA, ["hour_start"])
 
 
 # --------------------------------------------------- delivery batch summary
@@ -154,8 +159,7 @@ def change_feed_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_batch_summary_stream(spark: SparkSession, source: str, paths: StreamPaths, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per delivery batch counts, updated incrementally: each micro-batch only reads new
-    files and upserts the delivery batches it touched."""
-    table = VersionedTable(spark, paths.output)
+    files and appends the new totals of the delivery batches it touched."""
     changes = stream_parquet(spark, source, max_files_per_trigger)
     counted = per_change_counts(changes.dropDuplicates(["CHANGE_ID"]))
     summary = counted.groupBy("BATCH_ID").agg(
@@ -168,10 +172,10 @@ def start_batch_summary_stream(spark: SparkSession, source: str, paths: StreamPa
         F.sum(f"_n_{BLANK}").alias("blank_alerts"),
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*[F.col(c).cast("bigint") for c in batch.columns]), ["BATCH_ID"], batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch.select(*[F.col(c).cast("bigint") for c in batch.columns]), paths.output, batch_id)
 
-    writer = (summary.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (summary.writeStream.outputMode("update").foreachBatch(append)
               .option("checkpointLocation", paths.checkpoint))
     return _run(writer, trigger)
 
@@ -181,7 +185,7 @@ def batch_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, CHANGES)
     paths = StreamPaths.for_job(spark, "batch_quality_summary", source)
     start_batch_summary_stream(spark, source, paths)
-    return _read_or_empty(spark, paths.output, BATCH_SUMMARY_SCHEMA)
+    return _read_latest(spark, paths.output, BATCH_SUMMARY_SCHEMA, ["BATCH_ID"])
 
 
 # --------------------------------------------------------- streaming merge
@@ -191,36 +195,47 @@ _KEEP = ("HIRE_DATE",)
 
 def start_upsert_stream(spark: SparkSession, start: DataFrame, source: str, paths: StreamPaths,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Upsert each micro-batch of changes into the staff state table.
-
-    The state keeps the winning event per staff id, deletes included as
-    tombstones, so an older change arriving late cannot revive a deleted id
-    and a later insert does. Version ``b`` of the state is the previous version
-    reduced with batch ``b``'s events, so rerunning a batch rewrites the same rows.
+    """Keep the winning change per staff id in the stream's state and append every new
+    winner to a changelog.
+
+    The state holds one event per staff id, deletes included as tombstones, so an
+    older change arriving late cannot revive a deleted id and a later insert does.
+    ``max`` over the event struct is associative and idempotent: replays change
+    nothing, and the state after any sequence of micro-batches equals the batch
+    reduction. Nothing is rewritten per micro-batch; ``current_staff`` combines the
+    start rows with the newest winner per id.
     """
-    table = VersionedTable(spark, paths.output)
     schema = start.schema
+    changes = stream_parquet(spark, source, max_files_per_trigger)
+    events = change_events(changes, schema, "EMP_ID", "CHANGED_AT", "CHANGE_ID", "OP", PAYLOAD, _KEEP)
+    winners = events.groupBy("EMP_ID").agg(F.max(F.struct(F.col("_e"), F.col("_ts"))).alias("_w"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        state = table.read(before=batch_id)
-        if state is None:
-            state = start_events(start, "EMP_ID", "UPDATED_AT", PAYLOAD, _KEEP)
-        events = state.unionByName(change_events(batch.dropDuplicates(["CHANGE_ID"]), schema, "EMP_ID",
-                                                 "CHANGED_AT", "CHANGE_ID", "OP", PAYLOAD, _KEEP))
-        table.commit(reduce_events(events, "EMP_ID", _KEEP), batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch.select("EMP_ID", F.col("_w._e").alias("_e"), F.col("_w._ts").alias("_ts")),
+                              paths.output, batch_id)
 
-    changes = stream_parquet(spark, source, max_files_per_trigger)
-    writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint)
+    writer = (winners.writeStream.outputMode("update").foreachBatch(append)
+              .option("checkpointLocation", paths.checkpoint))
     return _run(writer, trigger)
 
 
 def current_staff(spark: SparkSession, start: DataFrame, paths: StreamPaths) -> DataFrame:
-    state = VersionedTable(spark, paths.output).read()
-    if state is None:
-        return start
+    """The staff table: start rows reduced with the newest streamed winner of each id."""
+    base = start_events(start, "EMP_ID", "UPDATED_AT", PAYLOAD, _KEEP)
+    if not is_dir(spark, paths.output):
+        return events_to_rows(reduce_events(base, "EMP_ID", _KEEP), start.columns, "EMP_ID", "UPDATED_AT",
+                              PAYLOAD, _KEEP)
+    log = spark.read.parquet(paths.output)
+    streamed = log.select("EMP_ID", "_e", *[F.lit(None).cast(schema_of(start, c)).alias(f"_keep_{c}") for c in _KEEP],
+                          "_ts")
+    state = reduce_events(base.unionByName(streamed), "EMP_ID", _KEEP)
     return events_to_rows(state, start.columns, "EMP_ID", "UPDATED_AT", PAYLOAD, _KEEP)
 
 
+def schema_of(df: DataFrame, column: str):
+    return df.schema[column].dataType
+
+
 def streaming_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff table kept current from the change feed read as a stream."""
     source = table_path(data_dir, CHANGES)

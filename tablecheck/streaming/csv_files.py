@@ -2,7 +2,7 @@
 
 The folder is read as a stream of new files. Every micro-batch numbers the
 lines of its files, parses them against each file's header and writes its
-results into its own ``batch_id`` partition, so a rerun of the batch after a
+results into its own ``micro_batch`` partition, so a rerun of the batch after a
 failure replaces its rows: together with the stream checkpoint (which records
 the files already taken) every file is processed exactly once, across stops
 and restarts.
@@ -19,11 +19,11 @@ from tablecheck.plans.employee_suite import suite_rules
 from tablecheck.sources.csv_lines import EXPECTED_HEADER, export_date, number_lines, parse_lines, scan_columns
 from tablecheck.sources.files import cast_by_name
 from tablecheck.streaming.change_feed import StreamPaths, _run
-from tablecheck.streaming.sinks import write_batch_partition
+from tablecheck.streaming.sinks import BATCH_COLUMN, write_batch_partition
 
-CSV_ALERT_SCHEMA = "file_name string, line_no bigint, check_name string, column_name string, batch_id bigint"
+CSV_ALERT_SCHEMA = "file_name string, line_no bigint, check_name string, column_name string, micro_batch bigint"
 FILE_COUNT_SCHEMA = ("file_name string, export_date date, data_lines bigint, loaded_rows bigint, "
-                     "quarantined_rows bigint, batch_id bigint")
+                     "quarantined_rows bigint, micro_batch bigint")
 STAFF_TYPES = {"EMP_ID": "bigint", **{c: "string" for c in EXPECTED_HEADER[1:]}}
 
 
@@ -56,7 +56,7 @@ def start_csv_alerts_stream(spark: SparkSession, folder: str, paths: StreamPaths
 
 
 def read_csv_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CSV_ALERT_SCHEMA).parquet(path).drop("batch_id")
+    return spark.read.schema(CSV_ALERT_SCHEMA).parquet(path).drop(BATCH_COLUMN)
 
 
 def start_csv_ingest_stream(spark: SparkSession, folder: str, table: str, quarantine: str, paths: StreamPaths,
@@ -96,4 +96,4 @@ def start_csv_ingest_stream(spark: SparkSession, folder: str, table: str, quaran
 
 
 def read_file_counts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FILE_COUNT_SCHEMA).parquet(path).drop("batch_id")
+    return spark.read.schema(FILE_COUNT_SCHEMA).parquet(path).drop(BATCH_COLUMN)

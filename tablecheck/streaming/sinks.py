@@ -1,16 +1,12 @@
-"""Stream inputs and result tables that make micro-batch writes idempotent.
+"""Stream inputs and micro-batch outputs that tolerate a rerun of any batch.
 
 A micro-batch can run again after a failure (same batch id, same input), so
-every write here is keyed by the batch id:
-
-* ``VersionedTable``: a small result table that each micro-batch replaces as a
-  whole. Version ``v`` is derived only from the last committed version before
-  ``v`` and batch ``v``'s rows, and is written to its own folder; rerunning a
-  batch rewrites the same folder with the same rows. Readers take the newest
-  version whose write completed.
-* ``write_batch_partition``: append-only outputs write each micro-batch into its
-  own ``batch_id=<id>`` partition with dynamic overwrite, so a rerun replaces
-  that batch's rows instead of adding them.
+``write_batch_partition`` writes each micro-batch into its own
+``micro_batch=<id>`` partition with dynamic overwrite: a rerun replaces that
+batch's rows instead of adding them. For keyed results emitted in update mode
+(each row the key's full current value, the running value kept in the
+stream's state store), ``latest_per_key`` reads the current table back:
+nothing is ever rewritten, each batch only appends what changed.
 """
 
 from __future__ import annotations
@@ -20,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION_PREFIX = "v="
-_DONE = "_SUCCESS"
+# Partition column of micro-batch outputs (named apart from data columns such as BATCH_ID).
+BATCH_COLUMN = "micro_batch"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,6 +36,11 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
@@ -57,55 +58,20 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-class VersionedTable:
-    """A table replaced whole by each micro-batch; see the module docstring."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _committed(self) -> list[int]:
-        fs, hpath = _fs(self.spark, self.path)
-        if not fs.exists(hpath):
-            return []
-        versions = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-                done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), _DONE)
-                if fs.exists(done):
-                    versions.append(int(name[len(_VERSION_PREFIX):]))
-        return sorted(versions)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION_PREFIX}{version:020d}"
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        versions = [v for v in self._committed() if before is None or v < before]
-        return versions[-1] if versions else None
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed version (before ``before`` when given), or None."""
-        v = self.latest_version(before)
-        return None if v is None else self.spark.read.parquet(self._folder(v))
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._folder(version))
-
-    def upsert(self, updates: DataFrame, keys: Sequence[str], version: int) -> None:
-        """Version ``version`` = previous version with rows of ``updates`` replacing equal keys."""
-        current = self.read(before=version)
-        if current is None:
-            merged = updates
-        else:
-            merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-        self.commit(merged, version)
+def latest_per_key(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From a changelog written by ``write_batch_partition`` (each row the full current value
+    of its key when emitted), the latest row per key, without the batch column. The reduction
+    is a partially aggregated ``max_by``, so a key emitted in many batches is combined
+    map-side."""
+    values = [c for c in changelog.columns if c not in keys and c != BATCH_COLUMN]
+    latest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows under ``batch_id=<id>`` (replacing that batch only)."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)))
+    """Write one micro-batch's rows under ``micro_batch=<id>`` (replacing that batch only)."""
+    (df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "batch_id")
+     .partitionBy(*partition_by, BATCH_COLUMN)
      .parquet(path))

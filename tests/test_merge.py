@@ -1,5 +1,5 @@
 """Latest-record and upsert/delete semantics on small made-up feeds, and
-versioned micro-batch tables."""
+micro-batch changelogs."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from tablecheck.operators.merge import latest_per_key, merge_events
-from tablecheck.streaming.sinks import VersionedTable, write_batch_partition
+from tablecheck.streaming import sinks
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
 
@@ -55,19 +55,18 @@ def test_latest_per_key_breaks_ties_by_other_columns(spark):
     assert [tuple(r) for r in latest_per_key(df, "k", "t", ["v"]).collect()] == [(1, "a", ts(1))]
 
 
-def test_versioned_table_rerun_of_a_batch_rewrites_the_same_version(spark):
-    table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="versions-"), "t"))
-    assert table.read() is None
-    table.upsert(spark.createDataFrame([(1, 10), (2, 20)], "k int, n int"), ["k"], 0)
-    table.upsert(spark.createDataFrame([(2, 21), (3, 30)], "k int, n int"), ["k"], 1)
-    table.upsert(spark.createDataFrame([(2, 21), (3, 30)], "k int, n int"), ["k"], 1)   # replayed batch
-    assert sorted(map(tuple, table.read().collect())) == [(1, 10), (2, 21), (3, 30)]
-    assert sorted(map(tuple, table.read(before=1).collect())) == [(1, 10), (2, 20)]
+def test_changelog_reads_the_latest_value_per_key(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="changelog-"), "t")
+    sinks.write_batch_partition(spark.createDataFrame([(1, 10), (2, 20)], "k int, n int"), path, 0)
+    sinks.write_batch_partition(spark.createDataFrame([(2, 21), (3, 30)], "k int, n int"), path, 1)
+    sinks.write_batch_partition(spark.createDataFrame([(2, 21), (3, 30)], "k int, n int"), path, 1)   # replayed batch
+    got = sinks.latest_per_key(spark.read.parquet(path), ["k"])
+    assert sorted(map(tuple, got.collect())) == [(1, 10), (2, 21), (3, 30)]
 
 
 def test_batch_partitions_replace_only_their_batch(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="batches-"), "t")
-    write_batch_partition(spark.createDataFrame([(1,), (2,)], "x int"), path, 0)
-    write_batch_partition(spark.createDataFrame([(3,)], "x int"), path, 1)
-    write_batch_partition(spark.createDataFrame([(3,)], "x int"), path, 1)
+    sinks.write_batch_partition(spark.createDataFrame([(1,), (2,)], "x int"), path, 0)
+    sinks.write_batch_partition(spark.createDataFrame([(3,)], "x int"), path, 1)
+    sinks.write_batch_partition(spark.createDataFrame([(3,)], "x int"), path, 1)
     assert sorted(r.x for r in spark.read.parquet(path).collect()) == [1, 2, 3]
