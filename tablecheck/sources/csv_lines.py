@@ -34,16 +34,22 @@ def _escaped(delimiter: str) -> str:
     return delimiter if delimiter.isalnum() else "\\" + delimiter
 
 
+def _quoted_field(d: str) -> str:
+    # A quoted part, then any text up to the separator that does not start with a quote
+    # (a quote right after a quote is an escaped quote, never the end of the field).
+    return _QUOTED + "(?:[^\"" + d + "][^" + d + "]*)?"
+
+
 def field_pattern(delimiter: str = ",") -> str:
     """One field preceded by its separator (lines get a leading separator, so no match is empty)."""
     d = _escaped(delimiter)
-    return d + "(" + _QUOTED + "[^" + d + "]*|[^\"" + d + "][^" + d + "]*|)"
+    return d + "(" + _quoted_field(d) + "|[^\"" + d + "][^" + d + "]*|)"
 
 
 def unclosed_pattern(delimiter: str = ",") -> str:
     """Complete fields, then a field that opens a quote and never closes it."""
     d = _escaped(delimiter)
-    return "^(?:(?:" + _QUOTED + "[^" + d + "]*|[^\"" + d + "][^" + d + "]*|)" + d + ")*\"[^\"]*(?:\"\"[^\"]*)*$"
+    return "^(?:(?:" + _quoted_field(d) + "|[^\"" + d + "][^" + d + "]*|)" + d + ")*\"[^\"]*(?:\"\"[^\"]*)*$"
 
 
 _FIELD = field_pattern(",")
