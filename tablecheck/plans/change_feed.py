@@ -95,6 +95,7 @@ def latest_records(employees: DataFrame) -> DataFrame:
 
 
 def employee_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current staff row per non-null EMP_ID: the most recently updated one."""
     return latest_records(load_table(spark, data_dir, EMPLOYEES))
 
 

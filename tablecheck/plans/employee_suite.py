@@ -290,6 +290,7 @@ def row_number_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ counts
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the number of staff rows, repeated rows and null ids included."""
     return summary.record_count(load_table(spark, data_dir, EMPLOYEES))
 
 

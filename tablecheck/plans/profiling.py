@@ -93,6 +93,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staff column: exact row and null counts and an approximate distinct count."""
     return column_profile(_employees(spark, data_dir))
 
 
@@ -113,6 +114,7 @@ def length_quantiles(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staff text column: value count, maximum length, approximate median and 99th percentile length."""
     df = _employees(spark, data_dir)
     return length_quantiles(df, text_columns(df.schema))
 
@@ -143,6 +145,7 @@ def suggest_sets(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def suggest_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate allowed-value lists: frequent values of staff text columns that they mostly cover."""
     df = _employees(spark, data_dir)
     return suggest_sets(df, text_columns(df.schema))
 
@@ -177,6 +180,7 @@ def duplicate_ids(df: DataFrame, key: str) -> DataFrame:
 
 
 def duplicate_emp_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff ids found in two or more rows, with their distinct versions and whether they conflict."""
     return duplicate_ids(_employees(spark, data_dir), "EMP_ID")
 
 
