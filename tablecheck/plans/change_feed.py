@@ -146,7 +146,8 @@ def change_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     at or before the change."""
     changes = deduped_changes(spark, data_dir)
     known = load_table(spark, data_dir, EMPLOYEES).where(F.col("EMP_ID").isNotNull()).select("EMP_ID").distinct()
-    first_insert = (changes.where(F.col("OP") == INSERT)
+    # The earliest insert per id does not change with replays, so it reads the raw feed.
+    first_insert = (load_changes(spark, data_dir).where(F.col("OP") == INSERT)
                     .groupBy("EMP_ID").agg(F.min("CHANGED_AT").alias("_first_insert")))
     targets = changes.where(F.col("OP").isin([UPDATE, DELETE])).select("CHANGE_ID", "EMP_ID", "OP", "CHANGED_AT")
     return (targets.join(known, "EMP_ID", "left_anti")
