@@ -6,6 +6,7 @@
   share of the rows costs no more memory than a small one.
 * Hire dates: missing, the 1900-01-01 placeholder, or later than the record's
   last update.
+* Null tokens: text cells holding NA, N/A or null, which pass null checks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecheck.operators import rules as R
+from tablecheck.operators.alerts import alerts
 from tablecheck.operators.joins import join_lookup
+from tablecheck.operators.summary import text_columns
 from tablecheck.plans.employee_suite import NUMBERED_EMPLOYEES_SQL, numbered_employees
 
 # A salary this many times its department's median is taken as a unit error.
@@ -24,6 +28,9 @@ SALARY_MIN_PEERS = 5
 MEDIAN_ACCURACY = 10000
 # Placeholder some systems write for an unknown hire date.
 PLACEHOLDER_HIRE_DATE = "1900-01-01"
+# Texts that stand for a missing value, compared upper-cased after stripping spaces.
+NULL_TOKEN_TEXTS = ("NA", "N/A", "NULL")
+NULL_TOKEN_CHECK = "null_token_check"
 
 
 def salary_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +63,16 @@ def hire_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def null_token_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per staff text cell whose value is a textual stand-in for a missing value
+    (NA, N/A or null in any case, with or without surrounding spaces): cells that pass
+    null checks but carry no data."""
+    staff = numbered_employees(spark, data_dir)
+    rules = [R.Rule(NULL_TOKEN_CHECK, c, F.upper(F.trim(F.col(c))).isin(list(NULL_TOKEN_TEXTS)), F.col(c))
+             for c in text_columns(staff.schema)]
+    return alerts(staff, rules, with_values=True).select("row_number", "column_name", "value")
+
+
 # ------------------------------------------------------------ equivalent SQL
 
 HIRE_DATE_ANOMALIES_SQL = f"""
@@ -78,3 +95,8 @@ SELECT * FROM (
               WHEN m.peers >= {SALARY_MIN_PEERS} AND n.SALARY > m.med * {SALARY_SCALE_FACTOR} THEN 'out_of_scale'
          END AS reason
   FROM n LEFT JOIN m ON n.DEPT_ID IS NOT DISTINCT FROM m.DEPT_ID) WHERE reason IS NOT NULL"""
+
+_TOKENS_SQL = ", ".join(f"'{t}'" for t in NULL_TOKEN_TEXTS)
+NULL_TOKEN_CELLS_SQL = f"WITH n AS ({NUMBERED_EMPLOYEES_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT row_number, '{c}' AS column_name, {c} AS value FROM n WHERE upper(trim({c}, ' ')) IN ({_TOKENS_SQL})"
+    for c in ("FIRST_NAME", "LAST_NAME", "ADDRESS", "CITY", "STATE", "COUNTRY", "EMAIL"))

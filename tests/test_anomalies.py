@@ -8,7 +8,8 @@ from tablecheck.plans import anomalies as an
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
-CASES = [(an.salary_anomalies, an.SALARY_ANOMALIES_SQL), (an.hire_date_anomalies, an.HIRE_DATE_ANOMALIES_SQL)]
+CASES = [(an.salary_anomalies, an.SALARY_ANOMALIES_SQL), (an.hire_date_anomalies, an.HIRE_DATE_ANOMALIES_SQL),
+         (an.null_token_cells, an.NULL_TOKEN_CELLS_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -86,5 +86,6 @@ def test_alert_report_matches_its_parts(spark):
     doc = json.loads(open(os.path.join(base, "report.json")).read())
     assert {k: v["alert_count"] for k, v in doc.items()} == {k: r.alert_count for k, r in report.items()}
     written = spark.read.json(os.path.join(base, "alerts"))
-    assert written.count() == sum(counts.values())
-    assert sorted(r.check_name for r in written.select("check_name").distinct().collect()) == sorted(counts)
+    got = sorted((r.row_number, r.check_name, r.COLUMN) for r in written.collect())
+    want = sorted(con.execute(es.SUITE_ALERTS_SQL).fetchall())
+    assert got == want
