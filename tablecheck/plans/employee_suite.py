@@ -344,9 +344,16 @@ def expectation_rules(schema: T.StructType) -> list[tuple[str, R.Rule]]:
 
 
 def expectation_suite_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One outcome per expectation and column: element, missing and unexpected counts."""
-    source = load_table(spark, data_dir, EMPLOYEES)
-    return summary.expectation_outcomes(source, expectation_rules(source.schema))
+    """One outcome per expectation and column: element, missing and unexpected counts.
+
+    Beside the outcomes, the failing rows of every expectation are located by row
+    number (the suite's numbering) and the suite's alert count per check is taken in
+    the same pass; both go into a reconciliation document next to the job's outputs.
+    """
+    run = employee_suite_run(spark, data_dir)
+    path = f"{stable_path(spark, 'expectation_suite_outcomes', data_dir)}/reconciliation.json"
+    write_small_text(spark, path, json.dumps(locate_expectation_failures(run)))
+    return summary.expectation_outcomes(run.source, expectation_rules(run.source.schema))
 
 
 def expectation_failures(run: SuiteRun) -> DataFrame:
@@ -356,6 +363,25 @@ def expectation_failures(run: SuiteRun) -> DataFrame:
     return alerts(run.numbered, tagged).withColumnRenamed("check_name", "expectation")
 
 
+def locate_expectation_failures(run: SuiteRun) -> dict:
+    """Located failing rows per expectation and column, and the suite's alerts per check,
+    counted as observed metrics of one pass over the numbered table (nothing but the
+    counts reaches the driver)."""
+    pairs = expectation_rules(run.source.schema)
+    tagged = [R.Rule(f"{name}:{r.column_name}", r.column_name, r.fails, r.value) for name, r in pairs]
+    tagged += [R.Rule(f"check:{r.check_name}", r.column_name, r.fails, r.value) for r in run.rules]
+    names = sorted({r.check_name for r in tagged})
+    observed = Observation("located_failures")
+    found = alerts(run.numbered, tagged).observe(
+        observed, *[F.count_if(F.col("check_name") == n).alias(f"n{i}") for i, n in enumerate(names)])
+    found.write.format("noop").mode("overwrite").save()
+    counts = {n: observed.get[f"n{i}"] for i, n in enumerate(names)}
+    return {
+        "located_rows": {n: c for n, c in counts.items() if not n.startswith("check:")},
+        "check_alerts": {n[len("check:"):]: counts.get(n, 0) for n in names if n.startswith("check:")},
+    }
+
+
 # ----------------------------------------------------------------- reports
 
 def alert_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,3 +89,14 @@ def test_alert_report_matches_its_parts(spark):
     got = sorted((r.row_number, r.check_name, r.COLUMN) for r in written.collect())
     want = sorted(con.execute(es.SUITE_ALERTS_SQL).fetchall())
     assert got == want
+
+
+def test_expectation_failures_are_located_by_row_number(spark):
+    d = data_dir("odd")
+    run = es.employee_suite_run(spark, d)
+    located = es.locate_expectation_failures(run)
+    outcomes = {(r.expectation, r.column_name): r.unexpected_count
+                for r in es.expectation_suite_outcomes(spark, d).collect()}
+    assert {tuple(k.split(":")): v for k, v in located["located_rows"].items()} == outcomes
+    counts = {r.check_name: r.alert_count for r in es.counts_by_check(spark, d).collect()}
+    assert located["check_alerts"] == counts
