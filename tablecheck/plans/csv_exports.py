@@ -8,6 +8,8 @@ per file and completeness over time.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from tablecheck.sources.csv_lines import (
     typed_records,
 )
 from tablecheck.sources.tables import load_table
+from tablecheck.streaming.sinks import write_small_text
 
 CSV_LINES = "employee_csv_lines"
 RECORD_COLUMNS = ["file_name", "line_no", *EXPECTED_HEADER]
@@ -88,8 +91,16 @@ def row_number_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", "line_no", "row_number")
 
 
-def _csv_suite(records: DataFrame, order_by: list[str], trim: bool) -> DataFrame:
+def _csv_suite(spark: SparkSession, job: str, data_dir: str, parsed, records: DataFrame,
+               order_by: list[str], trim: bool) -> DataFrame:
+    """Keep malformed lines aside, number the records and check them. The quarantine and
+    a small run record (records read, lines set aside; both counted from the stored
+    tables) are written under the job's folder."""
+    base = stable_path(spark, job, data_dir)
+    parsed.malformed.write.mode("overwrite").parquet(f"{base}/malformed")
     numbered = number_rows(records, order_by, tie_break=False)
+    record = {"records_read": numbered.count(), "malformed_lines": spark.read.parquet(f"{base}/malformed").count()}
+    write_small_text(spark, f"{base}/run.json", json.dumps(record))
     rules = suite_rules(records.schema, trim=trim)
     return alerts(numbered, rules, id_cols=("file_name", "line_no", "row_number")).select(
         "file_name", "line_no", "row_number", "check_name", "column_name")
@@ -98,16 +109,18 @@ def _csv_suite(records: DataFrame, order_by: list[str], trim: bool) -> DataFrame
 def csv_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four checks on every well-formed CSV record, text as read; rows numbered by
     EMP_ID as an integer (invalid text first), then file and line."""
-    records = parse_lines(csv_lines(spark, data_dir)).records
-    keyed = records.withColumn("_emp_key", integer_or_null(F.col("EMP_ID")))
-    return _csv_suite(keyed.select(*RECORD_COLUMNS, "_emp_key"), ["_emp_key", "file_name", "line_no"], trim=True)
+    parsed = parse_lines(csv_lines(spark, data_dir))
+    keyed = parsed.records.withColumn("_emp_key", integer_or_null(F.col("EMP_ID")))
+    return _csv_suite(spark, "csv_quality_suite", data_dir, parsed, keyed.select(*RECORD_COLUMNS, "_emp_key"),
+                      ["_emp_key", "file_name", "line_no"], trim=True)
 
 
 def typed_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed read (EMP_ID BIGINT by name), file-order numbering and the four checks with
     untrimmed blanks (values of spaces pass)."""
-    records = typed_records(parse_lines(csv_lines(spark, data_dir)).records).select(*RECORD_COLUMNS)
-    return _csv_suite(records, ["file_name", "line_no"], trim=False)
+    parsed = parse_lines(csv_lines(spark, data_dir))
+    records = typed_records(parsed.records).select(*RECORD_COLUMNS)
+    return _csv_suite(spark, "typed_quality_suite", data_dir, parsed, records, ["file_name", "line_no"], trim=False)
 
 
 def suite_per_export_file(spark: SparkSession, data_dir: str) -> DataFrame:

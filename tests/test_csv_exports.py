@@ -27,3 +27,21 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_suites_keep_malformed_lines_aside_and_record_counts(spark):
+    import json
+    import os
+
+    from tablecheck.session import stable_path
+
+    d = data_dir("odd")
+    con = duck(d)
+    for job in (ce.csv_quality_suite, ce.typed_quality_suite):
+        job(spark, d)
+        base = stable_path(spark, job.__name__, d)
+        record = json.loads(open(os.path.join(base, "run.json")).read())
+        want_bad = con.execute(f"SELECT count(*) FROM ({ce.CSV_MALFORMED_LINES_SQL})").fetchone()[0]
+        want_read = con.execute(f"SELECT count(*) FROM ({ce.SCAN_TYPED_SQL})").fetchone()[0]
+        assert record == {"records_read": want_read, "malformed_lines": want_bad}
+        assert spark.read.parquet(os.path.join(base, "malformed")).count() == want_bad
