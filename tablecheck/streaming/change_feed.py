@@ -33,7 +33,14 @@ from tablecheck.plans.change_feed import (
 )
 from tablecheck.plans.employee_suite import BLANK, COUNTRY, STATE
 from tablecheck.session import file_fingerprint, stable_path, table_path
-from tablecheck.streaming.sinks import BATCH_COLUMN, is_dir, latest_per_key, stream_parquet, write_batch_partition
+from tablecheck.streaming.sinks import (
+    BATCH_COLUMN,
+    is_dir,
+    latest_per_key,
+    read_changelog,
+    stream_parquet,
+    write_batch_partition,
+)
 
 ALERT_SCHEMA = "CHANGE_ID bigint, check_name string, column_name string"
 HOURLY_SCHEMA = "hour_start timestamp_ntz, change_count bigint, failing_changes bigint, alert_count bigint"
@@ -68,7 +75,7 @@ def _run(writer, trigger: dict | None) -> StreamingQuery:
 
 def _read_latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
     """The current value per key of a changelog of update-mode emissions."""
-    log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(path) if is_dir(spark, path) \
+    log = read_changelog(spark, path, schema) if is_dir(spark, path) \
         else spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
     return latest_per_key(log, keys).select(*[c.split()[0] for c in schema.split(", ")])
 
@@ -225,7 +232,7 @@ def current_staff(spark: SparkSession, start: DataFrame, paths: StreamPaths) ->
     if not is_dir(spark, paths.output):
         return events_to_rows(reduce_events(base, "EMP_ID", _KEEP), start.columns, "EMP_ID", "UPDATED_AT",
                               PAYLOAD, _KEEP)
-    log = spark.read.parquet(paths.output)
+    log = read_changelog(spark, paths.output)
     streamed = log.select("EMP_ID", "_e", *[F.lit(None).cast(schema_of(start, c)).alias(f"_keep_{c}") for c in _KEEP],
                           "_ts")
     state = reduce_events(base.unionByName(streamed), "EMP_ID", _KEEP)

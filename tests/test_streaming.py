@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.plans import change_feed as cf
 from tablecheck.streaming import change_feed as sc
+from tablecheck.streaming import sinks
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -56,12 +57,17 @@ def test_restart_in_the_middle(spark, kind):
         "summary": lambda: sc.start_batch_summary_stream(spark, landing, paths, max_files_per_trigger=1),
         "upsert": lambda: sc.start_upsert_stream(spark, start, landing, paths, max_files_per_trigger=1),
     }
-    for batch in (pieces[:2], pieces[2:5], pieces[5:]):
+    keys = {"hourly": ["hour_start"], "summary": ["BATCH_ID"], "upsert": ["EMP_ID"]}
+    for step, batch in enumerate((pieces[:2], pieces[2:5], pieces[5:])):
         for p in batch:
             for f in os.listdir(p):
                 if f.endswith(".parquet"):
                     os.link(os.path.join(p, f), os.path.join(landing, f"{os.path.basename(p)}-{f}"))
         starters[kind]()
+        if step == 1 and kind in keys:
+            # Compact the changelog between two runs; later reads use the snapshot.
+            last = spark.read.parquet(paths.output).agg(F.max(sinks.BATCH_COLUMN)).first()[0]
+            sinks.compact_changelog(spark, paths.output, keys[kind], through=last)
     if kind == "validation":
         result, sql = spark.read.schema(sc.ALERT_SCHEMA).parquet(paths.output), sc.CHANGE_FEED_VALIDATION_STREAM_SQL
     elif kind == "hourly":
