@@ -256,10 +256,10 @@ WHERE c.OP IN ('update', 'delete')
 
 
 def _keyed_alerts_sql(table: str) -> str:
-    from tablecheck.plans.employee_suite import _suite_parts_sql
+    from tablecheck.plans.employee_suite import suite_conditions_sql
     return "\nUNION ALL\n".join(
         f"SELECT EMP_ID, '{k}' AS check_name, '{c}' AS column_name FROM {table} WHERE {cond}"
-        for k, c, cond in _suite_parts_sql())
+        for k, c, cond in suite_conditions_sql())
 
 
 ALERT_DIFF_AFTER_CHANGES_SQL = f"""

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from tablecheck.functions.text import INTEGER_TEXT_PATTERN, integer_or_null, is_invalid_integer_text
 from tablecheck.operators.alerts import alerts
 from tablecheck.operators.numbering import number_rows
-from tablecheck.plans.employee_suite import BLANK, CHECK_NAMES, _suite_parts_sql, suite_rules
+from tablecheck.plans.employee_suite import BLANK, CHECK_NAMES, suite_conditions_sql, suite_rules
 from tablecheck.session import stable_path
 from tablecheck.sources.csv_lines import (
     EXPECTED_HEADER,
     NULL_TOKENS,
-    _FIELD,
-    _UNCLOSED,
+    FIELD_PATTERN,
+    UNCLOSED_PATTERN,
     export_date,
     parse_lines,
     typed_records,
@@ -166,7 +166,7 @@ def _unquote_sql(f: str) -> str:
             f"regexp_extract({f}, '^\"[^\"]*(?:\"\"[^\"]*)*\"(.*)$', 1) ELSE {f} END, '')")
 
 
-def _records_sql(null_tokens=()) -> str:
+def records_sql(null_tokens=()) -> str:
     cols = []
     for c in EXPECTED_HEADER:
         pos = f"coalesce(list_position(list_transform(names, lambda n: upper(n)), '{c}'), 0)"
@@ -178,12 +178,12 @@ def _records_sql(null_tokens=()) -> str:
     return f"""
 lines AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS t FROM employee_csv_lines),
 headers AS (SELECT file_name, t AS header,
-                   list_transform(regexp_extract_all(',' || t, '{_FIELD}', 1), lambda f: coalesce({_unquote_sql('f')}, ''))
+                   list_transform(regexp_extract_all(',' || t, '{FIELD_PATTERN}', 1), lambda f: coalesce({_unquote_sql('f')}, ''))
                      AS names
             FROM lines WHERE line_no = 1),
 data AS (SELECT l.file_name, l.line_no, l.line, h.names, len(h.names) AS expected_fields,
-                regexp_matches(l.t, '{_UNCLOSED}') AS unclosed,
-                regexp_extract_all(',' || l.t, '{_FIELD}', 1) AS fields
+                regexp_matches(l.t, '{UNCLOSED_PATTERN}') AS unclosed,
+                regexp_extract_all(',' || l.t, '{FIELD_PATTERN}', 1) AS fields
          FROM lines l JOIN headers h USING (file_name) WHERE l.line_no > 1 AND l.t <> ''),
 good AS (SELECT * FROM data WHERE NOT unclosed AND len(fields) = expected_fields),
 records AS (SELECT file_name, line_no, {", ".join(cols)} FROM good)"""
@@ -193,34 +193,34 @@ def _int_sql(c: str) -> str:
     return f"CASE WHEN regexp_matches({c}, '{INTEGER_TEXT_PATTERN}') THEN TRY_CAST(trim({c}, ' ') AS BIGINT) END"
 
 
-SCAN_TYPED_SQL = (f"WITH {_records_sql()}\nSELECT file_name, line_no, {_int_sql('EMP_ID')} AS EMP_ID, "
+SCAN_TYPED_SQL = (f"WITH {records_sql()}\nSELECT file_name, line_no, {_int_sql('EMP_ID')} AS EMP_ID, "
                   "FIRST_NAME, LAST_NAME, ADDRESS, CITY, STATE, COUNTRY FROM records")
-SCAN_TYPED_NULL_TOKENS_SQL = (f"WITH {_records_sql(NULL_TOKENS)}\nSELECT file_name, line_no, "
+SCAN_TYPED_NULL_TOKENS_SQL = (f"WITH {records_sql(NULL_TOKENS)}\nSELECT file_name, line_no, "
                               f"{_int_sql('EMP_ID')} AS EMP_ID, "
                               "FIRST_NAME, LAST_NAME, ADDRESS, CITY, STATE, COUNTRY FROM records")
-CSV_MALFORMED_LINES_SQL = f"""WITH {_records_sql()}
+CSV_MALFORMED_LINES_SQL = f"""WITH {records_sql()}
 SELECT file_name, line_no,
        CASE WHEN unclosed THEN 'unclosed_quote' ELSE 'field_count' END AS reason,
        CAST(expected_fields AS INTEGER) AS expected_fields,
        CAST(CASE WHEN NOT unclosed THEN len(fields) END AS INTEGER) AS found_fields, line
 FROM data WHERE unclosed OR len(fields) <> expected_fields"""
-TYPE_CAST_FAILURES_SQL = (f"WITH {_records_sql()}\nSELECT file_name, line_no, EMP_ID AS value FROM records "
+TYPE_CAST_FAILURES_SQL = (f"WITH {records_sql()}\nSELECT file_name, line_no, EMP_ID AS value FROM records "
                           f"WHERE EMP_ID IS NOT NULL AND ({_int_sql('EMP_ID')}) IS NULL")
-ROW_NUMBER_BY_POSITION_SQL = (f"WITH {_records_sql()}\nSELECT file_name, line_no, "
+ROW_NUMBER_BY_POSITION_SQL = (f"WITH {records_sql()}\nSELECT file_name, line_no, "
                               "row_number() OVER (ORDER BY file_name, line_no) AS row_number FROM records")
 
 
 def _csv_suite_sql(order: str, typed: bool) -> str:
     emp = f"({_int_sql('EMP_ID')})" if typed else "EMP_ID"
     parts = []
-    for k, c, cond in _suite_parts_sql():
+    for k, c, cond in suite_conditions_sql():
         if typed and k == BLANK:
             cond = f"{c} IS NULL" if c == "EMP_ID" else f"({c} IS NULL OR {c} = '')"
         parts.append((k, c, cond))
     body = "\nUNION ALL\n".join(
         f"SELECT file_name, line_no, row_number, '{k}' AS check_name, '{c}' AS column_name FROM numbered WHERE {cond}"
         for k, c, cond in parts)
-    return f"""WITH {_records_sql()},
+    return f"""WITH {records_sql()},
 typed AS (SELECT file_name, line_no, {emp} AS EMP_ID, FIRST_NAME, LAST_NAME, ADDRESS, CITY, STATE, COUNTRY,
                  {_int_sql('EMP_ID')} AS emp_key FROM records),
 numbered AS (SELECT row_number() OVER (ORDER BY {order}) AS row_number, * FROM typed)
@@ -230,9 +230,9 @@ numbered AS (SELECT row_number() OVER (ORDER BY {order}) AS row_number, * FROM t
 CSV_QUALITY_SUITE_SQL = _csv_suite_sql("emp_key ASC NULLS FIRST, file_name, line_no", typed=False)
 TYPED_QUALITY_SUITE_SQL = _csv_suite_sql("file_name, line_no", typed=True)
 
-SUITE_PER_EXPORT_FILE_SQL = f"""WITH {_records_sql()},
+SUITE_PER_EXPORT_FILE_SQL = f"""WITH {records_sql()},
 alerts AS (""" + "\nUNION ALL\n".join(
-    f"SELECT file_name, '{k}' AS check_name FROM records WHERE {cond}" for k, c, cond in _suite_parts_sql()) + f"""),
+    f"SELECT file_name, '{k}' AS check_name FROM records WHERE {cond}" for k, c, cond in suite_conditions_sql()) + f"""),
 files AS (SELECT DISTINCT file_name FROM employee_csv_lines),
 checks AS (SELECT unnest([{", ".join(f"'{n}'" for n in CHECK_NAMES)}]) AS check_name),
 rc AS (SELECT file_name, count(*) AS n FROM records GROUP BY file_name),
@@ -242,7 +242,7 @@ SELECT f.file_name, c.check_name, CAST(coalesce(rc.n, 0) AS BIGINT) AS record_co
 FROM files f CROSS JOIN checks c LEFT JOIN rc ON rc.file_name = f.file_name
 LEFT JOIN ac ON ac.file_name = f.file_name AND ac.check_name = c.check_name"""
 
-COMPLETENESS_BY_EXPORT_DATE_SQL = f"""WITH {_records_sql()}
+COMPLETENESS_BY_EXPORT_DATE_SQL = f"""WITH {records_sql()}
 """ + "\nUNION ALL\n".join(
     f"SELECT strptime(regexp_extract(file_name, '\\d{{4}}/\\d{{2}}/\\d{{2}}', 0), '%Y/%m/%d')::DATE AS export_date, "
     f"'{c}' AS column_name, CAST(count(*) AS BIGINT) AS record_count, "
@@ -251,7 +251,7 @@ COMPLETENESS_BY_EXPORT_DATE_SQL = f"""WITH {_records_sql()}
     f"FROM records GROUP BY 1" for c in EXPECTED_HEADER)
 
 _EXPECTED_LIST_SQL = "[" + ", ".join(f"'{c}'" for c in EXPECTED_HEADER) + "]"
-CSV_HEADER_DRIFT_SQL = f"""WITH {_records_sql()},
+CSV_HEADER_DRIFT_SQL = f"""WITH {records_sql()},
 h AS (SELECT file_name, header, names, list_transform(names, lambda n: upper(n)) AS up FROM headers)
 SELECT file_name, header,
   list_filter({_EXPECTED_LIST_SQL}, lambda x: NOT list_contains(up, x)) AS missing_columns,

@@ -471,7 +471,7 @@ def _empty_sql(c: str) -> str:
     return f"{c} IS NULL"
 
 
-def _suite_parts_sql(columns=SUITE_COLUMNS) -> list[tuple[str, str, str]]:
+def suite_conditions_sql(columns=SUITE_COLUMNS) -> list[tuple[str, str, str]]:
     parts = [(SPECIAL, c, _special_sql(c)) for c in columns]
     parts.append((COUNTRY, "COUNTRY", f"(COUNTRY IS NULL OR COUNTRY <> '{REQUIRED_COUNTRY}')"))
     parts.append((STATE, "STATE", f"(STATE IS NULL OR STATE NOT IN ({_STATES_SQL}))"))
@@ -484,10 +484,10 @@ def _alerts_sql(parts, select="row_number, '{check}' AS check_name, '{col}' AS c
         f"SELECT {select.format(check=k, col=c)} FROM numbered WHERE {cond}" for k, c, cond in parts)
 
 
-SUITE_ALERTS_SQL = f"WITH numbered AS ({NUMBERED_EMPLOYEES_SQL})\n" + _alerts_sql(_suite_parts_sql())
+SUITE_ALERTS_SQL = f"WITH numbered AS ({NUMBERED_EMPLOYEES_SQL})\n" + _alerts_sql(suite_conditions_sql())
 
 UNEXPECTED_VALUES_SQL = f"WITH numbered AS ({NUMBERED_EMPLOYEES_SQL})\n" + _alerts_sql(
-    _suite_parts_sql(),
+    suite_conditions_sql(),
     "row_number, '{check}' AS check_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value")
 
 
@@ -516,7 +516,7 @@ RECORD_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS record_count FROM employe
 COUNTS_BY_COLUMN_SQL = "\nUNION ALL\n".join(
     f"SELECT '{k}' AS check_name, '{c}' AS column_name, "
     f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS alert_count FROM employees"
-    for k, c, cond in _suite_parts_sql())
+    for k, c, cond in suite_conditions_sql())
 
 COUNTS_BY_CHECK_SQL = (
     "SELECT check_name, CAST(sum(alert_count) AS BIGINT) AS alert_count FROM (\n"
@@ -548,7 +548,7 @@ RECONCILE_COUNTS_SQL = (
 
 FAILING_ROWS_SQL = (
     f"WITH numbered AS ({NUMBERED_EMPLOYEES_SQL})\n"
-    "SELECT * FROM numbered WHERE " + " OR ".join(f"({cond})" for _, _, cond in _suite_parts_sql()))
+    "SELECT * FROM numbered WHERE " + " OR ".join(f"({cond})" for _, _, cond in suite_conditions_sql()))
 
 ROW_NUMBER_BY_KEY_SQL = NUMBERED_EMPLOYEES_SQL
 
@@ -581,7 +581,7 @@ FROM r WHERE rank <= 10
 
 QUARANTINE_SPLIT_SQL = f"""
 WITH numbered AS ({NUMBERED_EMPLOYEES_SQL}),
-alerts AS ({_alerts_sql(_suite_parts_sql())}),
+alerts AS ({_alerts_sql(suite_conditions_sql())}),
 per_row AS (SELECT row_number, list_sort(list_distinct(list(check_name))) AS failed_checks
             FROM alerts GROUP BY row_number)
 SELECT n.*, p.row_number IS NOT NULL AS quarantined,

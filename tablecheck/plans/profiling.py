@@ -23,7 +23,7 @@ from tablecheck.plans.employee_suite import (
     ALLOWED_STATES,
     EMPLOYEES,
     NUMBERED_EMPLOYEES_SQL,
-    _suite_parts_sql,
+    suite_conditions_sql,
     numbered_employees,
     suite_rules,
 )
@@ -265,7 +265,7 @@ SELECT a.DEPT_ID, d.DEPT_NAME, CAST(count(*) AS BIGINT) AS employee_rows,
        CAST(count(*) FILTER (WHERE n > 0) AS BIGINT) AS failing_rows, CAST(sum(n) AS BIGINT) AS alert_count
 FROM a LEFT JOIN departments d ON d.DEPT_ID = a.DEPT_ID
 GROUP BY a.DEPT_ID, d.DEPT_NAME""".format(
-    alerts=" + ".join(f"CAST(coalesce({cond}, false) AS INTEGER)" for _, _, cond in _suite_parts_sql()))
+    alerts=" + ".join(f"CAST(coalesce({cond}, false) AS INTEGER)" for _, _, cond in suite_conditions_sql()))
 
 SUGGEST_ALLOWED_VALUES_SQL = "\nUNION ALL\n".join(f"""
 SELECT * FROM (

@@ -52,8 +52,8 @@ def unclosed_pattern(delimiter: str = ",") -> str:
     return "^(?:(?:" + _quoted_field(d) + "|[^\"" + d + "][^" + d + "]*|)" + d + ")*\"[^\"]*(?:\"\"[^\"]*)*$"
 
 
-_FIELD = field_pattern(",")
-_UNCLOSED = unclosed_pattern(",")
+FIELD_PATTERN = field_pattern(",")
+UNCLOSED_PATTERN = unclosed_pattern(",")
 # Export date inside a file name: YYYY/MM/DD.
 _DATE_IN_NAME = r'(\d{4})/(\d{2})/(\d{2})'
 

@@ -73,7 +73,7 @@ def _run(writer, trigger: dict | None) -> StreamingQuery:
     return query
 
 
-def _read_latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
     """The current value per key of a changelog of update-mode emissions."""
     log = read_changelog(spark, path, schema) if is_dir(spark, path) \
         else spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
@@ -158,7 +158,7 @@ def change_feed_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, CHANGES)
     paths = StreamPaths.for_job(spark, "change_feed_hourly_alerts", source)
     start_hourly_alerts_stream(spark, source, paths)
-    return _read_latest(spark, paths.output, HOURLY_SCHEMA, ["hour_start"])
+    return read_latest(spark, paths.output, HOURLY_SCHEMA, ["hour_start"])
 
 
 # --------------------------------------------------- delivery batch summary
@@ -192,7 +192,7 @@ def batch_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, CHANGES)
     paths = StreamPaths.for_job(spark, "batch_quality_summary", source)
     start_batch_summary_stream(spark, source, paths)
-    return _read_latest(spark, paths.output, BATCH_SUMMARY_SCHEMA, ["BATCH_ID"])
+    return read_latest(spark, paths.output, BATCH_SUMMARY_SCHEMA, ["BATCH_ID"])
 
 
 # --------------------------------------------------------- streaming merge

@@ -71,10 +71,10 @@ def test_restart_in_the_middle(spark, kind):
     if kind == "validation":
         result, sql = spark.read.schema(sc.ALERT_SCHEMA).parquet(paths.output), sc.CHANGE_FEED_VALIDATION_STREAM_SQL
     elif kind == "hourly":
-        result, sql = sc._read_latest(spark, paths.output, sc.HOURLY_SCHEMA, ["hour_start"]), \
+        result, sql = sc.read_latest(spark, paths.output, sc.HOURLY_SCHEMA, ["hour_start"]), \
             sc.CHANGE_FEED_HOURLY_ALERTS_SQL
     elif kind == "summary":
-        result, sql = sc._read_latest(spark, paths.output, sc.BATCH_SUMMARY_SCHEMA, ["BATCH_ID"]), \
+        result, sql = sc.read_latest(spark, paths.output, sc.BATCH_SUMMARY_SCHEMA, ["BATCH_ID"]), \
             sc.BATCH_QUALITY_SUMMARY_SQL
     else:
         result, sql = sc.current_staff(spark, start, paths), sc.STREAMING_UPSERT_MERGE_SQL
