@@ -88,6 +88,28 @@ def late_change_rows(spark: SparkSession, data_dir: str, hours: int = LATE_AFTER
         F.timestamp_diff("SECOND", F.col("CHANGED_AT"), F.col("EMITTED_AT")).cast("bigint").alias("delay_seconds"))
 
 
+# Rank accuracy of the delay quantiles: rank error at most n / accuracy.
+DELAY_QUANTILE_ACCURACY = 10000
+
+
+def change_feed_latency_profile(spark: SparkSession, data_dir: str, hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Per delivery batch (replays removed): changes, changes sent more than ``hours`` late,
+    and the delay from CHANGED_AT to EMITTED_AT in whole seconds: approximate median and
+    99th percentile (bounded sketches per batch) and exact maximum."""
+    changes = deduped_changes(spark, data_dir)
+    delay = F.timestamp_diff("SECOND", F.col("CHANGED_AT"), F.col("EMITTED_AT"))
+    late = F.col("EMITTED_AT") > F.col("CHANGED_AT") + F.expr(f"INTERVAL {int(hours)} HOURS")
+    return (changes.groupBy("BATCH_ID")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("change_count"),
+                 F.count_if(late).cast("bigint").alias("late_changes"),
+                 F.percentile_approx(delay, [0.5, 0.99], DELAY_QUANTILE_ACCURACY).alias("_q"),
+                 F.max(delay).cast("bigint").alias("max_delay_seconds"))
+            .select("BATCH_ID", "change_count", "late_changes",
+                    F.col("_q")[0].cast("bigint").alias("p50_delay_seconds"),
+                    F.col("_q")[1].cast("bigint").alias("p99_delay_seconds"),
+                    "max_delay_seconds"))
+
+
 def latest_records(employees: DataFrame) -> DataFrame:
     """One current row per staff id: latest UPDATED_AT, ties by the other columns ascending."""
     ties = [c for c in employees.columns if c not in ("EMP_ID", "UPDATED_AT")] + ["UPDATED_AT"]
