@@ -5,8 +5,9 @@ rows within a key (quadratic in a key's size), every round takes the minimum
 label per key and then the minimum label per node, both as partially
 aggregated group-bys, so a key shared by a large share of the rows costs no
 more than a count over it; pointer jumping (a node takes its label's label)
-makes long chains converge in a logarithmic number of rounds. Rounds repeat until no label changes; each round's
-labels are checkpointed to cut the growing lineage.
+makes long chains converge in a logarithmic number of rounds. Rounds repeat
+until no label changes; each round's labels are checkpointed to cut the
+growing lineage.
 """
 
 from __future__ import annotations
