@@ -23,7 +23,7 @@ ONLY_PYTHON_WHITE = "\x1c\x1d\x1e\x1f"
 # A lone control character is a token of its own; it marks where one word ends and the next begins.
 MARK = "\x00"
 # Words remembered by one worker (about 150 bytes each) before it starts afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 2_000_000
 
 
 def split_words(text: str) -> list[str]:
