@@ -7,7 +7,7 @@ Documents are compared as sets of hashed shingles; equal sets are one set from t
 * Segments. In a band similar sets differ in at most ``d`` shingles. Shingles are dealt by hash into
   more than ``d`` segments, so similar sets agree in at least one whole segment. Sets without a
   segment in common are never compared.
-* Tiles. Sets that are linked by common segments are gathered, by band, in tiles of bounded size.
+* Tiles. Sets with common segments are gathered, by band, in tiles of bounded size.
   In a tile every set has a bitmap of the parities of its hashed shingles. Two bitmaps differ in
   no more bits than their sets differ in shingles, which bounds the overlap from above; only pairs
   within that bound have their sorted arrays intersected. Pairs already linked are skipped, so a
@@ -110,13 +110,14 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes()))))
 
 
-def link_leaders(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first set of each key with the key, and the positions of all others beside their first."""
+def follow_leaders(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the first set of each key stands, and, for keys with several sets, where the sets and
+    beside each the first of its key stand."""
     order = np.argsort(keys, kind="stable")
     new = np.r_[True, keys[order][1:] != keys[order][:-1]]
     leader = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-    linked = sets[order] != sets[leader]
-    return order[new], order[linked], leader[linked]
+    other = sets[order] != sets[leader]
+    return order[new], np.r_[order[other], leader[other]], np.r_[leader[other], leader[other]]
 
 
 def pack(keys: np.ndarray, sets: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -130,39 +131,41 @@ def pack(keys: np.ndarray, sets: np.ndarray, shards: int) -> pa.RecordBatch:
 
 
 def join_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links every set to the first one seen with the same segment. Only one set is kept for each
-    key, so a segment shared by very many sets takes time but no memory."""
+    """Gives every set that shares a segment the leader of that segment, the smallest of the sets seen
+    first with it. Only the leader is kept for each key, so a segment shared by very many sets
+    takes time but no memory."""
     known, leaders = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def links() -> pa.RecordBatch:
+    def follow() -> pa.RecordBatch:
         nonlocal known, leaders
-        keys = np.concatenate([known, *[k for k, _ in waiting]])
-        sets = np.concatenate([leaders, *[s for _, s in waiting]])
+        keys, sets = (np.concatenate(x) for x in zip(*waiting, strict=True))
         waiting.clear()
-        first, left, right = link_leaders(keys, sets)
+        small_first = np.argsort(sets)
+        keys, sets = np.r_[known, keys[small_first]], np.r_[leaders, sets[small_first]]
+        first, member, leader = follow_leaders(keys, sets)
         known, leaders = keys[first], sets[first]
-        pairs = np.unique(np.column_stack([sets[left], sets[right]]), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        pairs = np.unique(np.column_stack([sets[member], sets[leader]]), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["set", "leader"])
 
     for batch in batches:
         for keys, sets in zip(batch["keys"].to_pylist(), batch["sets"].to_pylist(), strict=True):
             waiting.append((np.frombuffer(keys, np.uint64), np.frombuffer(sets, np.int64)))
             if sum(len(k) for k, _ in waiting) >= CHUNK:
-                yield links()
+                yield follow()
     if waiting:
-        yield links()
+        yield follow()
 
 
-def linked_pairs(sets: Sequence[np.ndarray], similarity: Similarity) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect the same sets as all such pairs would."""
+def linked_groups(sets: Sequence[np.ndarray], similarity: Similarity) -> np.ndarray:
+    """The number of each set's group, when all similar sets are linked."""
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
     bits = int(min(1 << 14, max(256, 1 << int(sizes[-1]).bit_length())))
     maps = np.stack([np.packbits((np.bincount((sets[i] & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool))
                      for i in order]).view(np.uint64)
-    group, pairs = np.arange(len(sets)), []
+    group = np.arange(len(sets))
     for at in range(1, len(sets)):
         start = int(np.searchsorted(sizes, -(-similarity.percent * int(sizes[at]) // 100)))
         others = start + np.flatnonzero(group[start:at] != group[at])
@@ -173,9 +176,8 @@ def linked_pairs(sets: Sequence[np.ndarray], similarity: Similarity) -> list[tup
                 continue
             both = len(np.intersect1d(sets[order[at]], sets[order[other]], assume_unique=True))
             if 100 * both >= similarity.percent * (int(sizes[at]) + int(sizes[other]) - both):
-                pairs.append((int(order[at]), int(order[other])))
                 group[group == group[other]] = group[at]
-    return pairs
+    return group[np.argsort(order)]
 
 
 def near_copies(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
@@ -215,39 +217,41 @@ def near_copies(docs: DataFrame, similarity: Similarity | None = None) -> DataFr
         for texts in text_slices(columns):
             yield pa.array([s.tobytes() for s in shingle_sets(texts, similarity.words)], pa.binary())
 
-    @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
+    @F.arrow_udf("array<struct<set: bigint, first: bigint>>")
     def link(tiles: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in tiles:
             for at in range(len(column)):
                 tile = column[at].values
                 ids = tile.field("set").to_numpy()
-                pairs = linked_pairs([np.frombuffer(s, np.uint64) for s in tile.field("shingles").to_pylist()], similarity)
-                yield pa.array([[{"a": ids[i], "b": ids[j]} for i, j in pairs]],
-                               pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+                group = linked_groups([np.frombuffer(s, np.uint64) for s in tile.field("shingles").to_pylist()], similarity)
+                first = np.full(len(ids), np.iinfo(np.int64).max)
+                np.minimum.at(first, group, ids)
+                yield pa.array([[{"set": i, "first": f} for i, f in zip(ids, first[group], strict=True)]],
+                               pa.list_(pa.struct([("set", pa.int64()), ("first", pa.int64())])))
 
     measured = stored(narrow.select("doc_id", measure.asNondeterministic()("text").alias("m")).select("doc_id", "m.*"), "shingle-sets")
     sets = measured.where("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"))
 
     postings = narrow.select("text").mapInArrow(post, "shard int, keys binary, sets binary")
-    touching = postings.repartitionById(shards, "shard").mapInArrow(join_postings, "a bigint, b bigint").distinct()
-    clumps = components(stored(touching, "shared-segments"))
+    clumps = postings.repartitionById(shards, "shard").mapInArrow(join_postings, "set bigint, leader bigint").distinct()
+    for step in range(2):
+        clumps = merge_clumps(stored(clumps, f"clumps-{step}"))
 
     bands = F.udf(lambda n: sorted(similarity.bands_of(n)), "array<int>")
-    members = (clumps.withColumnRenamed("node", "set").join(sets, "set")
-               .select("set", "n", "doc_id", "component", F.explode(bands("n")).alias("band")))
+    members = (clumps.join(sets, "set").select("set", "n", "doc_id", "leader", F.explode(bands("n")).alias("band")))
     members = stored(members, "tile-members")
-    sizes = (members.groupBy("component", "band").agg(F.count(F.lit(1)).alias("held"), F.sum("n").alias("shingles"))
-             .where("held > 1").select("component", "band", F.ceil(F.col("shingles") / TILE_SHINGLES).alias("parts")))
+    sizes = (members.groupBy("leader", "band").agg(F.count(F.lit(1)).alias("held"), F.sum("n").alias("shingles"))
+             .where("held > 1").select("leader", "band", F.ceil(F.col("shingles") / TILE_SHINGLES).alias("parts")))
     own = F.pmod(F.xxhash64("set"), F.col("parts"))
-    placed = (members.join(sizes, ["component", "band"])
-              .select("doc_id", "set", "component", "band", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
-              .select("doc_id", "set", F.struct("component", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("tile")))
+    placed = (members.join(sizes, ["leader", "band"])
+              .select("doc_id", "set", "leader", "band", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
+              .select("doc_id", "set", F.struct("leader", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("tile")))
     by_document = placed.groupBy("doc_id", "set").agg(F.collect_list("tile").alias("tiles"))
     tiles = (narrow.join(by_document, "doc_id").select("set", "tiles", shingles.asNondeterministic()("text").alias("shingles"))
              .select("set", "shingles", F.explode("tiles").alias("tile"))
              .groupBy("tile").agg(F.collect_list(F.struct("set", "shingles")).alias("held")))
-    links = tiles.select(F.explode(link.asNondeterministic()("held")).alias("pair")).select("pair.*")
-    groups = components(stored(links, "similar-sets")).withColumnRenamed("node", "set")
+    links = tiles.select(F.explode(link.asNondeterministic()("held")).alias("link")).select("link.*")
+    groups = connected_components(stored(links, "similar-sets"), "set", "first")
 
     grouped = stored(sets.join(groups, "set", "left").select("set", "doc_id", F.coalesce("component", "set").alias("component")), "set-groups")
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -257,7 +261,8 @@ def near_copies(docs: DataFrame, similarity: Similarity | None = None) -> DataFr
             .select("doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(alone))
 
 
-def components(pairs: DataFrame) -> DataFrame:
-    """(node, component) for all nodes in ``pairs`` (a, b)."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("key"))
-    return connected_components(ends)
+def merge_clumps(clumps: DataFrame) -> DataFrame:
+    """Sets (set, leader) that share a segment share a leader. Leaders join the least leader that they
+    follow themselves, which keeps such sets together and leaves each set in fewer clumps."""
+    least = clumps.groupBy(F.col("set").alias("leader")).agg(F.min("leader").alias("least"))
+    return clumps.join(least, "leader").select("set", F.col("least").alias("leader")).distinct()
