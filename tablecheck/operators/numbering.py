@@ -22,12 +22,6 @@ from pyspark.sql import types as T
 
 from tablecheck.session import scratch_path
 
-# Numbered tables written in this process: (input DataFrame, order, stored path).
-# Every job of a session that numbers the same input (same canonical plan) reuses
-# one stored table, so repeated rows keep the same numbers across jobs and the
-# sort runs once.
-_NUMBERED: list[tuple[DataFrame, tuple, str]] = []
-
 _TIE = "__tc_tie"
 _POS = "__tc_pos"
 _PART = "__tc_part"
@@ -80,22 +74,16 @@ def number_rows(df: DataFrame, order_by: Sequence[str] | None = None, name: str
     The order is ``order_by`` ascending with nulls first; with ``tie_break`` the
     remaining columns in table order break ties (as ``total_order``). Rows that
     are still equal take their numbers in an arbitrary order. The result reads
-    from a table written under the session's work folder; later calls on the same
-    input plan in the same session read that table again (call
-    ``forget_numbered_tables`` after the input files change in place).
+    from a table written under the session's work folder; every call sorts again, so
+    numbers always follow what the input holds at that time.
     """
     if name in df.columns:
         raise ValueError(f"input already has a column named {name!r}")
     spark = df.sparkSession
     keys = total_order(df, order_by) if tie_break else list(order_by or df.columns[:1])
-    order = (tuple(keys), tie_break)
-    path = next((p for seen, o, p in _NUMBERED
-                 if o == order and seen.sparkSession is spark and seen.sameSemantics(df)), None)
-    if path is None:
-        path = scratch_path(spark, "numbered")
-        sorted_positions(df, keys).write.parquet(path)
-        _write_offsets(spark, path)
-        _NUMBERED.append((df, order, path))
+    path = scratch_path(spark, "numbered")
+    sorted_positions(df, keys).write.parquet(path)
+    _write_offsets(spark, path)
     stored = spark.read.parquet(path).withColumn(_PART, F.shiftright(F.col(_POS), _PART_SHIFT))
     # One row per sort partition: bounded by the number of shuffle partitions, not by
     # the data, so it is safe to broadcast.
@@ -124,8 +112,3 @@ def number_by_key(df: DataFrame, key: str | None = None, name: str = "row_number
 def number_by_position(df: DataFrame, position_columns: Sequence[str], name: str = "row_number") -> DataFrame:
     """Number rows in file order, given columns that locate a record (e.g. file and line)."""
     return number_rows(df, list(position_columns), name=name, tie_break=False)
-
-
-def forget_numbered_tables() -> None:
-    """Drop the record of stored numbered tables, so the next call sorts again."""
-    _NUMBERED.clear()

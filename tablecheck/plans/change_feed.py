@@ -25,7 +25,7 @@ from tablecheck.plans.employee_suite import (
     STATE,
     suite_rules,
 )
-from tablecheck.session import stable_path
+from tablecheck.session import scratch_path
 from tablecheck.sources.tables import load_table
 
 CHANGES = "employee_changes"
@@ -140,7 +140,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def employee_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff table after the change feed: written as the new staff table (a rerun
     with the same changes rewrites the same rows)."""
-    return write_table(merged_staff(spark, data_dir), stable_path(spark, "employee_upsert_merge", data_dir))
+    return write_table(merged_staff(spark, data_dir), scratch_path(spark, "employee_upsert_merge"))
 
 
 def validate_changes(changes: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def validate_changes(changes: DataFrame) -> DataFrame:
 def validated_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge only changes that pass validation; rejected changes go to a quarantine table
     with their failed checks. Both tables are rewritten, so a rerun leaves them unchanged."""
-    base = stable_path(spark, "validated_upsert_merge", data_dir)
+    base = scratch_path(spark, "validated_upsert_merge")
     checked = validate_changes(deduped_changes(spark, data_dir))
     write_table(checked.where(~F.col("accepted")).drop("accepted"), f"{base}/quarantine")
     accepted = checked.where(F.col("accepted")).drop("accepted", "failed_checks")

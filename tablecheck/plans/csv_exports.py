@@ -17,7 +17,7 @@ from tablecheck.functions.text import INTEGER_TEXT_PATTERN, integer_or_null, is_
 from tablecheck.operators.alerts import alerts
 from tablecheck.operators.numbering import number_rows
 from tablecheck.plans.employee_suite import BLANK, CHECK_NAMES, suite_conditions_sql, suite_rules
-from tablecheck.session import stable_path
+from tablecheck.session import scratch_path, stable_path
 from tablecheck.sources.csv_lines import (
     EXPECTED_HEADER,
     NULL_TOKENS,
@@ -31,6 +31,7 @@ from tablecheck.sources.tables import load_table
 from tablecheck.streaming.sinks import write_small_text
 
 CSV_LINES = "employee_csv_lines"
+STRICT_INTEGER = r"^[+-]?[0-9]+$"
 RECORD_COLUMNS = ["file_name", "line_no", *EXPECTED_HEADER]
 
 
@@ -53,7 +54,7 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines that do not parse against their header, with the reason. The
     quarantine is written where it can be inspected and read back from there."""
     malformed = parse_lines(csv_lines(spark, data_dir)).malformed
-    path = stable_path(spark, "csv_malformed_lines", data_dir)
+    path = scratch_path(spark, "csv_malformed_lines")
     malformed.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -110,7 +111,9 @@ def csv_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four checks on every well-formed CSV record, text as read; rows numbered by
     EMP_ID as an integer (invalid text first), then file and line."""
     parsed = parse_lines(csv_lines(spark, data_dir))
-    keyed = parsed.records.withColumn("_emp_key", integer_or_null(F.col("EMP_ID")))
+    # Only an optional sign and digits make a number here, without the spaces that typed reads allow.
+    digits = F.when(F.col("EMP_ID").rlike(STRICT_INTEGER), integer_or_null(F.col("EMP_ID")))
+    keyed = parsed.records.withColumn("_emp_key", digits)
     return _csv_suite(spark, "csv_quality_suite", data_dir, parsed, keyed.select(*RECORD_COLUMNS, "_emp_key"),
                       ["_emp_key", "file_name", "line_no"], trim=True)
 
@@ -160,6 +163,10 @@ def completeness_by_export_date(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ------------------------------------------------------------ equivalent SQL
 
+# DuckDB's regular expressions need no possessive repeats and do not know them.
+_FIELD_SQL, _UNCLOSED_SQL = (p.replace("*+", "*") for p in (FIELD_PATTERN, UNCLOSED_PATTERN))
+
+
 def _unquote_sql(f: str) -> str:
     return (f"NULLIF(CASE WHEN starts_with({f}, '\"') THEN "
             f"replace(regexp_extract({f}, '^\"([^\"]*(?:\"\"[^\"]*)*)\"', 1), '\"\"', '\"') || "
@@ -178,12 +185,12 @@ def records_sql(null_tokens=()) -> str:
     return f"""
 lines AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS t FROM employee_csv_lines),
 headers AS (SELECT file_name, t AS header,
-                   list_transform(regexp_extract_all(',' || t, '{FIELD_PATTERN}', 1), lambda f: coalesce({_unquote_sql('f')}, ''))
+                   list_transform(regexp_extract_all(',' || t, '{_FIELD_SQL}', 1), lambda f: coalesce({_unquote_sql('f')}, ''))
                      AS names
             FROM lines WHERE line_no = 1),
 data AS (SELECT l.file_name, l.line_no, l.line, h.names, len(h.names) AS expected_fields,
-                regexp_matches(l.t, '{UNCLOSED_PATTERN}') AS unclosed,
-                regexp_extract_all(',' || l.t, '{FIELD_PATTERN}', 1) AS fields
+                regexp_matches(l.t, '{_UNCLOSED_SQL}') AS unclosed,
+                regexp_extract_all(',' || l.t, '{_FIELD_SQL}', 1) AS fields
          FROM lines l JOIN headers h USING (file_name) WHERE l.line_no > 1 AND l.t <> ''),
 good AS (SELECT * FROM data WHERE NOT unclosed AND len(fields) = expected_fields),
 records AS (SELECT file_name, line_no, {", ".join(cols)} FROM good)"""
@@ -222,7 +229,8 @@ def _csv_suite_sql(order: str, typed: bool) -> str:
         for k, c, cond in parts)
     return f"""WITH {records_sql()},
 typed AS (SELECT file_name, line_no, {emp} AS EMP_ID, FIRST_NAME, LAST_NAME, ADDRESS, CITY, STATE, COUNTRY,
-                 {_int_sql('EMP_ID')} AS emp_key FROM records),
+                 CASE WHEN regexp_matches(EMP_ID, '{STRICT_INTEGER}') THEN TRY_CAST(EMP_ID AS BIGINT) END AS emp_key
+          FROM records),
 numbered AS (SELECT row_number() OVER (ORDER BY {order}) AS row_number, * FROM typed)
 {body}"""
 

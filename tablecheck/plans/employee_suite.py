@@ -33,7 +33,7 @@ from tablecheck.operators.report import (
     alert_sample as build_alert_sample,
     write_alerts_json,
 )
-from tablecheck.session import stable_path
+from tablecheck.session import scratch_path, stable_path
 from tablecheck.streaming.sinks import write_small_text
 from tablecheck.sources.tables import load_table
 
@@ -196,18 +196,22 @@ QUARANTINE_COLUMNS = ["row_number", "EMP_ID", "FIRST_NAME", "LAST_NAME", "ADDRES
 
 
 def write_quarantine_split(run: SuiteRun, path: str) -> None:
-    """Write clean and quarantined rows in one pass: ``quarantined=false`` is the clean
-    table, ``quarantined=true`` the quarantine table (rows carry their failed checks)."""
-    quarantine_frame(run).write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    """Write two tables: ``clean`` with the numbered rows as they are, ``quarantine`` with the
+    failing rows and the checks that each failed."""
+    rows = quarantine_frame(run)
+    rows.where(~F.col("quarantined")).drop("quarantined", "failed_checks").write.parquet(f"{path}/clean")
+    rows.where(F.col("quarantined")).drop("quarantined").write.parquet(f"{path}/quarantine")
 
 
 def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source row with its number, whether it is quarantined and the checks it failed."""
     run = employee_suite_run(spark, data_dir)
-    path = stable_path(spark, "quarantine_split", data_dir)
+    path = scratch_path(spark, "quarantine_split")
     write_quarantine_split(run, path)
-    stored = spark.read.parquet(path).withColumn("quarantined", F.col("quarantined").cast("boolean"))
-    return stored.select(*QUARANTINE_COLUMNS)
+    clean = spark.read.parquet(f"{path}/clean").withColumn("failed_checks", F.array().cast("array<string>"))
+    failing = spark.read.parquet(f"{path}/quarantine")
+    return (clean.withColumn("quarantined", F.lit(False)).unionByName(failing.withColumn("quarantined", F.lit(True)))
+            .select(*QUARANTINE_COLUMNS))
 
 
 def top_failing_values(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -351,8 +355,9 @@ def expectation_suite_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     the same pass; both go into a reconciliation document next to the job's outputs.
     """
     run = employee_suite_run(spark, data_dir)
-    path = f"{stable_path(spark, 'expectation_suite_outcomes', data_dir)}/reconciliation.json"
-    write_small_text(spark, path, json.dumps(locate_expectation_failures(run)))
+    path = scratch_path(spark, "expectation_suite_outcomes")
+    located = locate_expectation_failures(run, f"{path}/located_rows")
+    write_small_text(spark, f"{path}/reconciliation.json", json.dumps(located))
     return summary.expectation_outcomes(run.source, expectation_rules(run.source.schema))
 
 
@@ -363,8 +368,9 @@ def expectation_failures(run: SuiteRun) -> DataFrame:
     return alerts(run.numbered, tagged).withColumnRenamed("check_name", "expectation")
 
 
-def locate_expectation_failures(run: SuiteRun) -> dict:
-    """Located failing rows per expectation and column, and the suite's alerts per check,
+def locate_expectation_failures(run: SuiteRun, path: str | None = None) -> dict:
+    """Writes the failing rows of every expectation to the table ``path`` (default: a new one). Returns the number of
+    located failing rows per expectation and column, and the suite's alerts per check,
     counted as observed metrics of one pass over the numbered table (nothing but the
     counts reaches the driver)."""
     pairs = expectation_rules(run.source.schema)
@@ -374,7 +380,7 @@ def locate_expectation_failures(run: SuiteRun) -> dict:
     observed = Observation("located_failures")
     found = alerts(run.numbered, tagged).observe(
         observed, *[F.count_if(F.col("check_name") == n).alias(f"n{i}") for i, n in enumerate(names)])
-    found.write.format("noop").mode("overwrite").save()
+    found.write.parquet(path or scratch_path(run.source.sparkSession, "located_rows"))
     counts = {n: observed.get[f"n{i}"] for i, n in enumerate(names)}
     return {
         "located_rows": {n: c for n, c in counts.items() if not n.startswith("check:")},

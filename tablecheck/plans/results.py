@@ -1,7 +1,7 @@
 """Storing suite results under a run id.
 
 Alerts go to a results table partitioned by run_id and check name. The write
-replaces only the partitions of its own run (dynamic partition overwrite):
+replaces the whole folder of its own run, checks without alerts included:
 a rerun of the same run, or a restart after a run stopped midway, leaves
 exactly one copy of that run's alerts, and other runs stay untouched. Spark
 stages the new files and moves them into place at commit, so readers never
@@ -10,6 +10,8 @@ see a half-written run.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,11 @@ DEFAULT_RUN_ID = "2026-12-31"
 
 def persist_alerts(alerts_df: DataFrame, path: str, run_id: str) -> None:
     """Write ``alerts_df`` (row_number, check_name, column_name) as run ``run_id``."""
-    (alerts_df.select("row_number", "column_name", F.lit(run_id).alias("run_id"), "check_name")
+    (alerts_df.select("row_number", "column_name", "check_name")
      .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "check_name")
-     .parquet(path))
+     .option("partitionOverwriteMode", "static")
+     .partitionBy("check_name")
+     .parquet(f"{path}/run_id={quote(run_id, safe='')}"))
 
 
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:

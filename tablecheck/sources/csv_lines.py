@@ -27,7 +27,9 @@ EXPECTED_HEADER = ("EMP_ID", "FIRST_NAME", "LAST_NAME", "ADDRESS", "CITY", "STAT
 # Tokens some exports write for a missing value.
 NULL_TOKENS = ("NA", "null", "N/A")
 
-_QUOTED = r'"[^"]*(?:""[^"]*)*"'
+# Repeats are possessive (``*+``): they never give back what they took, so a line of any number
+# of fields or quotes needs no stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _escaped(delimiter: str) -> str:
@@ -49,7 +51,7 @@ def field_pattern(delimiter: str = ",") -> str:
 def unclosed_pattern(delimiter: str = ",") -> str:
     """Complete fields, then a field that opens a quote and never closes it."""
     d = _escaped(delimiter)
-    return "^(?:(?:" + _quoted_field(d) + "|[^\"" + d + "][^" + d + "]*|)" + d + ")*\"[^\"]*(?:\"\"[^\"]*)*$"
+    return "^(?:(?:" + _quoted_field(d) + "|[^\"" + d + "][^" + d + "]*|)" + d + ")*+\"[^\"]*+(?:\"\"[^\"]*+)*+$"
 
 
 FIELD_PATTERN = field_pattern(",")
@@ -74,15 +76,15 @@ def has_unclosed_quote(text: Column, delimiter: str = ",") -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's value: quotes removed and doubled quotes made single; empty means null."""
-    inner = F.regexp_extract(field, r'^"([^"]*(?:""[^"]*)*)"', 1)
-    rest = F.regexp_extract(field, r'^"[^"]*(?:""[^"]*)*"(.*)$', 1)
+    inner = F.regexp_extract(field, r'^"([^"]*+(?:""[^"]*+)*+)"', 1)
+    rest = F.regexp_extract(field, r'^"[^"]*+(?:""[^"]*+)*+"(.*)$', 1)
     value = F.when(field.startswith('"'), F.concat(F.regexp_replace(inner, '""', '"'), rest)).otherwise(field)
     return F.when(value != "", value)
 
 
 def export_date(file_name: Column) -> Column:
     """The YYYY/MM/DD date inside an export file's name."""
-    return F.to_date(F.regexp_extract(file_name, _DATE_IN_NAME, 0), "yyyy/MM/dd")
+    return F.try_to_date(F.regexp_extract(file_name, _DATE_IN_NAME, 0), "yyyy/MM/dd")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -189,6 +191,9 @@ def scan_columns(raw: DataFrame) -> DataFrame:
                       F.col("_metadata.file_block_start").alias("_start"), F.col("value").alias("line"))
 
 
-def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read CSV files as lines: file_name, line_no (1-based within the file) and line."""
-    return number_lines(scan_columns(spark.read.text(folder)))
+def read_line_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read CSV files as lines: file_name, line_no (1-based within the file) and line. Only a line
+    feed ends a line; a carriage return may stand inside a field,
+    and one before the line feed is dropped."""
+    raw = spark.read.option("encoding", encoding).option("lineSep", "\n").text(folder)
+    return number_lines(scan_columns(raw)).withColumn("line", strip_cr(F.col("line")))

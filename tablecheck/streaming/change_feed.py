@@ -46,8 +46,6 @@ ALERT_SCHEMA = "CHANGE_ID bigint, check_name string, column_name string"
 HOURLY_SCHEMA = "hour_start timestamp_ntz, change_count bigint, failing_changes bigint, alert_count bigint"
 BATCH_SUMMARY_SCHEMA = ("BATCH_ID bigint, change_count bigint, failing_changes bigint, alert_count bigint, "
                         "op_alerts bigint, country_alerts bigint, state_alerts bigint, blank_alerts bigint")
-# Changes may arrive up to 40 days after they happened; windows stay open a day longer.
-HOURLY_LATENESS = "41 days"
 
 
 @dataclass
@@ -128,14 +126,13 @@ def change_feed_validation_stream(spark: SparkSession, data_dir: str) -> DataFra
 # ---------------------------------------------------- hourly alert counts
 
 def start_hourly_alerts_stream(spark: SparkSession, source: str, paths: StreamPaths, trigger: dict | None = None,
-                               max_files_per_trigger: int | None = None,
-                               lateness: str = HOURLY_LATENESS) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Windowed counts per event hour, kept in the stream's state; every micro-batch
-    appends the new totals of the hours it changed."""
-    # Watermarks need an instant: the wall-clock CHANGED_AT read as UTC.
+    appends the new totals of the hours it changed. There is no watermark: a change counts
+    however late it comes, at the price of one row of state per hour and change id."""
+    # Windows need an instant: the wall-clock CHANGED_AT read as UTC.
     changes = (stream_parquet(spark, source, max_files_per_trigger)
-               .withColumn("_event_time", F.timestamp_micros(micros(F.col("CHANGED_AT"))))
-               .withWatermark("_event_time", lateness))
+               .withColumn("_event_time", F.timestamp_micros(micros(F.col("CHANGED_AT")))))
     counted = per_change_counts(changes.dropDuplicates(["CHANGE_ID"]))
     hourly = (counted.groupBy(F.window("_event_time", "1 hour").alias("w"),
                               F.date_trunc("hour", F.col("CHANGED_AT")).alias("hour_start"))

@@ -28,7 +28,7 @@ STAFF_TYPES = {"EMP_ID": "bigint", **{c: "string" for c in EXPECTED_HEADER[1:]}}
 
 
 def _file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return scan_columns(reader.load(folder))
