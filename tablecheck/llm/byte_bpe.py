@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from tablecheck.llm.texts import text_slices
 
-# Pieces remembered by one worker (about 250 bytes each) before it starts afresh.
-MAX_PIECES = 750_000
+# Pieces remembered in a task (about 350 bytes each) before it starts afresh.
+MAX_PIECES = 400_000
+# Pieces replayed side by side; each of their bytes takes about 100 bytes of memory meanwhile.
+REPLAY_PIECES = 50_000
 BORDER, GONE = -1, -2
 SHIFT = 20
 
@@ -128,13 +130,25 @@ class MergeReplay:
         whole = [self.ranks.get(p.encode()) for p in new]
         self.known.update((p, (r,)) for p, r in zip(new, whole, strict=True) if r is not None)
         rest = [p for p, r in zip(new, whole, strict=True) if r is None]
-        self.known.update(zip(rest, self.replay([p.encode() for p in rest]), strict=True))
+        for at in range(0, len(rest), REPLAY_PIECES):
+            part = rest[at:at + REPLAY_PIECES]
+            self.known.update(zip(part, self.replay([p.encode() for p in part]), strict=True))
         return [list(chain.from_iterable(map(self.known.__getitem__, found))) for found in pieces]
 
     def decode(self, ids: Sequence[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+@functools.lru_cache(maxsize=2)
+def token_bytes(rank_file: bytes) -> list[bytes]:
+    """The bytes of each token id (unused ids: none)."""
+    ranks = parse_ranks(rank_file)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
 @functools.lru_cache(maxsize=2)
 def merge_replay(rank_file: bytes) -> MergeReplay:
     """One encoder per worker and vocabulary, kept between tasks."""
@@ -150,6 +164,7 @@ def with_ids(docs: DataFrame, rank_file: bytes, text: str = "text", name: str =
         encoder = merge_replay(shared.value)
         for texts in text_slices(columns, binary=False):
             yield pa.array(encoder.encode(texts), pa.list_(pa.int32()))
+        encoder.known = {}  # an idle worker should not hold memory that other work needs
 
     return docs.withColumn(name, encode.asNondeterministic()(F.col(text)))
 
@@ -160,13 +175,13 @@ def with_decoded(tokens: DataFrame, rank_file: bytes, ids: str = "ids", name: st
 
     @F.arrow_udf("binary")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = merge_replay(shared.value)
-        size = np.array([len(decoder.tokens.get(i, b"")) for i in range(max(decoder.tokens) + 1)])
+        tokens = token_bytes(shared.value)
+        size = np.array([len(token) for token in tokens])
         for column in columns:
-            for at in range(0, len(column), 256):
-                part = column.slice(at, 256)
+            for at in range(0, len(column), 32):
+                part = column.slice(at, 32)
                 flat = part.flatten().to_numpy(zero_copy_only=False)
-                data = decoder.decode(flat.tolist())
+                data = b"".join(map(tokens.__getitem__, flat.tolist()))
                 lengths = np.nan_to_num(part.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
                 ends = np.concatenate([[0], np.cumsum(size[flat])])[np.concatenate([[0], np.cumsum(lengths)])]
                 yield pa.array([data[a:b] if known else None for a, b, known in

@@ -34,7 +34,7 @@ from tablecheck.operators.joins import join_lookup
 MIX = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 # Postings (16 bytes each) that a task looks through at once.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 # Shingles of all sets in a tile.
 TILE_SHINGLES = 2_000_000
 BAND_GROWTH = 1.5

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -13,20 +14,20 @@ from pyspark.sql import functions as F
 from tablecheck.session import scratch_path
 
 # Bytes of text worked on at once in a task; a longer document is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(columns: Iterator[pa.Array], binary: bool = True) -> Iterator[list]:
     """The texts of an Arrow column as lists of ``bytes`` (or ``str``), null as empty,
     cut so that no list holds much more than ``SLICE_BYTES``."""
     for column in columns:
-        column = pc.fill_null(column.cast(pa.large_string()), "")
-        ends = pc.cumulative_sum(pc.binary_length(column)).to_pylist()
+        ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64).tolist()
         first, before = 0, 0
         for at, end in enumerate(ends, start=1):
             if end - before >= SLICE_BYTES or at == len(ends):
                 part = column.slice(first, at - first)
-                yield part.cast(pa.large_binary()).to_pylist() if binary else part.to_pylist()
+                empty = b"" if binary else ""
+                yield [empty if t is None else t for t in (part.cast(pa.binary()) if binary else part).to_pylist()]
                 first, before = at, end
 
 
