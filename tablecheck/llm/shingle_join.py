@@ -7,24 +7,26 @@ Documents are compared as sets of hashed shingles; equal sets are one set from t
 * Segments. In a band similar sets differ in at most ``d`` shingles. Shingles are dealt by hash into
   more than ``d`` segments, so similar sets agree in at least one whole segment. Sets without a
   segment in common are never compared.
-* Tiles. Sets with common segments are gathered, by band, in tiles of bounded size.
-  In a tile every set has a bitmap of the parities of its hashed shingles. Two bitmaps differ in
-  no more bits than their sets differ in shingles, which bounds the overlap from above; only pairs
-  within that bound have their sorted arrays intersected. Pairs already linked are skipped, so a
-  large group of copies costs one intersection for each member, not for each pair.
+* Tiles of bitmaps. Sets with common segments are gathered, by band, in tiles of bounded size,
+  each as a bitmap of the parities of its hashed shingles. Two bitmaps differ in no more bits than
+  their sets differ in shingles, which bounds the overlap from above. Most sets that merely share
+  a passage end here, at a thirtieth of the size of their shingles.
+* Tiles of shingles. Sets that the bitmaps leave together have their sorted arrays intersected.
+  Pairs already linked are skipped, so a large group of copies costs one intersection for each
+  member, not for each pair.
 """
 
 from __future__ import annotations
 
 import functools
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.texts import stored, struct_of, text_slices
@@ -35,8 +37,10 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 # Postings (16 bytes each) that a task looks through at once.
 CHUNK = 1_000_000
-# Shingles of all sets in a tile.
-TILE_SHINGLES = 2_000_000
+# Shingles of all sets in a tile of shingles (8 bytes each) and in one of bitmaps (2 to 6 bits each).
+TILE_SHINGLES, BITMAP_SHINGLES = 2_000_000, 4_000_000
+# A smaller set counts as so many shingles, which bounds the number of sets in a tile.
+LEAST_SHINGLES = 100
 BAND_GROWTH = 1.5
 
 
@@ -157,21 +161,50 @@ def join_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield follow()
 
 
+def bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """The parity of the number of shingles that fall on each of ``bits`` bits (a power of two)."""
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(bool)).view(np.uint64)
+
+
+def band_bitmaps(shingles: np.ndarray, similarity: Similarity) -> list[dict]:
+    """The bitmap of a set in each of its bands, as long as all bitmaps of that band."""
+    return [{"band": band, "bits": bitmap(shingles, max(256, 1 << (2 * similarity.bands[band + 1] - 1).bit_length())).tobytes()}
+            for band in sorted(similarity.bands_of(len(shingles)))] if len(shingles) else []
+
+
+def possible_partners(maps: np.ndarray, sizes: np.ndarray, group: np.ndarray, at: int, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The sets before ``at``, of other groups, that may be similar to it, and in how many bits they
+    differ from it. ``sizes`` rise."""
+    start = int(np.searchsorted(sizes, -(-similarity.percent * int(sizes[at]) // 100)))
+    others = start + np.flatnonzero(group[start:at] != group[at])
+    apart = np.bitwise_count(maps[others] ^ maps[at]).sum(axis=1)
+    possible = apart <= (sizes[others] + sizes[at]) * (100 - similarity.percent) // (100 + similarity.percent)
+    return others[possible], apart[possible]
+
+
+def possible_groups(maps: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """The number of each set's group, when all sets are linked that may be similar by their bitmaps."""
+    order = np.argsort(sizes, kind="stable")
+    maps, sizes, group = maps[order], sizes[order], np.arange(len(sizes))
+    for at in range(1, len(sizes)):
+        others, _ = possible_partners(maps, sizes, group, at, similarity)
+        if len(others):
+            group[np.isin(group, group[others])] = group[at]
+    return group[np.argsort(order)]
+
+
 def linked_groups(sets: Sequence[np.ndarray], similarity: Similarity) -> np.ndarray:
     """The number of each set's group, when all similar sets are linked."""
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
     bits = int(min(1 << 14, max(256, 1 << int(sizes[-1]).bit_length())))
-    maps = np.stack([np.packbits((np.bincount((sets[i] & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool))
-                     for i in order]).view(np.uint64)
+    maps = np.stack([bitmap(sets[i], bits) for i in order])
     group = np.arange(len(sets))
     for at in range(1, len(sets)):
-        start = int(np.searchsorted(sizes, -(-similarity.percent * int(sizes[at]) // 100)))
-        others = start + np.flatnonzero(group[start:at] != group[at])
-        apart = np.bitwise_count(maps[others] ^ maps[at]).sum(axis=1)
-        possible = apart <= (sizes[others] + sizes[at]) * (100 - similarity.percent) // (100 + similarity.percent)
-        for other in others[possible][np.argsort(apart[possible], kind="stable")]:
+        others, apart = possible_partners(maps, sizes, group, at, similarity)
+        for other in others[np.argsort(apart, kind="stable")]:
             if group[other] == group[at]:
                 continue
             both = len(np.intersect1d(sets[order[at]], sets[order[other]], assume_unique=True))
@@ -180,6 +213,26 @@ def linked_groups(sets: Sequence[np.ndarray], similarity: Similarity) -> np.ndar
     return group[np.argsort(order)]
 
 
+def group_links(ids: np.ndarray, group: np.ndarray) -> pa.Array:
+    """One list that links each set with the first of its group; sets alone in theirs are left out."""
+    first = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(first, group, ids)
+    linked = np.bincount(group, minlength=len(ids))[group] > 1
+    links = struct_of(set=pa.array(ids[linked], pa.int64()), first=pa.array(first[group][linked], pa.int64()))
+    return pa.ListArray.from_arrays(pa.array([0, len(links)], pa.int32()), links)
+
+
+def in_tiles(members: DataFrame, clump: Sequence[str], shingles: int) -> DataFrame:
+    """``members`` (set, n, and the columns that name a clump) with a ``tile``, once for each tile the set
+    is in. A clump with more than ``shingles`` is dealt into parts, and each two parts meet in a tile.
+    Sets alone in their clump are left out."""
+    sizes = (members.groupBy(*clump).agg(F.count(F.lit(1)).alias("_held"), F.sum(F.greatest("n", F.lit(LEAST_SHINGLES))).alias("_n"))
+             .where("_held > 1").select(*clump, F.ceil(F.col("_n") / shingles).alias("_parts")))
+    return (members.join(sizes, list(clump)).withColumn("_own", F.pmod(F.xxhash64("set"), F.col("_parts")))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)))
+            .select(*members.columns, F.struct(*clump, F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j")).alias("tile")))
+
+
 def near_copies(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, and component_id, the smallest
     doc_id that can be reached over links.
@@ -191,11 +244,12 @@ def near_copies(docs: DataFrame, similarity: Similarity | None = None) -> DataFr
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     narrow = docs.select("doc_id", "text")
 
-    @F.arrow_udf("struct<n: bigint, set: bigint>")
+    @F.arrow_udf("struct<n: bigint, set: bigint, maps: array<struct<band: int, bits: binary>>>")
     def measure(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(columns):
-            found = [(len(s), fingerprint(s)) for s in shingle_sets(texts, similarity.words)]
-            yield struct_of(n=pa.array([n for n, _ in found], pa.int64()), set=pa.array([s for _, s in found], pa.int64()))
+            found = [(len(s), fingerprint(s), band_bitmaps(s, similarity)) for s in shingle_sets(texts, similarity.words)]
+            yield struct_of(n=pa.array([n for n, _, _ in found], pa.int64()), set=pa.array([s for _, s, _ in found], pa.int64()),
+                            maps=pa.array([m for _, _, m in found], pa.list_(pa.struct([("band", pa.int32()), ("bits", pa.binary())]))))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The segment keys of many documents, packed by the shard that will join them."""
@@ -212,46 +266,49 @@ def near_copies(docs: DataFrame, similarity: Similarity | None = None) -> DataFr
         if keys:
             yield pack(np.concatenate(keys), np.concatenate(sets), shards)
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<set: bigint, shingles: binary>")
     def shingles(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(columns):
-            yield pa.array([s.tobytes() for s in shingle_sets(texts, similarity.words)], pa.binary())
+            found = list(shingle_sets(texts, similarity.words))
+            yield struct_of(set=pa.array([fingerprint(s) for s in found], pa.int64()),
+                            shingles=pa.array([s.tobytes() for s in found], pa.binary()))
+
+    @F.arrow_udf("array<struct<set: bigint, first: bigint>>")
+    def compare_bitmaps(tiles: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for tile in (column[at].values for column in tiles for at in range(len(column))):
+            yield group_links(tile.field("set").to_numpy(), possible_groups(
+                np.stack([np.frombuffer(b, np.uint64) for b in tile.field("bits").to_pylist()]), tile.field("n").to_numpy(), similarity))
 
     @F.arrow_udf("array<struct<set: bigint, first: bigint>>")
-    def link(tiles: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in tiles:
-            for at in range(len(column)):
-                tile = column[at].values
-                ids = tile.field("set").to_numpy()
-                group = linked_groups([np.frombuffer(s, np.uint64) for s in tile.field("shingles").to_pylist()], similarity)
-                first = np.full(len(ids), np.iinfo(np.int64).max)
-                np.minimum.at(first, group, ids)
-                yield pa.array([[{"set": i, "first": f} for i, f in zip(ids, first[group], strict=True)]],
-                               pa.list_(pa.struct([("set", pa.int64()), ("first", pa.int64())])))
+    def compare_shingles(tiles: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for tile in (column[at].values for column in tiles for at in range(len(column))):
+            yield group_links(tile.field("set").to_numpy(), linked_groups(
+                [np.frombuffer(s, np.uint64) for s in tile.field("shingles").to_pylist()], similarity))
+
+    def links(tiles: DataFrame, compare: Callable[[str], Column], *held: str) -> DataFrame:
+        return (tiles.groupBy("tile").agg(F.collect_list(F.struct(*held)).alias("held"))
+                .select(F.explode(compare("held")).alias("link")).select("link.*"))
 
     measured = stored(narrow.select("doc_id", measure.asNondeterministic()("text").alias("m")).select("doc_id", "m.*"), "shingle-sets")
     sets = measured.where("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"))
+    maps = measured.where("n > 0").select("doc_id", "set", "maps").dropDuplicates(["doc_id", "set"])
 
     postings = narrow.select("text").mapInArrow(post, "shard int, keys binary, sets binary")
     clumps = postings.repartitionById(shards, "shard").mapInArrow(join_postings, "set bigint, leader bigint").distinct()
     for step in range(2):
         clumps = merge_clumps(stored(clumps, f"clumps-{step}"))
 
-    bands = F.udf(lambda n: sorted(similarity.bands_of(n)), "array<int>")
-    members = (clumps.join(sets, "set").select("set", "n", "doc_id", "leader", F.explode(bands("n")).alias("band")))
-    members = stored(members, "tile-members")
-    sizes = (members.groupBy("leader", "band").agg(F.count(F.lit(1)).alias("held"), F.sum("n").alias("shingles"))
-             .where("held > 1").select("leader", "band", F.ceil(F.col("shingles") / TILE_SHINGLES).alias("parts")))
-    own = F.pmod(F.xxhash64("set"), F.col("parts"))
-    placed = (members.join(sizes, ["leader", "band"])
-              .select("doc_id", "set", "leader", "band", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
-              .select("doc_id", "set", F.struct("leader", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("tile")))
-    by_document = placed.groupBy("doc_id", "set").agg(F.collect_list("tile").alias("tiles"))
-    tiles = (narrow.join(by_document, "doc_id").select("set", "tiles", shingles.asNondeterministic()("text").alias("shingles"))
-             .select("set", "shingles", F.explode("tiles").alias("tile"))
-             .groupBy("tile").agg(F.collect_list(F.struct("set", "shingles")).alias("held")))
-    links = tiles.select(F.explode(link.asNondeterministic()("held")).alias("link")).select("link.*")
-    groups = connected_components(stored(links, "similar-sets"), "set", "first")
+    members = (clumps.join(sets, "set").join(maps, ["doc_id", "set"])
+               .select("set", "n", "leader", F.explode("maps").alias("map")).select("set", "n", "leader", "map.*"))
+    bitmap_tiles = in_tiles(stored(members, "tile-members"), ["leader", "band"], BITMAP_SHINGLES)
+    possible = stored(links(bitmap_tiles, compare_bitmaps.asNondeterministic(), "set", "n", "bits"), "possible-links")
+    left = stored(connected_components(possible, "set", "first").join(sets, "set").select("set", "n", "doc_id", "component"), "possible-groups")
+    places = in_tiles(left, ["component"], TILE_SHINGLES).groupBy("doc_id", "set").agg(F.collect_list("tile").alias("tiles"))
+    # A doc_id may stand for several texts; only the one with the set belongs in its tiles.
+    shingle_tiles = (narrow.join(places, "doc_id").select("set", "tiles", shingles.asNondeterministic()("text").alias("found"))
+                     .where("set = found.set").select("set", "found.shingles", F.explode("tiles").alias("tile")))
+    similar = stored(links(shingle_tiles, compare_shingles.asNondeterministic(), "set", "shingles"), "similar-sets")
+    groups = connected_components(similar, "set", "first")
 
     grouped = stored(sets.join(groups, "set", "left").select("set", "doc_id", F.coalesce("component", "set").alias("component")), "set-groups")
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -128,7 +128,8 @@ def shingles(text: str | None, width: int) -> set:
 
 @pytest.mark.parametrize(("percent", "width"), [(85, 4), (80, 5), (60, 2)])
 def test_near_copies_equal_brute_force(docs, texts, percent, width, monkeypatch):
-    monkeypatch.setattr(shingle_join, "TILE_SHINGLES", 900)  # several tiles for one group
+    for tile in ("TILE_SHINGLES", "BITMAP_SHINGLES"):
+        monkeypatch.setattr(shingle_join, tile, 900)  # several tiles for one group
     sets = [shingles(t, width) for t in texts]
     group = list(range(len(texts)))
     for a in range(len(sets)):
