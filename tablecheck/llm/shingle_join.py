@@ -301,11 +301,11 @@ def near_copies(docs: DataFrame, similarity: Similarity | None = None) -> DataFr
     members = (clumps.join(sets, "set").join(maps, ["doc_id", "set"])
                .select("set", "n", "leader", F.explode("maps").alias("map")).select("set", "n", "leader", "map.*"))
     bitmap_tiles = in_tiles(stored(members, "tile-members"), ["leader", "band"], BITMAP_SHINGLES)
-    possible = stored(links(bitmap_tiles, compare_bitmaps.asNondeterministic(), "set", "n", "bits"), "possible-links")
-    left = stored(connected_components(possible, "set", "first").join(sets, "set").select("set", "n", "doc_id", "component"), "possible-groups")
-    places = in_tiles(left, ["component"], TILE_SHINGLES).groupBy("doc_id", "set").agg(F.collect_list("tile").alias("tiles"))
+    possible = links(bitmap_tiles, compare_bitmaps.asNondeterministic(), "set", "n", "bits").select("set", F.col("first").alias("leader"))
+    left = stored(merge_clumps(stored(possible.distinct(), "possible-links")).join(sets, "set").select("set", "n", "doc_id", "leader"), "possible-groups")
+    places = stored(in_tiles(left, ["leader"], TILE_SHINGLES).groupBy("doc_id", "set").agg(F.collect_list("tile").alias("tiles")), "places")
     # A doc_id may stand for several texts; only the one with the set belongs in its tiles.
-    shingle_tiles = (narrow.join(places, "doc_id").select("set", "tiles", shingles.asNondeterministic()("text").alias("found"))
+    shingle_tiles = (join_lookup(narrow, places, "doc_id").select("set", "tiles", shingles.asNondeterministic()("text").alias("found"))
                      .where("set = found.set").select("set", "found.shingles", F.explode("tiles").alias("tile")))
     similar = stored(links(shingle_tiles, compare_shingles.asNondeterministic(), "set", "shingles"), "similar-sets")
     groups = connected_components(similar, "set", "first")
