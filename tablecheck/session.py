@@ -32,11 +32,11 @@ RECOMMENDED_CONF = {
 PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def sizing_conf(input_bytes: int, max_partitions: int = 100_000) -> dict[str, str]:
+def sizing_conf(input_bytes: int) -> dict[str, str]:
     """Shuffle and scan sizing for an input of ``input_bytes``: enough initial shuffle
     partitions that each holds about ``PARTITION_BYTES`` (adaptive execution merges
     the small ones at run time), and scan splits of the same size."""
-    partitions = max(1, min(max_partitions, -(-int(input_bytes) // PARTITION_BYTES)))
+    partitions = max(1, -(-int(input_bytes) // PARTITION_BYTES))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),

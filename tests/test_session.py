@@ -19,7 +19,7 @@ def test_stable_paths_depend_only_on_job_and_identity(spark):
 
 def test_sizing_for_large_inputs():
     conf = sizing_conf(100 * 1024 ** 4)
-    assert conf["spark.sql.shuffle.partitions"] == "100000"
+    assert conf["spark.sql.shuffle.partitions"] == "409600"
     assert int(sizing_conf(10 * PARTITION_BYTES)["spark.sql.shuffle.partitions"]) == 10
     assert sizing_conf(0)["spark.sql.shuffle.partitions"] == "1"
 
