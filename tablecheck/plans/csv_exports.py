@@ -9,6 +9,7 @@ per file and completeness over time.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,15 +93,17 @@ def row_number_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", "line_no", "row_number")
 
 
-def _csv_suite(spark: SparkSession, job: str, data_dir: str, parsed, records: DataFrame,
+def _csv_suite(spark: SparkSession, job: str, data_dir: str, prepare: Callable[[DataFrame], DataFrame],
                order_by: list[str], trim: bool) -> DataFrame:
-    """Keep malformed lines aside, number the records and check them. The quarantine and
-    a small run record (records read, lines set aside; both counted from the stored
-    tables) are written under the job's folder."""
+    """Parse the lines once into a table of records and malformed lines, number the records that
+    ``prepare`` makes of it and check them. The latest run's malformed lines and a small record of
+    it (records read, lines set aside) are kept under the job's folder."""
     base = stable_path(spark, job, data_dir)
+    parsed = parse_lines(csv_lines(spark, data_dir)).stored(scratch_path(spark, job))
     parsed.malformed.write.mode("overwrite").parquet(f"{base}/malformed")
+    records = prepare(parsed.records)
     numbered = number_rows(records, order_by, tie_break=False)
-    record = {"records_read": numbered.count(), "malformed_lines": spark.read.parquet(f"{base}/malformed").count()}
+    record = {"records_read": numbered.count(), "malformed_lines": parsed.malformed.count()}
     write_small_text(spark, f"{base}/run.json", json.dumps(record))
     rules = suite_rules(records.schema, trim=trim)
     return alerts(numbered, rules, id_cols=("file_name", "line_no", "row_number")).select(
@@ -110,20 +113,16 @@ def _csv_suite(spark: SparkSession, job: str, data_dir: str, parsed, records: Da
 def csv_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four checks on every well-formed CSV record, text as read; rows numbered by
     EMP_ID as an integer (invalid text first), then file and line."""
-    parsed = parse_lines(csv_lines(spark, data_dir))
     # Only an optional sign and digits make a number here, without the spaces that typed reads allow.
     digits = F.when(F.col("EMP_ID").rlike(STRICT_INTEGER), integer_or_null(F.col("EMP_ID")))
-    keyed = parsed.records.withColumn("_emp_key", digits)
-    return _csv_suite(spark, "csv_quality_suite", data_dir, parsed, keyed.select(*RECORD_COLUMNS, "_emp_key"),
+    return _csv_suite(spark, "csv_quality_suite", data_dir, lambda records: records.withColumn("_emp_key", digits),
                       ["_emp_key", "file_name", "line_no"], trim=True)
 
 
 def typed_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed read (EMP_ID BIGINT by name), file-order numbering and the four checks with
     untrimmed blanks (values of spaces pass)."""
-    parsed = parse_lines(csv_lines(spark, data_dir))
-    records = typed_records(parsed.records).select(*RECORD_COLUMNS)
-    return _csv_suite(spark, "typed_quality_suite", data_dir, parsed, records, ["file_name", "line_no"], trim=False)
+    return _csv_suite(spark, "typed_quality_suite", data_dir, typed_records, ["file_name", "line_no"], trim=False)
 
 
 def suite_per_export_file(spark: SparkSession, data_dir: str) -> DataFrame:

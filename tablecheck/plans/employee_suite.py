@@ -147,6 +147,14 @@ class SuiteRun:
         sample = build_alert_sample(self.alerts(), self.columns, k).collect()
         return self._assemble(per_check.get, sample, rows_seen.get["input_rows"])
 
+    def store_alerts(self, path: str, k: int = 5) -> tuple[DataFrame, dict]:
+        """Write the alerts to a new table at ``path``; returns that table and the summary."""
+        found, rows_seen, per_check = self.counted_alerts()
+        found.write.parquet(path)
+        stored = self.numbered.sparkSession.read.parquet(path)
+        sample = build_alert_sample(stored, self.columns, k).collect()
+        return stored, self._assemble(per_check.get, sample, rows_seen.get["input_rows"])
+
     def write_summary(self, path: str, k: int = 5) -> None:
         """The summary as one JSON document at ``path``."""
         write_small_text(self.numbered.sparkSession, path, json.dumps(self.summary(k)))
@@ -163,14 +171,13 @@ def employee_suite_run(spark: SparkSession, data_dir: str) -> SuiteRun:
 def employee_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per failing (row, check, column) of the four checks.
 
-    Rows are numbered once. A summary document (input row count, alert count of each
-    of the four checks, zeros included, and their first five alerts) is written
-    next to the job's other outputs; the returned alerts also carry an observation
-    of the input row count for listeners and the event log.
+    Rows are numbered once and checked once: the alerts are written to a new table, whose rows are
+    returned. The summary (input row count, alert count of each of the four checks, zeros included,
+    and their first five alerts) is counted in that write and kept as a document in the job's folder.
     """
     run = employee_suite_run(spark, data_dir)
-    run.write_summary(f"{stable_path(spark, 'employee_quality_suite', data_dir)}/summary.json")
-    found, _ = run.observed_alerts()
+    found, summary = run.store_alerts(scratch_path(spark, "employee_quality_suite"))
+    write_small_text(spark, f"{stable_path(spark, 'employee_quality_suite', data_dir)}/summary.json", json.dumps(summary))
     return found
 
 

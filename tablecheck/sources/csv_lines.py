@@ -14,12 +14,13 @@ Lines come from a table of lines or from CSV files read as text
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecheck.functions.text import integer_or_null
+from tablecheck.operators.joins import join_lookup
 
 # The staff export's columns, in the order the export files should have them.
 EXPECTED_HEADER = ("EMP_ID", "FIRST_NAME", "LAST_NAME", "ADDRESS", "CITY", "STATE", "COUNTRY")
@@ -27,35 +28,71 @@ EXPECTED_HEADER = ("EMP_ID", "FIRST_NAME", "LAST_NAME", "ADDRESS", "CITY", "STAT
 # Tokens some exports write for a missing value.
 NULL_TOKENS = ("NA", "null", "N/A")
 
-# Repeats are possessive (``*+``): they never give back what they took, so a line of any number
-# of fields or quotes needs no stack.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+def _literal(char: str) -> str:
+    return char if char.isalnum() or char == '"' else "\\" + char
 
 
-def _escaped(delimiter: str) -> str:
-    return delimiter if delimiter.isalnum() else "\\" + delimiter
-
-
-def _quoted_field(d: str) -> str:
-    # A quoted part, then any text up to the separator that does not start with a quote
-    # (a quote right after a quote is an escaped quote, never the end of the field).
-    return _QUOTED + "(?:[^\"" + d + "][^" + d + "]*)?"
-
-
-def field_pattern(delimiter: str = ",") -> str:
-    """One field preceded by its separator (lines get a leading separator, so no match is empty)."""
-    d = _escaped(delimiter)
-    return d + "(" + _quoted_field(d) + "|[^\"" + d + "][^" + d + "]*|)"
-
-
-def unclosed_pattern(delimiter: str = ",") -> str:
-    """Complete fields, then a field that opens a quote and never closes it."""
-    d = _escaped(delimiter)
-    return "^(?:(?:" + _quoted_field(d) + "|[^\"" + d + "][^" + d + "]*|)" + d + ")*+\"[^\"]*+(?:\"\"[^\"]*+)*+$"
+@dataclass(frozen=True)
+class Dialect:
+    """How a file writes its fields: the separator, the quote around fields that hold one, the
+    character that escapes a quote inside them (by default the quote itself), and whether line 1
+    names the columns.
 
+    Repeats in the patterns are possessive (``*+``): they never give back what they took, so a line of
+    any number of fields or quotes needs no stack.
+    """
 
-FIELD_PATTERN = field_pattern(",")
-UNCLOSED_PATTERN = unclosed_pattern(",")
+    delimiter: str = ","
+    quote: str = '"'
+    escape: str = '"'
+    header: bool = True
+
+    def __post_init__(self) -> None:
+        if any(len(c) != 1 for c in (self.delimiter, self.quote, self.escape)) or self.delimiter in (self.quote, self.escape):
+            raise ValueError("delimiter, quote and escape must be single characters, the delimiter unlike the others")
+
+    @property
+    def _inner(self) -> str:
+        """What may stand between two quotes."""
+        q, e = _literal(self.quote), _literal(self.escape)
+        return f"[^{q}]*+(?:{q}{q}[^{q}]*+)*+" if q == e else f"[^{q}{e}]*+(?:{e}(?s:.)[^{q}{e}]*+)*+"
+
+    @property
+    def _field(self) -> str:
+        # A quoted part, then any text up to the separator that does not start with a quote
+        # (a quote right after a quote is an escaped quote, never the end of the field).
+        q, d = _literal(self.quote), _literal(self.delimiter)
+        return f"{q}{self._inner}{q}(?:[^{q}{d}][^{d}]*)?|[^{q}{d}][^{d}]*|"
+
+    @property
+    def field_pattern(self) -> str:
+        """One field preceded by its separator (lines get a leading separator, so no match is empty)."""
+        return f"{_literal(self.delimiter)}({self._field})"
+
+    @property
+    def unclosed_pattern(self) -> str:
+        """Complete fields, then a field that opens a quote and never closes it."""
+        q, e = _literal(self.quote), _literal(self.escape)
+        return f"^(?:(?:{self._field}){_literal(self.delimiter)})*+{q}{self._inner}{'' if q == e else e + '?'}$"
+
+    def split(self, text: Column) -> Column:
+        """The raw fields of a line (quotes kept) as an array."""
+        return F.regexp_extract_all(F.concat(F.lit(self.delimiter), text), F.lit(self.field_pattern), 1)
+
+    def unquote(self, field: Column) -> Column:
+        """A field's value: quotes removed and escaped quotes made plain; empty means null."""
+        q, e = _literal(self.quote), _literal(self.escape)
+        inner = F.regexp_extract(field, f"^{q}({self._inner}){q}", 1)
+        rest = F.regexp_extract(field, f"^{q}{self._inner}{q}(.*)$", 1)
+        plain = F.regexp_replace(inner, f"{e}({q}|{e})", "$1")
+        value = F.when(field.startswith(self.quote), F.concat(plain, rest)).otherwise(field)
+        return F.when(value != "", value)
+
+
+FIELD_PATTERN = Dialect().field_pattern
+UNCLOSED_PATTERN = Dialect().unclosed_pattern
+# Files whose headers may be sent to every task (a path and a few numbers each).
+BROADCAST_MAX_FILES = 100_000
 # Export date inside a file name: YYYY/MM/DD.
 _DATE_IN_NAME = r'(\d{4})/(\d{2})/(\d{2})'
 
@@ -65,23 +102,6 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def split_fields(text: Column, delimiter: str = ",") -> Column:
-    """The raw fields of a line (quotes kept) as an array."""
-    return F.regexp_extract_all(F.concat(F.lit(delimiter), text), F.lit(field_pattern(delimiter)), 1)
-
-
-def has_unclosed_quote(text: Column, delimiter: str = ",") -> Column:
-    return text.rlike(unclosed_pattern(delimiter))
-
-
-def unquote(field: Column) -> Column:
-    """A field's value: quotes removed and doubled quotes made single; empty means null."""
-    inner = F.regexp_extract(field, r'^"([^"]*+(?:""[^"]*+)*+)"', 1)
-    rest = F.regexp_extract(field, r'^"[^"]*+(?:""[^"]*+)*+"(.*)$', 1)
-    value = F.when(field.startswith('"'), F.concat(F.regexp_replace(inner, '""', '"'), rest)).otherwise(field)
-    return F.when(value != "", value)
-
-
 def export_date(file_name: Column) -> Column:
     """The YYYY/MM/DD date inside an export file's name."""
     return F.try_to_date(F.regexp_extract(file_name, _DATE_IN_NAME, 0), "yyyy/MM/dd")
@@ -99,64 +119,74 @@ def spread(df: DataFrame) -> DataFrame:
 
 @dataclass
 class ParsedLines:
-    """Parsed lines: ``records`` (well-formed data lines, text values), ``malformed`` and ``headers``."""
+    """Parsed data lines: each has a ``record`` of text values, or a ``reason`` why it is malformed."""
 
-    records: DataFrame
-    malformed: DataFrame
+    lines: DataFrame
     headers: DataFrame
     data_lines: DataFrame
 
+    @property
+    def records(self) -> DataFrame:
+        return self.lines.where("reason IS NULL").select("file_name", "line_no", "record.*")
+
+    @property
+    def malformed(self) -> DataFrame:
+        return self.lines.where("reason IS NOT NULL").drop("record")
+
+    def stored(self, path: str) -> ParsedLines:
+        """The same lines from a new table at ``path``, for callers that read them more than once."""
+        bad = F.col("reason").isNotNull()
+        (self.lines.withColumns({"line": F.when(bad, F.col("line")), "record": F.when(~bad, F.col("record"))})
+         .write.parquet(path))
+        return replace(self, lines=self.lines.sparkSession.read.parquet(path))
+
 
-def headers_of(lines: DataFrame, delimiter: str = ",") -> DataFrame:
+def headers_of(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """One row per file: header text (CR dropped), its unquoted names, and their count."""
     first = lines.where(F.col("line_no") == 1).select("file_name", strip_cr(F.col("line")).alias("header"))
-    names = F.transform(split_fields(F.col("header"), delimiter), lambda f: F.coalesce(unquote(f), F.lit("")))
+    names = F.transform(dialect.split(F.col("header")), lambda f: F.coalesce(dialect.unquote(f), F.lit("")))
     return first.select("file_name", "header", names.alias("names"),
                         F.size(names).cast("int").alias("expected_fields"))
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPECTED_HEADER,
-                null_tokens: Sequence[str] = (), delimiter: str = ",") -> ParsedLines:
+                null_tokens: Sequence[str] = (), **dialect) -> ParsedLines:
     """Parse a lines table into records bound by header name.
 
     ``records``: file_name, line_no and one text column per name in ``columns``
     (null when the file lacks it). A field whose whole unquoted text is one of
     ``null_tokens`` becomes null. Empty lines give nothing; lines with an unclosed
-    quote or a field count other than the header's go to ``malformed``. Fields are
-    separated by ``delimiter`` (one character).
+    quote or a field count other than the header's go to ``malformed``. ``dialect`` takes
+    the options of ``Dialect``; without a header, fields are ``columns`` in their order.
     """
-    if len(delimiter) != 1 or delimiter == '"':
-        raise ValueError("delimiter must be one character other than a quote")
-    headers = headers_of(lines, delimiter)
-    # Per file, not per line: the 1-based position of each wanted column in the header
-    # (names compared upper-cased; 0 when the file lacks the column).
-    upper = F.transform("names", lambda n: F.upper(n))
-    positions = headers.select("file_name", "expected_fields", *[
-        F.array_position(upper, F.lit(c.upper())).cast("int").alias(f"_pos{i}") for i, c in enumerate(columns)])
-    data = (spread(lines).where((F.col("line_no") > 1))
-            .select("file_name", "line_no", "line", strip_cr(F.col("line")).alias("_text"))
-            .where(F.col("_text") != ""))
-    joined = (data.join(positions, "file_name")
-              .withColumn("_unclosed", has_unclosed_quote(F.col("_text"), delimiter))
-              .withColumn("_fields", split_fields(F.col("_text"), delimiter))
-              .withColumn("_found", F.size("_fields").cast("int")))
-    malformed = (joined.where(F.col("_unclosed") | (F.col("_found") != F.col("expected_fields")))
-                 .select("file_name", "line_no",
-                         F.when(F.col("_unclosed"), F.lit("unclosed_quote")).otherwise(F.lit("field_count"))
-                         .alias("reason"),
-                         "expected_fields",
-                         F.when(~F.col("_unclosed"), F.col("_found")).cast("int").alias("found_fields"),
-                         "line"))
-    good = joined.where(~F.col("_unclosed") & (F.col("_found") == F.col("expected_fields")))
+    form = Dialect(**dialect)
+    headers = headers_of(lines, form)
+    text = strip_cr(F.col("line"))
+    data = spread(lines).where(F.col("line_no") > int(form.header)).where(text != "")
+    split = data.select("file_name", "line_no", "line", text.rlike(form.unclosed_pattern).alias("_unclosed"),
+                        form.split(text).alias("_fields")).withColumn("_found", F.size("_fields").cast("int"))
+    if form.header:
+        # Per file, not per line: the 1-based position of each wanted column in the header
+        # (names compared upper-cased; 0 when the file lacks the column).
+        upper = F.transform("names", lambda n: F.upper(n))
+        positions = headers.select("file_name", "expected_fields", *[
+            F.array_position(upper, F.lit(c.upper())).cast("int").alias(f"_pos{i}") for i, c in enumerate(columns)])
+        bound = join_lookup(split, positions, "file_name", max_rows=BROADCAST_MAX_FILES)
+    else:
+        bound = split.select("*", F.lit(len(columns)).alias("expected_fields"),
+                             *[F.lit(i + 1).alias(f"_pos{i}") for i in range(len(columns))])
     values = []
     for i, c in enumerate(columns):
-        pos = F.col(f"_pos{i}")
-        value = F.when(pos > 0, unquote(F.element_at(F.col("_fields"), pos)))
+        value = form.unquote(F.get("_fields", F.col(f"_pos{i}") - 1))
         if null_tokens:
             value = F.when(~value.isin(list(null_tokens)), value)
         values.append(value.alias(c))
-    records = good.select("file_name", "line_no", *values)
-    return ParsedLines(records, malformed, headers, data.select("file_name", "line_no"))
+    reason = (F.when(F.col("_unclosed"), F.lit("unclosed_quote"))
+              .when(F.col("_found") != F.col("expected_fields"), F.lit("field_count")))
+    parsed = bound.select("file_name", "line_no", reason.alias("reason"), "expected_fields",
+                          F.when(~F.col("_unclosed"), F.col("_found")).alias("found_fields"), "line",
+                          F.struct(*values).alias("record"))
+    return ParsedLines(parsed, headers, data.select("file_name", "line_no"))
 
 
 def typed_records(records: DataFrame, integer_columns: Sequence[str] = ("EMP_ID",)) -> DataFrame:
@@ -196,4 +226,8 @@ def read_line_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -
     feed ends a line; a carriage return may stand inside a field,
     and one before the line feed is dropped."""
     raw = spark.read.option("encoding", encoding).option("lineSep", "\n").text(folder)
-    return number_lines(scan_columns(raw)).withColumn("line", strip_cr(F.col("line")))
+    line = F.col("line")
+    if encoding.upper() != "UTF-8":
+        # The reader finds line ends in this encoding but keeps the bytes between them.
+        line = F.decode(line.cast("binary"), encoding)
+    return number_lines(scan_columns(raw)).withColumn("line", strip_cr(line))

@@ -70,14 +70,15 @@ def cast_by_name(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def read_typed_lines(lines: DataFrame, types: Mapping[str, str], null_values: Sequence[str] = (),
-                     delimiter: str = ",") -> tuple[DataFrame, ParsedLines]:
+                     **dialect) -> tuple[DataFrame, ParsedLines]:
     """Typed records from a lines table (file_name, line_no, line), and the parse itself
     (malformed lines, headers) for the caller to keep aside."""
-    parsed = parse_lines(lines, list(types), null_tokens=null_values, delimiter=delimiter)
+    parsed = parse_lines(lines, list(types), null_tokens=null_values, **dialect)
     return cast_by_name(parsed.records, types), parsed
 
 
 def read_typed(spark: SparkSession, folder: str, types: Mapping[str, str], null_values: Sequence[str] = (),
-               delimiter: str = ",", encoding: str = "UTF-8") -> tuple[DataFrame, ParsedLines]:
-    """Typed records from the delimited files in ``folder`` (one header line per file)."""
-    return read_typed_lines(read_line_files(spark, folder, encoding), types, null_values, delimiter)
+               encoding: str = "UTF-8", **dialect) -> tuple[DataFrame, ParsedLines]:
+    """Typed records from the delimited files in ``folder``. ``dialect`` takes the options
+    delimiter, quote, escape and header of ``csv_lines.Dialect``."""
+    return read_typed_lines(read_line_files(spark, folder, encoding), types, null_values, **dialect)

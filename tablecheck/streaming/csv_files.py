@@ -76,7 +76,8 @@ def start_csv_ingest_stream(spark: SparkSession, folder: str, table: str, quaran
         typed = cast_by_name(parsed.records, STAFF_TYPES).withColumn("export_date", export_date(F.col("file_name")))
         write_batch_partition(typed, table, batch_id, partition_by=["export_date"])
         write_batch_partition(parsed.malformed, quarantine, batch_id)
-        # Every non-empty data line is either a record or malformed: one aggregate counts both.
+        # Lines are counted before they are parsed, so a line lost in parsing shows in the counts.
+        arrived = parsed.data_lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
         outcomes = (parsed.records.select("file_name", F.lit(1).alias("_ok"))
                     .unionByName(parsed.malformed.select("file_name", F.lit(0).alias("_ok")))
                     .groupBy("file_name")
@@ -84,9 +85,9 @@ def start_csv_ingest_stream(spark: SparkSession, folder: str, table: str, quaran
         files = lines.select("file_name").distinct()
         loaded = F.coalesce("loaded_rows", F.lit(0))
         bad = F.coalesce("quarantined_rows", F.lit(0))
-        counts = (files.join(outcomes, "file_name", "left")
+        counts = (files.join(arrived, "file_name", "left").join(outcomes, "file_name", "left")
                   .select("file_name", export_date(F.col("file_name")).alias("export_date"),
-                          (loaded + bad).cast("bigint").alias("data_lines"),
+                          F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
                           loaded.cast("bigint").alias("loaded_rows"), bad.cast("bigint").alias("quarantined_rows")))
         write_batch_partition(counts, paths.output, batch_id)
 

@@ -61,6 +61,40 @@ def test_other_delimiter(spark):
     assert got == [("1", "a;b", "c")]
 
 
+def test_other_quote_and_escape(spark):
+    rows = [("f", 1, "ID,NAME,CITY"), ("f", 2, r"1,'a\'b, \\',c"), ("f", 3, r"2,'open\',c"), ("f", 4, '3,"x,y')]
+    parsed = parse_lines(_lines(spark, rows), COLS, quote="'", escape="\\")
+    assert sorted(map(tuple, parsed.records.select(*COLS).collect())) == [("1", "a'b, \\", "c"), ("3", '"x', "y")]
+    assert [(r.line_no, r.reason) for r in parsed.malformed.collect()] == [(3, "unclosed_quote")]
+
+
+def test_files_without_header_and_in_another_encoding(spark):
+    folder = tempfile.mkdtemp(prefix="csvbare-")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="latin-1") as f:
+        f.write("7;Zoë\n8;Bo\n9\n")
+    typed, parsed = read_typed(spark, folder, {"ID": "bigint", "NAME": "string"}, encoding="ISO-8859-1",
+                               delimiter=";", header=False)
+    assert sorted((r.line_no, r.ID, r.NAME) for r in typed.collect()) == [(1, 7, "Zoë"), (2, 8, "Bo")]
+    assert [(r.line_no, r.found_fields) for r in parsed.malformed.collect()] == [(3, 1)]
+
+
+def test_stored_lines_are_the_parsed_lines(spark, tmp_path):
+    rows = [("f", 1, "ID,NAME,CITY"), ("f", 2, "1,a,b"), ("f", 3, "2,b"), ("f", 4, "")]
+    parsed = parse_lines(_lines(spark, rows), COLS)
+    kept = parsed.stored(str(tmp_path / "lines"))
+    assert kept.records.collect() == parsed.records.collect() and kept.malformed.collect() == parsed.malformed.collect()
+
+
+def test_lines_are_not_exchanged_by_file_name(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = parse_lines(_lines(spark, [("f", 1, "ID,NAME,CITY"), ("f", 2, "1,a,b")]), COLS).records
+        plan = records._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(file_name" not in plan
+
+
 def test_files_split_across_tasks_keep_line_numbers(spark):
     folder = tempfile.mkdtemp(prefix="csvfiles-")
     lines = ["ID,NAME,CITY"] + [f"{i},name{i},city{i % 7}" for i in range(1, 20001)]
