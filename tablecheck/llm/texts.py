@@ -48,8 +48,16 @@ def id_crc(column: str) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary"))
 
 
+# Tasks that a group is dealt to before its sample is drawn from what each of them keeps.
+SAMPLE_PARTS = 64
+
+
 def learning_sample(rows: DataFrame, group: str, size: int, order: Column | None = None) -> DataFrame:
     """At most ``size`` rows of each value of ``group``, chosen by a hash of ``doc_id``:
     the same rows whatever the partitioning. ``rows`` should hold only narrow columns."""
-    first = Window.partitionBy(group).orderBy(F.xxhash64("doc_id") if order is None else order, "doc_id")
-    return rows.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= size).drop("_rank")
+    order = [F.xxhash64("doc_id") if order is None else order, F.col("doc_id")]
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(SAMPLE_PARTS))
+    for keys in ([group, part], [group]):
+        first = Window.partitionBy(*keys).orderBy(*order)
+        rows = rows.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= size).drop("_rank")
+    return rows
