@@ -294,7 +294,10 @@ def near_copies(docs: DataFrame, similarity: Similarity | None = None) -> DataFr
     maps = measured.where("n > 0").select("doc_id", "set", "maps").dropDuplicates(["doc_id", "set"])
 
     postings = narrow.select("text").mapInArrow(post, "shard int, keys binary, sets binary")
-    clumps = postings.repartitionById(shards, "shard").mapInArrow(join_postings, "set bigint, leader bigint").distinct()
+    # Which set leads depends on the order in which postings arrive, so leaders are stored before any
+    # exchange: a task that ran again after one could name others.
+    leaders = stored(postings.repartitionById(shards, "shard").mapInArrow(join_postings, "set bigint, leader bigint"), "leaders")
+    clumps = leaders.distinct()
     for step in range(2):
         clumps = merge_clumps(stored(clumps, f"clumps-{step}"))
 

@@ -141,6 +141,18 @@ def test_near_copies_equal_brute_force(docs, texts, percent, width, monkeypatch)
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_leaders_are_stored_before_they_are_exchanged(docs, monkeypatch):
+    plans, store = [], shingle_join.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(shingle_join, "stored", noted)
+    shingle_join.near_copies(docs).count()
+    assert [plan.splitlines()[0].split()[0] for plan in plans if "join_postings" in plan] == ["MapInArrow"]
+
+
 def test_near_copies_of_an_empty_table(nothing):
     assert shingle_join.near_copies(nothing).count() == 0
 
