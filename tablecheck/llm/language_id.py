@@ -2,8 +2,8 @@
 
 A text becomes a vector of hashed letter trigrams weighted by TF-IDF. Every language is
 represented by the centroids of a few clusters of its documents, and a text takes the language
-of the centroid with the highest cosine, unless that cosine is below what the cluster's own
-documents reach.
+of the centroid with the highest cosine, unless that cosine is far below what the cluster's own
+documents of such a length reach.
 """
 
 from __future__ import annotations
@@ -24,12 +24,18 @@ BUCKETS = 4096
 # Documents of each language that its centroids are fitted to, and the number of centroids.
 SAMPLE_DOCS = 300
 CENTROIDS = 3
-# A text is rejected when its cosine is below this share of the lowest in its cluster's sample.
+# A text is rejected when its cosine is below this share of what its cluster's sample reaches: all but
+# this quantile of the long texts, and for shorter ones, which vary more, all texts with letters.
 REJECT_SHARE = 0.5
+LOW_QUANTILE = 0.01
+# Bytes of letters from which a text is long.
+LONG_LETTERS = 200
 
 # ASCII letters in lower case, bytes of other letters as they are, the rest as spaces.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
+NO_LETTERS = bytes(b for b in range(256) if FOLD[b] == 32)
+
 
 def trigram_counts(text: bytes) -> np.ndarray:
     """How often each bucket of hashed three-byte windows occurs in the text's words."""
@@ -45,6 +51,10 @@ def has_letter(text: bytes) -> bool:
     return any(b in folded for b in b"etaoinsr") or any(c.isalpha() for c in text.decode())
 
 
+def is_long(text: bytes) -> bool:
+    return len(text.translate(None, NO_LETTERS)) >= LONG_LETTERS
+
+
 def tf_idf(texts: Sequence[bytes], idf: np.ndarray) -> np.ndarray:
     vectors = np.empty((len(texts), BUCKETS), np.float32)
     for row, text in zip(vectors, texts, strict=True):
@@ -55,8 +65,9 @@ def tf_idf(texts: Sequence[bytes], idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def cluster(vectors: np.ndarray, count: int, rounds: int = 8) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means from evenly spaced rows: the centroids, and the lowest cosine in each."""
+def cluster(vectors: np.ndarray, count: int, rounds: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spherical k-means from evenly spaced rows: the centroids, and the nearest of them to each row
+    with its cosine."""
     centroids = vectors[np.linspace(0, len(vectors) - 1, min(count, len(vectors))).astype(int)]
     for _ in range(rounds):
         nearest = (vectors @ centroids.T).argmax(axis=1)
@@ -64,16 +75,22 @@ def cluster(vectors: np.ndarray, count: int, rounds: int = 8) -> tuple[np.ndarra
         filled = np.linalg.norm(sums, axis=1) > 0
         centroids = sums[filled] / np.linalg.norm(sums[filled], axis=1, keepdims=True)
     similar = vectors @ centroids.T
-    nearest = similar.argmax(axis=1)
-    lowest = [similar[nearest == k, k].min(initial=1.0) for k in range(len(centroids))]
-    return centroids, np.array(lowest)
+    return centroids, similar.argmax(axis=1), similar.max(axis=1)
+
+
+def reached_cosines(texts: Sequence[bytes], cosines: np.ndarray) -> tuple[float, float]:
+    """What the texts of a cluster reach: the short ones, and the long ones, of which the worst never counts
+    alone. Without long texts both are the same."""
+    short = cosines[np.array([has_letter(t) for t in texts], bool)].min(initial=1.0)
+    long = cosines[np.array([is_long(t) for t in texts], bool)]
+    return float(short), float(np.quantile(long, LOW_QUANTILE, method="higher") if len(long) else short)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
-    lowest: np.ndarray
+    reached: np.ndarray  # by centroid: of short texts, of long texts
     languages: tuple[str, ...]
 
 
@@ -106,16 +123,18 @@ def fit_languages(docs: DataFrame, where: Column | None = None) -> LanguageModel
 
     def centroids(rows: pd.DataFrame) -> pd.DataFrame:
         texts = [t.encode() for t in rows.sort_values(["doc_id", "text"])["text"]]
-        found, lowest = cluster(tf_idf(texts, idf), CENTROIDS)
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "lowest": lowest, "centroid": [c.tobytes() for c in found]})
+        found, nearest, cosines = cluster(tf_idf(texts, idf), CENTROIDS)
+        reached = [reached_cosines([texts[i] for i in np.flatnonzero(nearest == k)], cosines[nearest == k]) for k in range(len(found))]
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "short": [s for s, _ in reached], "long": [n for _, n in reached],
+                             "centroid": [c.tobytes() for c in found]})
 
     picked = learning_sample(known.select("doc_id", "lang"), "lang", SAMPLE_DOCS).select("doc_id").distinct()
     sample = known.join(F.broadcast(picked), "doc_id")
-    rows = (sample.groupBy("lang").applyInPandas(centroids, "lang string, lowest double, centroid binary")
+    rows = (sample.groupBy("lang").applyInPandas(centroids, "lang string, short double, long double, centroid binary")
             .orderBy("lang", "centroid").collect())  # a few rows per language
     vectors = [np.frombuffer(r["centroid"], np.float32) for r in rows]
     return LanguageModel(idf, np.stack(vectors) if rows else np.zeros((0, BUCKETS), np.float32),
-                         np.array([r["lowest"] for r in rows]), tuple(r["lang"] for r in rows))
+                         np.array([(r["short"], r["long"]) for r in rows]), tuple(r["lang"] for r in rows))
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", name: str = "language") -> DataFrame:
@@ -136,9 +155,10 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", nam
                 similar = tf_idf(part, known.idf) @ known.centroids.T if known.languages else np.zeros((len(part), 1))
                 nearest = similar.argmax(axis=1)
                 score = np.where(lettered, np.clip(similar[np.arange(len(part)), nearest], 0, 1), 0.0).astype(float)
+                long = np.array([is_long(t) for t in part], int)
                 yield struct_of(
                     lang_pred=pa.array([known.languages[k] if ok else UNKNOWN for k, ok in zip(nearest, lettered, strict=True)]),
                     score=pa.array(score),
-                    accepted=pa.array(lettered & (score >= REJECT_SHARE * known.lowest[nearest]) if known.languages else lettered))
+                    accepted=pa.array(lettered & (score >= REJECT_SHARE * known.reached[nearest, long]) if known.languages else lettered))
 
     return docs.withColumn(name, identify.asNondeterministic()(F.col(text)))

@@ -187,6 +187,22 @@ def test_languages_on_held_out_documents(spark):
     assert held.where("lang = lang_pred").count() >= 0.97 * held.count()
 
 
+def test_texts_in_a_language_not_learnt_are_rejected(spark):
+    docs = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet").where("lang is not null")
+    model = language_id.fit_languages(docs, F.col("lang") != "en")
+    others = language_id.with_language(docs.where("length(text) >= 400"), model)
+    accepted = {r["english"]: r["share"] for r in others.groupBy((F.col("lang") == "en").alias("english"))
+                .agg(F.avg(F.col("language.accepted").cast("int")).alias("share")).collect()}
+    assert accepted[True] < 0.2
+    assert accepted[False] > 0.99
+
+
+def test_one_odd_text_does_not_set_what_a_language_reaches():
+    long = b"several words of a text " * 20
+    assert language_id.reached_cosines([long] * 9 + [b"", b"ab"], np.array([0.1] + [0.8] * 8 + [0.0, 0.3])) == (0.1, 0.8)
+    assert language_id.reached_cosines([b"ab", b""], np.array([0.3, 0.0])) == (0.3, 0.3)
+
+
 def test_languages_of_odd_texts(docs, nothing, texts):
     found = by_id(language_id.with_language(docs, language_id.fit_languages(docs)).select("doc_id", "language.*"))
     for i, text in enumerate(texts):
