@@ -294,6 +294,14 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert prefix_forest.nearest_vectors(frame.where("false"), frame).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_group_whatever_its_id(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(5, first), (5, first), (5, second), (None, first), (4, second + " end"), (None, third), (None, third + " end"), (None, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = [tuple(r) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
+    assert Counter((i, (text or "").removesuffix(" end")) for i, text in found) == Counter([(5, first), (4, second), (None, third), (None, ""), (7, "")])
+
+
 def test_pipeline_keeps_document_columns_and_decodes(spark):
     folder = data_dir("odd")
     docs = spark.read.parquet(folder + "/documents.parquet")
