@@ -3,7 +3,8 @@
 * Salaries: missing, not positive, or far above their department's typical pay
   (a value entered in the wrong unit). The typical pay is an approximate median
   per department: a bounded sketch per group, so a department holding a large
-  share of the rows costs no more memory than a small one.
+  share of the rows costs no more memory than a small one. Departments too small
+  for a median of their own are compared with that of all staff.
 * Hire dates: missing, the 1900-01-01 placeholder, or later than the record's
   last update.
 * Null tokens: text cells holding NA, N/A or null, which pass null checks.
@@ -22,7 +23,7 @@ from tablecheck.plans.employee_suite import NUMBERED_EMPLOYEES_SQL, numbered_emp
 
 # A salary this many times its department's median is taken as a unit error.
 SALARY_SCALE_FACTOR = 100
-# Departments with fewer positive salaries than this get no median comparison.
+# Departments with fewer positive salaries than this are compared with the median of all staff.
 SALARY_MIN_PEERS = 5
 # Rank accuracy of the department medians.
 MEDIAN_ACCURACY = 10000
@@ -36,14 +37,14 @@ NULL_TOKEN_CHECK = "null_token_check"
 def salary_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staff row with a missing, non-positive or out-of-scale SALARY."""
     staff = numbered_employees(spark, data_dir)
-    medians = (staff.where(F.col("SALARY") > 0)
-               .groupBy("DEPT_ID")
-               .agg(F.percentile_approx("SALARY", 0.5, MEDIAN_ACCURACY).alias("_median"),
-                    F.count(F.lit(1)).alias("_peers")))
+    paid = staff.where(F.col("SALARY") > 0)
+    median = F.percentile_approx("SALARY", 0.5, MEDIAN_ACCURACY)
+    medians = (paid.groupBy("DEPT_ID").agg(median.alias("_own"), F.count(F.lit(1)).alias("_peers"))
+               .crossJoin(F.broadcast(paid.agg(median.alias("_all"))))
+               .select("DEPT_ID", F.when(F.col("_peers") >= SALARY_MIN_PEERS, F.col("_own")).otherwise(F.col("_all")).alias("_median")))
     reason = (F.when(F.col("SALARY").isNull(), F.lit("missing"))
               .when(F.col("SALARY") <= 0, F.lit("not_positive"))
-              .when((F.col("_peers") >= SALARY_MIN_PEERS)
-                    & (F.col("SALARY") > F.col("_median") * SALARY_SCALE_FACTOR), F.lit("out_of_scale")))
+              .when(F.col("SALARY") > F.col("_median") * SALARY_SCALE_FACTOR, F.lit("out_of_scale")))
     # One row per department id: joined with null-safe equality so the null department
     # is compared with its own median; broadcast only after counting it.
     lookup = medians.withColumnRenamed("DEPT_ID", "_dept")
@@ -87,12 +88,14 @@ SELECT * FROM (
 # sketch's rank error of the threshold.
 SALARY_ANOMALIES_SQL = f"""
 WITH n AS ({NUMBERED_EMPLOYEES_SQL}),
-m AS (SELECT DEPT_ID, quantile_disc(SALARY, 0.5) AS med, count(*) AS peers FROM n WHERE SALARY > 0 GROUP BY DEPT_ID)
+m AS (SELECT DEPT_ID, CASE WHEN count(*) >= {SALARY_MIN_PEERS} THEN quantile_disc(SALARY, 0.5)
+                           ELSE (SELECT quantile_disc(SALARY, 0.5) FROM n WHERE SALARY > 0) END AS med
+      FROM n WHERE SALARY > 0 GROUP BY DEPT_ID)
 SELECT * FROM (
   SELECT n.row_number, n.EMP_ID, n.DEPT_ID, n.SALARY,
          CASE WHEN n.SALARY IS NULL THEN 'missing'
               WHEN n.SALARY <= 0 THEN 'not_positive'
-              WHEN m.peers >= {SALARY_MIN_PEERS} AND n.SALARY > m.med * {SALARY_SCALE_FACTOR} THEN 'out_of_scale'
+              WHEN n.SALARY > m.med * {SALARY_SCALE_FACTOR} THEN 'out_of_scale'
          END AS reason
   FROM n LEFT JOIN m ON n.DEPT_ID IS NOT DISTINCT FROM m.DEPT_ID) WHERE reason IS NOT NULL"""
 
