@@ -19,15 +19,18 @@ from tablecheck.llm import (
     shingle_join,
     site_quality,
     source_mixing,
+    suffix_levels,
+    token_alignment,
     token_counts,
     token_files,
     toxicity,
+    whitening,
 )
 from tablecheck.llm.texts import id_crc
 from tablecheck.session import scratch_path
 from tablecheck.sources.tables import load_table
 
-WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
+WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 # Ends each document in a token file.
 END_ID = 1
 # A document longer than this does not fit the context of the model in training.
@@ -108,3 +111,26 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has: sizes and digest."""
+    cut = suffix_levels.without_repeats(load_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "repeats.*")
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its pieces, and how usual its links are."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.with_alignment(docs, tokenizer_file(BYTE_BPE), tokenizer_file(PIECE_BPE)).drop("text")
+    groups = F.size("alignment.a_sizes").cast("bigint")
+    return token_alignment.link_strengths(aligned).select(
+        "doc_id", F.size("alignment.a").cast("bigint").alias("n_a"), F.size("alignment.b").cast("bigint").alias("n_b"),
+        groups.alias("n_groups"), groups.alias("n_links"), "links.n_best", "links.count_sum",
+        token_alignment.groups_digest("alignment").alias("groups_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four main components of all of them."""
+    return whitening.whiten(load_table(spark, data_dir, "embeddings"))
