@@ -3,11 +3,11 @@
 Only repeats of at least ``width`` bytes count, so a suffix is cut to its first ``width`` bytes.
 
 * Keys. The smallest hashed 16-byte string inside a suffix is its key. Equal suffixes have equal
-  keys, and neighbouring suffixes mostly share one, so a text is dealt to shards by key in stretches
-  at little more than its own size when compressed. A stretch that several documents of a task repeat
-  is sent once, for the document with the smallest id.
-* Suffix arrays. In each shard a batch of stretches becomes a sorted array of suffixes. Suffixes
-  whose key is found in one document only are left out, as they can't repeat.
+  keys, and neighbouring suffixes mostly share one. First only keys are exchanged, one for some 17
+  bytes of text, to find those that several documents hold. All other suffixes can't repeat.
+* Stretches. The rest of the text is dealt to shards by key, in stretches of suffixes with one key. A
+  stretch that several documents of a task hold is sent once, for the document with the smallest id.
+* Suffix arrays. In each shard a batch of stretches becomes a sorted array of suffixes.
 * Levels. A new array is merged with the levels that are no larger than itself; each merge scans both
   sorted arrays side by side. Of equal suffixes only those of the smallest document stay, the others
   are reported. Every suffix therefore takes part in few merges, however many batches arrive.
@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.texts import SLICE_BYTES, struct_of, text_slices
@@ -29,6 +29,7 @@ from tablecheck.operators.numbering import number_by_key
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 GRAM = 16
+KEY_BYTES = 6
 # Bytes of text whose stretches a task gathers before it sends them to the shards.
 GATHERED_BYTES = 8 << 20
 NO_SPANS = np.zeros((3, 0), np.int64)
@@ -56,26 +57,22 @@ def suffix_keys(data: bytes, width: int) -> np.ndarray:
         step = min(span, wanted - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
+    # The smallest of many are all small, but shards need even keys.
     least ^= least >> np.uint64(32)
-    return least * MIX  # the smallest of many are all small; shards need even keys
+    return (least * MIX >> np.uint64(64 - 8 * KEY_BYTES)).astype(np.int64)
 
 
-def stretches(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-    """The longest stretches of suffixes with one key: key, text number, offset in it, number of
-    suffixes, and their bytes."""
-    data = b"".join(texts)
+def stretches(texts: Sequence[bytes], width: int) -> np.ndarray:
+    """The longest stretches of suffixes with one key: key, text number, offset in it, number of suffixes."""
     sizes = np.array([len(t) for t in texts], np.int64)
-    begins = np.cumsum(sizes) - sizes
-    whole = np.maximum(sizes - width + 1, 0)
+    begins, whole = np.cumsum(sizes) - sizes, np.maximum(sizes - width + 1, 0)
     at = np.arange(whole.sum()) + np.repeat(begins - np.cumsum(whole) + whole, whole)
     if not len(at):
-        none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none, none, none, []
-    keys = suffix_keys(data, width)[at]
+        return np.zeros((4, 0), np.int64)
+    keys = suffix_keys(b"".join(texts), width)[at]
     new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (np.diff(at) != 1)])
-    first, count = at[new], np.diff(np.r_[new, len(at)])
-    number = np.searchsorted(begins + whole, first, "right")
-    return keys[new], number, first - begins[number], count, [data[a:b] for a, b in zip(first.tolist(), (first + count + width - 1).tolist(), strict=True)]
+    number = np.searchsorted(begins + whole, at[new], "right")
+    return np.stack([keys[new], number, at[new] - begins[number], np.diff(np.r_[new, len(at)])])
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -89,6 +86,16 @@ def unpack(data: bytes, rows: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(steps).reshape(rows, -1).view(np.int64), axis=1)
 
 
+def short(keys: np.ndarray) -> bytes:
+    return keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
+def full(keys: bytes) -> np.ndarray:
+    held = np.zeros((len(keys) // KEY_BYTES, 8), np.uint8)
+    held[:, :KEY_BYTES] = np.frombuffer(keys, np.uint8).reshape(-1, KEY_BYTES)
+    return held.view(np.int64).ravel()
+
+
 def joined_spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """(document, start, end) of the spans, those of a document that touch or overlap as one."""
     if not len(docs):
@@ -155,6 +162,13 @@ def cut_long(texts: Sequence[bytes], width: int) -> Iterator[list[tuple[int, int
         yield held
 
 
+def parts_of(rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each value of the first row, which ascends, and the columns that have it."""
+    borders = np.flatnonzero(np.r_[rows.shape[1] > 0, rows[0, 1:] != rows[0, :-1]])
+    for a, b in zip(borders, np.r_[borders, rows.shape[1]][1:], strict=True):
+        yield int(rows[0, a]), rows[:, a:b]
+
+
 class Gathered:
     """Stretches of many documents, each repeated one only for the smallest document that holds it."""
 
@@ -163,12 +177,15 @@ class Gathered:
         self.numbers: dict[bytes, int] = {}
         self.found: list[np.ndarray] = []
 
-    def add(self, ids: np.ndarray, offsets: np.ndarray, texts: Sequence[bytes]) -> None:
-        keys, text, at, count, parts = stretches(texts, self.width)
+    def add(self, docs: np.ndarray, offsets: np.ndarray, texts: Sequence[bytes], wanted: np.ndarray) -> None:
+        """Adds the stretches with a wanted key of some texts, given each text's document and its offset there."""
+        found = stretches(texts, self.width)
+        key, text, at, count = found[:, np.isin(found[0], wanted)]
         numbers = self.numbers
-        number = np.fromiter((numbers.setdefault(part, len(numbers)) for part in parts), np.int64, len(parts))
-        self.found.append(np.stack([keys.view(np.int64), number, ids[text], at + offsets[text], count]))
-        self.bytes += sum(map(len, texts))
+        number = np.fromiter((numbers.setdefault(texts[t][a:b], len(numbers)) for t, a, b in
+                              zip(text.tolist(), at.tolist(), (at + count + self.width - 1).tolist(), strict=True)), np.int64, len(key))
+        self.found.append(np.stack([key, number, docs[text], at + offsets[text], count]))
+        self.bytes += int(count.sum()) + len(count) * self.width
 
     def by_shard(self, shards: int) -> Iterator[tuple[int, bytes | None, bytes | None, bytes | None]]:
         """(shard, packed stretches, their texts, packed spans that repeat a smaller document)."""
@@ -178,15 +195,10 @@ class Gathered:
         late = doc > least[number]
         covered = joined_spans(doc[late], at[late], at[late] + count[late] + self.width - 1)
         parts = list(self.numbers)
-        rows = np.stack([key, number, doc, at, count])[:, ~late]
-        shard = ((rows[0].view(np.uint64) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-        order = np.lexsort((rows[3], rows[2], shard))
-        rows, shard = rows[:, order], shard[order]
-        borders = np.flatnonzero(np.r_[len(shard) > 0, shard[1:] != shard[:-1]])
-        for a, b in zip(borders, np.r_[borders, len(shard)][1:], strict=True):
-            key, number, doc, at, count = rows[:, a:b]
-            yield (int(shard[a]), pack(np.stack([key & 0xFFFFFFFF, doc, at, count])),
-                   zstandard.compress(b"".join(map(parts.__getitem__, number.tolist()))), None)
+        rows = np.stack([key % shards, number, doc, at, count])[:, ~late]
+        rows = rows[:, np.lexsort((rows[3], rows[2], rows[0]))]
+        for shard, (_, number, *places) in parts_of(rows):
+            yield shard, pack(np.stack(places)), zstandard.compress(b"".join(map(parts.__getitem__, number.tolist()))), None
         if covered.size:
             yield int(covered[0, 0]) % shards, None, None, pack(covered)
 
@@ -201,36 +213,115 @@ def shared_keys(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return keys[first[np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)]]
 
 
-def suffixes_of(rows: np.ndarray, texts: bytes, wanted: np.ndarray, width: int) -> Suffixes:
-    """All suffixes of the stretches whose key is wanted, in no order."""
-    key, doc, at, count = rows
+def suffixes_of(places: np.ndarray, texts: bytes, width: int) -> Suffixes:
+    """All suffixes of the stretches, in no order."""
+    doc, at, count = places
     begins = np.cumsum(count + width - 1) - (count + width - 1)
-    take = np.isin(key, wanted)
-    count, total = count[take], int(count[take].sum())
-    inner = np.arange(total) - np.repeat(np.cumsum(count) - count, count)
-    every = np.ndarray((max(len(texts) - width + 1, 0),), f"S{width}", texts, 0, (1,))
-    return Suffixes(every[np.repeat(begins[take], count) + inner], np.repeat(doc[take], count), np.repeat(at[take], count) + inner)
+    inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    every = np.ndarray((len(texts) - width + 1,), f"S{width}", texts, 0, (1,))
+    return Suffixes(every[np.repeat(begins, count) + inner], np.repeat(doc, count), np.repeat(at, count) + inner)
 
 
-def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
-    """For each document of ``docs`` (doc_id, text) that holds ``width`` bytes which also start in a document
-    with a smaller id: doc_id and ``spans``, an array of (start, end) in bytes, in no order. Ids are unique."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def keys_in_common(docs: DataFrame, width: int, shards: int) -> DataFrame:
+    """The documents (doc_id, text) that hold a key which another holds as well, with those ``keys``.
+
+    A key that several documents of a task hold is known at once, and sent on for one of them only, so
+    the most frequent keys weigh no more than others."""
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sent() -> pa.RecordBatch:
+            doc, key = np.concatenate(found, axis=1)
+            known = np.isin(key, shared_keys(key, doc))
+            _, first = np.unique(key, return_index=True)
+            rows = [(int(doc[0]) % shards, True, pack(doc[None, known]), short(key[known]))] if known.any() else []
+            some = np.stack([key[first] % shards, doc[first], key[first]])
+            rows += [(shard, False, pack(part[1:2]), short(part[2].copy())) for shard, part in parts_of(some[:, np.lexsort((some[1], some[0]))])]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [()] * 4, (pa.int32(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
+                                              ["shard", "known", "docs", "keys"])
+
+        found, size = [], 0
+        for batch in batches:
+            ids, before = batch.column("doc_id").to_numpy(), 0
+            for texts in text_slices([batch.column("text")]):
+                own, before = ids[before:before + len(texts)], before + len(texts)
+                for part in cut_long(texts, width):
+                    number, _, data = zip(*part, strict=True)
+                    key, text, _, _ = stretches(data, width)
+                    found.append(np.stack([own[list(number)][text], key]))
+                    size += sum(map(len, data))
+                    if size >= GATHERED_BYTES:
+                        yield sent()
+                        found, size = [], 0
+        if found:
+            yield sent()
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def by_document(doc: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+            order = np.argsort(doc, kind="stable")
+            held = [(number, short(part[1].copy())) for number, part in parts_of(np.stack([doc[order], key[order]]))]
+            return pa.RecordBatch.from_arrays([pa.array([n for n, _ in held], pa.int64()), pa.array([k for _, k in held], pa.binary())], ["doc_id", "keys"])
+
+        waiting = []
+        for batch in batches:
+            for known, docs, keys in zip(*(batch.column(c).to_pylist() for c in ("known", "docs", "keys")), strict=True):
+                if known:
+                    yield by_document(unpack(docs, 1)[0], full(keys))
+                else:
+                    waiting.append(np.stack([unpack(docs, 1)[0], full(keys)]))
+        if waiting:
+            doc, key = np.concatenate(waiting, axis=1)
+            waiting.clear()
+            several = np.isin(key, shared_keys(key, doc))
+            yield by_document(doc[several], key[several])
+
+    return (docs.mapInArrow(post, "shard int, known boolean, docs binary, keys binary").repartitionById(shards, "shard")
+            .select("known", "docs", "keys").mapInArrow(share, "doc_id bigint, keys binary")
+            .groupBy("doc_id").agg(F.collect_list("keys").alias("keys")))
+
+
+def packed_text(text: str) -> Column:
+    """The text in UTF-8, compressed: texts are moved twice."""
+
+    @F.arrow_udf("binary")
+    def compress(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(columns):
+            yield pa.array(map(zstandard.compress, texts), pa.binary())
+
+    return compress(text)
+
+
+def unpacked_texts(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts of a packed column in bounded lists, and how many came before."""
+    held, size, before = [], 0, 0
+    for packed in column:
+        held.append(zstandard.decompress(packed.as_py()))
+        size += len(held[-1])
+        if size >= SLICE_BYTES:
+            yield before, held
+            held, size, before = [], 0, before + len(held)
+    if held:
+        yield before, held
+
+
+def repeated_spans(docs: DataFrame, keys: DataFrame, width: int, shards: int) -> DataFrame:
+    """For each document of ``docs`` (doc_id, packed) that holds ``width`` bytes which also start in a document
+    with a smaller id: doc_id and ``spans``, an array of (start, end) in bytes, in no order."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sent(gathered: Gathered) -> pa.RecordBatch:
             columns = list(zip(*gathered.by_shard(shards), strict=True)) or [()] * 4
             return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                              ["shard", "stretches", "texts", "covered"])
+                                              ["shard", "places", "texts", "covered"])
 
         gathered = Gathered(width)
         for batch in batches:
-            ids, before = batch.column("doc_id").to_numpy(), 0
-            for texts in text_slices([batch.column("text")]):
-                own, before = ids[before:before + len(texts)], before + len(texts)
+            ids, keys = batch.column("doc_id").to_numpy(), batch.column("keys")
+            for before, texts in unpacked_texts(batch.column("packed")):
+                own = ids[before:before + len(texts)]
+                wanted = np.unique(full(b"".join(keys.slice(before, len(texts)).flatten().to_pylist())))
                 for part in cut_long(texts, width):
                     number, at, data = zip(*part, strict=True)
-                    gathered.add(own[list(number)], np.array(at), data)
+                    gathered.add(own[list(number)], np.array(at), data, wanted)
                     if gathered.bytes >= GATHERED_BYTES:
                         yield sent(gathered)
                         gathered = Gathered(width)
@@ -241,25 +332,17 @@ def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
         def spans(found: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["doc_id", "start", "end"])
 
-        waiting = []
+        family = SuffixLevels(width)
         for batch in batches:
-            for stretch, texts, covered in zip(*(batch.column(c).to_pylist() for c in ("stretches", "texts", "covered")), strict=True):
+            for places, texts, covered in zip(*(batch.column(c).to_pylist() for c in ("places", "texts", "covered")), strict=True):
                 if covered is not None:
                     yield spans(unpack(covered, 3))
                 else:
-                    waiting.append((stretch, texts))
-        if waiting:
-            wanted = shared_keys(*np.concatenate([unpack(stretch, 4)[:2].copy() for stretch, _ in waiting], axis=1))
-            family = SuffixLevels(width)
-            while waiting:
-                stretch, texts = waiting.pop()
-                batch = suffixes_of(unpack(stretch, 4), zstandard.decompress(texts), wanted, width)
-                if len(batch.docs):
-                    yield from map(spans, family.add(batch))
-            yield from map(spans, family.close())
-
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, "shard int, stretches binary, texts binary, covered binary")
-    return (dealt.repartitionById(shards, "shard").select("stretches", "texts", "covered")
+                    yield from map(spans, family.add(suffixes_of(unpack(places, 3), zstandard.decompress(texts), width)))
+        yield from map(spans, family.close())
+
+    return (docs.join(keys, "doc_id").mapInArrow(deal, "shard int, places binary, texts binary, covered binary")
+            .repartitionById(shards, "shard").select("places", "texts", "covered")
             .mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
@@ -274,20 +357,19 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     first of several equal rows stays whole. A column named ``repeats`` is replaced.
     """
     docs = docs.drop("repeats")
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     odd = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
-    key, rows = "doc_id", docs
-    if not odd.isEmpty():
-        key = "_document"
-        rows = number_by_key(docs, "doc_id", name=key)
-    spans = repeated_spans(rows.select(F.col(key).cast("bigint").alias("doc_id"), "text"), width)
+    rows = docs.withColumn("_document", F.col("doc_id").cast("bigint")) if odd.isEmpty() else number_by_key(docs, "doc_id", name="_document")
+    texts = rows.select(F.col("_document").alias("doc_id"), "text")
+    keys = keys_in_common(texts, width, shards)
+    rows = rows.withColumn("_packed", packed_text("text"))
+    spans = repeated_spans(rows.select(F.col("_document").alias("doc_id"), F.col("_packed").alias("packed")), keys, width, shards)
 
     @F.arrow_udf("struct<n_bytes: bigint, spans: array<struct<start: bigint, end: bigint>>, kept: binary>")
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for text, found in columns:
-            before = 0
-            for texts in text_slices([text]):
+        for packed, found in columns:
+            for before, texts in unpacked_texts(packed):
                 part = found.slice(before, len(texts))
-                before += len(texts)
                 flat, counts = part.flatten(), part.value_lengths().fill_null(0).to_numpy()
                 number = np.repeat(np.arange(len(texts)), counts)
                 number, start, end = joined_spans(number, *(flat.field(at).to_numpy() for at in (0, 1)))
@@ -298,5 +380,5 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
                                 spans=pa.ListArray.from_arrays(pa.array(borders, pa.int32()), struct_of(start=pa.array(start), end=pa.array(end))),
                                 kept=pa.array(kept, pa.binary()))
 
-    return (rows.join(spans.withColumnRenamed("doc_id", "_repeated"), F.col(key) == F.col("_repeated"), "left")
-            .select(*docs.columns, cut.asNondeterministic()("text", "spans").alias("repeats")))
+    return (rows.join(spans.withColumnRenamed("doc_id", "_repeated"), F.col("_document") == F.col("_repeated"), "left")
+            .select(*docs.columns, cut.asNondeterministic()("_packed", "spans").alias("repeats")))
