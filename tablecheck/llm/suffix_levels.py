@@ -30,6 +30,8 @@ from tablecheck.operators.numbering import number_by_key
 MIX = np.uint64(0x9E3779B97F4A7C15)
 GRAM = 16
 KEY_BYTES = 6
+# Shards for each shuffle partition: a sorted suffix takes over 60 bytes of memory.
+SHARDS = 4
 # Bytes of text whose stretches a task gathers before it sends them to the shards.
 GATHERED_BYTES = 8 << 20
 NO_SPANS = np.zeros((3, 0), np.int64)
@@ -315,6 +317,7 @@ def repeated_spans(docs: DataFrame, keys: DataFrame, width: int, shards: int) ->
 
         gathered = Gathered(width)
         for batch in batches:
+            batch = batch.filter(batch.column("keys").is_valid())
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("keys")
             for before, texts in unpacked_texts(batch.column("packed")):
                 own = ids[before:before + len(texts)]
@@ -341,7 +344,7 @@ def repeated_spans(docs: DataFrame, keys: DataFrame, width: int, shards: int) ->
                     yield from map(spans, family.add(suffixes_of(unpack(places, 3), zstandard.decompress(texts), width)))
         yield from map(spans, family.close())
 
-    return (docs.join(keys, "doc_id").mapInArrow(deal, "shard int, places binary, texts binary, covered binary")
+    return (docs.join(keys, "doc_id", "left").mapInArrow(deal, "shard int, places binary, texts binary, covered binary")
             .repartitionById(shards, "shard").select("places", "texts", "covered")
             .mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
@@ -356,14 +359,15 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     have none, are documents of their own: they follow each other in the order of their columns, so the
     first of several equal rows stays whole. A column named ``repeats`` is replaced.
     """
-    docs = docs.drop("repeats")
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    odd = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
-    rows = docs.withColumn("_document", F.col("doc_id").cast("bigint")) if odd.isEmpty() else number_by_key(docs, "doc_id", name="_document")
-    texts = rows.select(F.col("_document").alias("doc_id"), "text")
-    keys = keys_in_common(texts, width, shards)
-    rows = rows.withColumn("_packed", packed_text("text"))
-    spans = repeated_spans(rows.select(F.col("_document").alias("doc_id"), F.col("_packed").alias("packed")), keys, width, shards)
+    rows, key = docs.drop("repeats"), "doc_id"
+    names = rows.columns
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not rows.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        rows, key = number_by_key(rows, "doc_id", name="_document"), "_document"
+    keys = keys_in_common(rows.select(F.col(key).alias("doc_id"), "text"), width, partitions)
+    # Dealt by document once; both joins below read the same exchange.
+    rows = rows.withColumn("_packed", packed_text("text")).repartition(partitions, key)
+    spans = repeated_spans(rows.select(F.col(key).alias("doc_id"), F.col("_packed").alias("packed")), keys, width, partitions * SHARDS)
 
     @F.arrow_udf("struct<n_bytes: bigint, spans: array<struct<start: bigint, end: bigint>>, kept: binary>")
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -380,5 +384,5 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
                                 spans=pa.ListArray.from_arrays(pa.array(borders, pa.int32()), struct_of(start=pa.array(start), end=pa.array(end))),
                                 kept=pa.array(kept, pa.binary()))
 
-    return (rows.join(spans.withColumnRenamed("doc_id", "_repeated"), F.col("_document") == F.col("_repeated"), "left")
-            .select(*docs.columns, cut.asNondeterministic()("_packed", "spans").alias("repeats")))
+    return (rows.join(spans.withColumnRenamed("doc_id", "_repeated"), F.col(key) == F.col("_repeated"), "left")
+            .select(*names, cut.asNondeterministic()("_packed", "spans").alias("repeats")))

@@ -17,14 +17,14 @@ from tablecheck.session import scratch_path
 SLICE_BYTES = 1 << 20
 
 
-def text_slices(columns: Iterator[pa.Array], binary: bool = True) -> Iterator[list]:
+def text_slices(columns: Iterator[pa.Array], binary: bool = True, size: int = SLICE_BYTES) -> Iterator[list]:
     """The texts of an Arrow column as lists of ``bytes`` (or ``str``), null as empty,
-    cut so that no list holds much more than ``SLICE_BYTES``."""
+    cut so that no list holds much more than ``size`` bytes."""
     for column in columns:
         ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64).tolist()
         first, before = 0, 0
         for at, end in enumerate(ends, start=1):
-            if end - before >= SLICE_BYTES or at == len(ends):
+            if end - before >= size or at == len(ends):
                 part = column.slice(first, at - first)
                 empty = b"" if binary else ""
                 yield [empty if t is None else t for t in (part.cast(pa.binary()) if binary else part).to_pylist()]

@@ -28,6 +28,8 @@ from tablecheck.operators.joins import join_lookup
 # Pieces of a text that the byte-level tokenizer merges separately.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE = "▁"
+# Bytes of text aligned at once; their tokens take some 100 bytes of memory for each.
+ALIGNED_BYTES = 1 << 18
 TOKENS = "struct<a: array<int>, b: array<int>, a_sizes: array<int>, b_sizes: array<int>>"
 
 
@@ -121,7 +123,7 @@ def with_alignment(docs: DataFrame, rank_file: bytes, piece_model: bytes, text:
     @F.arrow_udf(TOKENS)
     def align(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pair = token_pair(*shared.value)
-        for texts in text_slices(columns, binary=False):
+        for texts in text_slices(columns, binary=False, size=ALIGNED_BYTES):
             yield pair.align(texts)
 
     return docs.withColumn(name, align.asNondeterministic()(F.col(text)))
@@ -164,19 +166,26 @@ def link_strengths(aligned: DataFrame, alignment: str = "alignment") -> DataFram
             .select(*aligned.columns, F.struct(*(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum"))).alias("links")))
 
 
-def written_groups(a: Sequence[int], b: Sequence[int], a_sizes: Sequence[int], b_sizes: Sequence[int]) -> str:
+@functools.cache
+def written_ids(bits: int) -> tuple[list[str], int]:
+    """All ids of so many bits with a comma after them, then with a bar, then with a semicolon; and their number."""
+    return [f"{i}{sign}" for sign in ",|;" for i in range(1 << bits)], 1 << bits
+
+
+def written_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
     """The groups of a text, as in ``5,6|7;8|9,10``: ids of A, a bar, ids of B, groups parted by semicolons."""
     if not len(a):
         return ""
     a_last, b_last = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
-    parts = np.empty(2 * (len(a) + len(b)), object)
     # A token comes after all B tokens of the groups before its own; a B token after all A tokens up to its group's end.
     a_at = np.arange(len(a)) + np.repeat(b_last + 1 - b_sizes, a_sizes)
     b_at = np.arange(len(b)) + np.repeat(a_last + 1, b_sizes)
-    parts[1::2] = ","
-    parts[2 * a_at], parts[2 * b_at] = [*map(str, a)], [*map(str, b)]
-    parts[2 * a_at[a_last] + 1], parts[2 * b_at[b_last] + 1] = "|", ";"
-    return "".join(parts[:-1])
+    written, signs = written_ids(int(max(a.max(), b.max())).bit_length())
+    parts = np.empty(len(a) + len(b), np.int64)
+    parts[a_at], parts[b_at] = a, b
+    parts[a_at[a_last]] += signs
+    parts[b_at[b_last]] += 2 * signs
+    return "".join(map(written.__getitem__, parts.tolist()))[:-1]
 
 
 def groups_digest(alignment: str) -> Column:
