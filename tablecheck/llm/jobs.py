@@ -123,12 +123,11 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the byte-level tokens of every document line up with its pieces, and how usual its links are."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    aligned = token_alignment.with_alignment(docs, tokenizer_file(BYTE_BPE), tokenizer_file(PIECE_BPE)).drop("text")
-    groups = F.size("alignment.a_sizes").cast("bigint")
-    return token_alignment.link_strengths(aligned).select(
-        "doc_id", F.size("alignment.a").cast("bigint").alias("n_a"), F.size("alignment.b").cast("bigint").alias("n_b"),
-        groups.alias("n_groups"), groups.alias("n_links"), "links.n_best", "links.count_sum",
-        token_alignment.groups_digest("alignment").alias("groups_sha256"))
+    aligned = token_alignment.with_alignment(docs, tokenizer_file(BYTE_BPE), tokenizer_file(PIECE_BPE))
+    sizes = {"n_a": "a", "n_b": "b", "n_groups": "a_sizes", "n_links": "a_sizes"}  # each group ends in one link
+    aligned = aligned.select("doc_id", *(F.size(f"alignment.{field}").cast("bigint").alias(name) for name, field in sizes.items()),
+                             "alignment.links", F.col("alignment.digest").alias("groups_sha256"))
+    return token_alignment.with_link_strengths(aligned).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -258,27 +258,25 @@ def keys_in_common(docs: DataFrame, width: int, shards: int) -> DataFrame:
             yield sent()
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def by_document(doc: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
-            order = np.argsort(doc, kind="stable")
-            held = [(number, short(part[1].copy())) for number, part in parts_of(np.stack([doc[order], key[order]]))]
-            return pa.RecordBatch.from_arrays([pa.array([n for n, _ in held], pa.int64()), pa.array([k for _, k in held], pa.binary())], ["doc_id", "keys"])
+        def rows(doc: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(key)], ["doc_id", "key"])
 
         waiting = []
         for batch in batches:
             for known, docs, keys in zip(*(batch.column(c).to_pylist() for c in ("known", "docs", "keys")), strict=True):
                 if known:
-                    yield by_document(unpack(docs, 1)[0], full(keys))
+                    yield rows(unpack(docs, 1)[0], full(keys))
                 else:
                     waiting.append(np.stack([unpack(docs, 1)[0], full(keys)]))
         if waiting:
             doc, key = np.concatenate(waiting, axis=1)
             waiting.clear()
             several = np.isin(key, shared_keys(key, doc))
-            yield by_document(doc[several], key[several])
+            yield rows(doc[several], key[several])
 
     return (docs.mapInArrow(post, "shard int, known boolean, docs binary, keys binary").repartitionById(shards, "shard")
-            .select("known", "docs", "keys").mapInArrow(share, "doc_id bigint, keys binary")
-            .groupBy("doc_id").agg(F.collect_list("keys").alias("keys")))
+            .select("known", "docs", "keys").mapInArrow(share, "doc_id bigint, key bigint")
+            .groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
 
 
 def packed_text(text: str) -> Column:
@@ -321,7 +319,7 @@ def repeated_spans(docs: DataFrame, keys: DataFrame, width: int, shards: int) ->
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("keys")
             for before, texts in unpacked_texts(batch.column("packed")):
                 own = ids[before:before + len(texts)]
-                wanted = np.unique(full(b"".join(keys.slice(before, len(texts)).flatten().to_pylist())))
+                wanted = np.unique(keys.slice(before, len(texts)).flatten().to_numpy())
                 for part in cut_long(texts, width):
                     number, at, data = zip(*part, strict=True)
                     gathered.add(own[list(number)], np.array(at), data, wanted)

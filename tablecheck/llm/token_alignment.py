@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.byte_bpe import parse_ranks, token_bytes
@@ -30,7 +30,8 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 SPACE = "▁"
 # Bytes of text aligned at once; their tokens take some 100 bytes of memory for each.
 ALIGNED_BYTES = 1 << 18
-TOKENS = "struct<a: array<int>, b: array<int>, a_sizes: array<int>, b_sizes: array<int>>"
+ALIGNMENT = ("struct<a: array<int>, b: array<int>, a_sizes: array<int>, b_sizes: array<int>, "
+             "links: array<struct<a: int, b: int, times: int>>, digest: string>")
 
 
 def nearest_cuts(ends_a: np.ndarray, ends_b: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -70,16 +71,45 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, last: np.ndarray) -> np.
     return np.sort(np.concatenate(found))
 
 
+@functools.cache
+def written_ids(bits: int) -> tuple[list[str], int]:
+    """All ids of so many bits with a comma after them, then with a bar, then with a semicolon; and their number."""
+    return [f"{i}{sign}" for sign in ",|;" for i in range(1 << bits)], 1 << bits
+
+
+def written_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
+    """The groups of a text, as in ``5,6|7;8|9,10``: ids of A, a bar, ids of B, groups parted by semicolons."""
+    if not len(a):
+        return ""
+    a_last, b_last = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
+    # A token comes after all B tokens of the groups before its own; a B token after all A tokens up to its group's end.
+    a_at = np.arange(len(a)) + np.repeat(b_last + 1 - b_sizes, a_sizes)
+    b_at = np.arange(len(b)) + np.repeat(a_last + 1, b_sizes)
+    written, signs = written_ids(int(max(a.max(), b.max())).bit_length())
+    parts = np.empty(len(a) + len(b), np.int64)
+    parts[a_at], parts[b_at] = a, b
+    parts[a_at[a_last]] += signs
+    parts[b_at[b_last]] += 2 * signs
+    return "".join(map(written.__getitem__, parts.tolist()))[:-1]
+
+
+def linked_ids(each: Sequence[tuple[np.ndarray, ...]]) -> pa.ListArray:
+    """For each alignment the pairs of ids that end together, and how often they do."""
+    found = [np.unique(a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1], return_counts=True) for a, b, a_sizes, b_sizes in each]
+    pairs, times = (np.concatenate(part) for part in zip(*found, strict=True))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(p) for p, _ in found)]), pa.int32()), struct_of(
+        a=pa.array(pairs >> 32, pa.int32()), b=pa.array(pairs & 0xFFFFFFFF, pa.int32()), times=pa.array(times, pa.int32())))
+
+
 class TokenPair:
     """A byte-level tokenizer (A) given by its ranks, and one of pieces (B)."""
 
     def __init__(self, rank_file: bytes, piece_model: bytes) -> None:
         self.a = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=parse_ranks(rank_file), special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes = token_bytes(rank_file)
         self.b_bytes = [bytes([int(piece[3:-1], 16)]) if self.b.is_byte(at) else piece.replace(SPACE, " ").encode()
                         for at, piece in enumerate(self.b.id_to_piece(list(range(len(self.b)))))]
-        self.a_size, self.b_size = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
+        self.a_size, self.b_size = (np.array([len(t) for t in table]) for table in (token_bytes(rank_file), self.b_bytes))
 
     def encode(self, texts: Sequence[str]) -> list[tuple[list[int], list[int]]]:
         """The ids of a space and each text; none where either tokenizer changes the text."""
@@ -87,8 +117,8 @@ class TokenPair:
         for text, b in zip(texts, self.b.encode(list(texts), num_threads=1), strict=True):
             spaced = f" {text}"
             a, data = self.a.encode_ordinary(spaced), spaced.encode()
-            same = text and b"".join(map(self.b_bytes.__getitem__, b)) == data == b"".join(map(self.a_bytes.__getitem__, a))
-            found.append((a, b) if same else ([], []))
+            # Byte-level tokens always spell the text.
+            found.append((a, b) if text and b"".join(map(self.b_bytes.__getitem__, b)) == data else ([], []))
         return found
 
     def align(self, texts: Sequence[str]) -> pa.StructArray:
@@ -98,11 +128,13 @@ class TokenPair:
             ids.append(np.fromiter(chain.from_iterable(found), np.int32, last[-1][-1]))
             ends.append(np.cumsum(size[ids[-1]]))
         cuts = common_ends(*ends, last[0])
-        cuts = [cuts, np.searchsorted(ends[1], ends[0][cuts])]
-        lists = [pa.ListArray.from_arrays(pa.array(np.r_[0, borders], pa.int32()), pa.array(tokens)) for borders, tokens in zip(last, ids, strict=True)]
-        groups = pa.array(np.r_[0, np.searchsorted(cuts[0], last[0])], pa.int32())
-        lists += [pa.ListArray.from_arrays(groups, pa.array(np.diff(cut, prepend=-1), pa.int32())) for cut in cuts]
-        return struct_of(**dict(zip(("a", "b", "a_sizes", "b_sizes"), lists, strict=True)))
+        sizes = [np.diff(cut, prepend=-1).astype(np.int32) for cut in (cuts, np.searchsorted(ends[1], ends[0][cuts]))]
+        groups = np.searchsorted(cuts, last[0])
+        columns = [(tokens, borders) for tokens, borders in zip(ids, last, strict=True)] + [(size, groups) for size in sizes]
+        lists = [pa.ListArray.from_arrays(pa.array(np.r_[0, borders], pa.int32()), pa.array(values)) for values, borders in columns]
+        each = list(zip(*(np.split(values, borders[:-1]) for values, borders in columns), strict=True))
+        return struct_of(**dict(zip(("a", "b", "a_sizes", "b_sizes"), lists, strict=True)), links=linked_ids(each),
+                         digest=pa.array([hashlib.sha256(written_groups(*found).encode()).hexdigest() if len(found[0]) else "" for found in each], pa.string()))
 
 
 @functools.lru_cache(maxsize=1)
@@ -112,15 +144,16 @@ def token_pair(rank_file: bytes, piece_model: bytes) -> TokenPair:
 
 
 def with_alignment(docs: DataFrame, rank_file: bytes, piece_model: bytes, text: str = "text", name: str = "alignment") -> DataFrame:
-    """``docs`` with the token ids ``a`` and ``b`` that the two tokenizers give for a space and the text, and how many of
-    each are in each group (``a_sizes``, ``b_sizes``). Groups are as small as common ends allow.
+    """``docs`` with a struct: the token ids ``a`` and ``b`` that the two tokenizers give for a space and the text, how many
+    of each are in each group (``a_sizes``, ``b_sizes``), the pairs of ids that end together (``links``), and the
+    SHA-256 ``digest`` of the written groups, empty without tokens. Groups are as small as common ends allow.
 
     Without tokens are texts that are null or empty, and those that a tokenizer changes, so that its
     tokens don't spell them. A column called ``name`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((rank_file, piece_model))
 
-    @F.arrow_udf(TOKENS)
+    @F.arrow_udf(ALIGNMENT)
     def align(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pair = token_pair(*shared.value)
         for texts in text_slices(columns, binary=False, size=ALIGNED_BYTES):
@@ -129,73 +162,18 @@ def with_alignment(docs: DataFrame, rank_file: bytes, piece_model: bytes, text:
     return docs.withColumn(name, align.asNondeterministic()(F.col(text)))
 
 
-def last_in_groups(tokens: pa.ListArray, sizes: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The last token of each group of all texts, and the number of groups up to the end of each text."""
-    at = np.cumsum(sizes.flatten().to_numpy()) - 1
-    return tokens.flatten().to_numpy()[at], np.cumsum(sizes.value_lengths().to_numpy())
-
-
-def linked_ids(alignment: str) -> Column:
-    """The pairs of ids that end together in an alignment, and how often they do."""
-
-    @F.arrow_udf("array<struct<a: int, b: int, times: int>>")
-    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            (a, last), (b, _) = (last_in_groups(column.field(k), column.field(f"{k}_sizes")) for k in "ab")
-            pairs = a.astype(np.int64) << 32 | b
-            found = [np.unique(pairs[i:j], return_counts=True) for i, j in zip(np.r_[0, last[:-1]], last, strict=True)]
-            pairs, times = (np.concatenate(part) for part in zip(*found, strict=True)) if found else (pairs, pairs)
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(p) for p, _ in found)]), pa.int32()), struct_of(
-                a=pa.array(pairs >> 32, pa.int32()), b=pa.array(pairs & 0xFFFFFFFF, pa.int32()), times=pa.array(times, pa.int32())))
-
-    return count(alignment)
+def with_link_strengths(aligned: DataFrame) -> DataFrame:
+    """``aligned`` with its ``links`` (those of an alignment) replaced by two numbers: ``count_sum`` adds up how often the pair
+    of each link is linked in all texts, and ``n_best`` counts the links whose pair is the most frequent of its B id.
 
-
-def link_strengths(aligned: DataFrame, alignment: str = "alignment") -> DataFrame:
-    """``aligned`` with ``links``: how often the pairs of ids that end together in a text do so in all texts
-    (``count_sum``, over the text's links), and how many of its links are the most frequent of their B id
-    (``n_best``). The alignments are stored once and read from there."""
+    The rows are stored once and read from there, so they should hold few other columns.
+    """
     rows = stored(aligned.select(F.monotonically_increasing_id().alias("_row"), "*"), "aligned-texts")
-    links = rows.select("_row", F.explode(linked_ids(alignment)).alias("_link")).select("_row", "_link.*")
+    links = rows.select("_row", F.inline("links"))
     counts = stored(links.groupBy("a", "b").agg(F.sum("times").alias("_count")), "linked-ids")
     most = counts.groupBy("b").agg(F.max("_count").alias("_most"))
     counts = counts.join(most, "b").select("a", "b", "_count", (F.col("_count") == F.col("_most")).alias("_best"))
     sums = (join_lookup(links, counts, ["a", "b"]).groupBy("_row")
             .agg(F.sum(F.when(F.col("_best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("_count")).alias("count_sum")))
-    return (rows.join(sums, "_row", "left")
-            .select(*aligned.columns, F.struct(*(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum"))).alias("links")))
-
-
-@functools.cache
-def written_ids(bits: int) -> tuple[list[str], int]:
-    """All ids of so many bits with a comma after them, then with a bar, then with a semicolon; and their number."""
-    return [f"{i}{sign}" for sign in ",|;" for i in range(1 << bits)], 1 << bits
-
-
-def written_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
-    """The groups of a text, as in ``5,6|7;8|9,10``: ids of A, a bar, ids of B, groups parted by semicolons."""
-    if not len(a):
-        return ""
-    a_last, b_last = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
-    # A token comes after all B tokens of the groups before its own; a B token after all A tokens up to its group's end.
-    a_at = np.arange(len(a)) + np.repeat(b_last + 1 - b_sizes, a_sizes)
-    b_at = np.arange(len(b)) + np.repeat(a_last + 1, b_sizes)
-    written, signs = written_ids(int(max(a.max(), b.max())).bit_length())
-    parts = np.empty(len(a) + len(b), np.int64)
-    parts[a_at], parts[b_at] = a, b
-    parts[a_at[a_last]] += signs
-    parts[b_at[b_last]] += 2 * signs
-    return "".join(map(written.__getitem__, parts.tolist()))[:-1]
-
-
-def groups_digest(alignment: str) -> Column:
-    """The SHA-256 of the written groups of an alignment; empty without tokens."""
-
-    @F.arrow_udf("string")
-    def digest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            lists = [column.field(k) for k in ("a", "b", "a_sizes", "b_sizes")]
-            texts = (written_groups(*(x[at].values.to_numpy() for x in lists)) for at in range(len(column)))
-            yield pa.array([hashlib.sha256(text.encode()).hexdigest() if text else "" for text in texts], pa.string())
-
-    return digest(alignment)
+    return (rows.drop("links").join(sums, "_row", "left").drop("_row")
+            .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("n_best", "count_sum")}))

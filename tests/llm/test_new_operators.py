@@ -124,19 +124,19 @@ def test_alignment_equals_a_plain_one(spark, monkeypatch, broadcast_rows):
         most[b] = max(most[b], count)
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
     aligned = token_alignment.with_alignment(df, jobs.tokenizer_file(jobs.BYTE_BPE), jobs.tokenizer_file(jobs.PIECE_BPE))
-    rows = token_alignment.link_strengths(aligned).select("doc_id", "alignment", "links", token_alignment.groups_digest("alignment").alias("digest")).collect()
+    rows = token_alignment.with_link_strengths(aligned.select("doc_id", "alignment", "alignment.links")).collect()
     assert len(rows) == len(texts)
     for r in rows:
         found = groups[r.doc_id]
         assert r.alignment.a == [i for a, _ in found for i in a] and r.alignment.b == [i for _, b in found for i in b]
         assert r.alignment.a_sizes == [len(a) for a, _ in found] and r.alignment.b_sizes == [len(b) for _, b in found]
         links = [(a[-1], b[-1]) for a, b in found]
-        assert r.links.count_sum == sum(counts[link] for link in links)
-        assert r.links.n_best == sum(counts[link] == most[link[1]] for link in links)
+        assert r.count_sum == sum(counts[link] for link in links)
+        assert r.n_best == sum(counts[link] == most[link[1]] for link in links)
         written = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in found)
-        assert r.digest == (hashlib.sha256(written.encode()).hexdigest() if found else "")
+        assert r.alignment.digest == (hashlib.sha256(written.encode()).hexdigest() if found else "")
     empty = token_alignment.with_alignment(df.where("false"), jobs.tokenizer_file(jobs.BYTE_BPE), jobs.tokenizer_file(jobs.PIECE_BPE))
-    assert token_alignment.link_strengths(empty).count() == 0
+    assert token_alignment.with_link_strengths(empty.select("alignment.links")).count() == 0
 
 
 def test_cuts_far_from_the_middle_are_found():
