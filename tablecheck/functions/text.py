@@ -14,11 +14,11 @@ SPECIAL_CHARACTERS = "!@$^&-_;:?.#*<>,"
 SPECIAL_CHARACTER_EXCEPTIONS = {"ADDRESS": ","}
 
 # Whitespace and repeated-at-sign pattern that makes a mail address invalid.
-EMAIL_FORBIDDEN_PATTERN = r"\s|@.*@"
+EMAIL_FORBIDDEN_PATTERN = r"(?s)\s|@.*@"
 
 # Text of an integer as a typed reader accepts it: optional sign and digits,
 # optionally surrounded by spaces.
-INTEGER_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 TEXT_TYPES = (T.StringType, T.VarcharType, T.CharType)
 

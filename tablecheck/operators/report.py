@@ -69,16 +69,3 @@ def write_alerts_json(alerts_df: DataFrame, path: str) -> None:
     """All alerts as JSON records, one folder per check name (``check_name=<name>``)."""
     (alerts_df.select("row_number", F.col("column_name").alias("COLUMN"), "check_name")
      .write.mode("overwrite").partitionBy("check_name").json(path))
-
-
-def write_report_document(report_df: DataFrame, path: str) -> None:
-    """The report as one JSON document keyed by check name.
-
-    The report has one row per check with a bounded sample, so a single task
-    builds the document.
-    """
-    doc = (report_df
-           .agg(F.map_from_entries(F.collect_list(F.struct(
-               "check_name", F.struct(F.col("alert_count"), F.col("sample"))))).alias("report"))
-           .select(F.to_json("report").alias("value")))
-    doc.coalesce(1).write.mode("overwrite").text(path)

@@ -24,8 +24,6 @@ TARGET_KEYS = {EMPLOYEES: "EMP_ID", CHANGES: "CHANGE_ID", DEPARTMENTS: "DEPT_ID"
 
 RULE_SPEC_COLUMNS = ("rule_id", "target_table", "check_name", "column_name", "kind", "pattern", "allowed",
                      "min_length", "max_length", "enabled")
-LINT_PROBLEMS = ("unknown_table", "unknown_column", "unknown_kind", "bad_pattern", "bad_values",
-                 "null_in_values", "bad_bounds")
 
 
 def enabled_rules(catalog: DataFrame, table: str) -> list[dict]:
@@ -51,6 +49,24 @@ def numbered_target(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     return number_rows(df, [TARGET_KEYS[table]], tie_break=False)
 
 
+def rule_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the catalog's target tables: the checks of the enabled rules that name exactly this table and column,
+    their number, and whether there is any. Of the tables only the column names are read."""
+    columns = spark.createDataFrame([(table, c) for table in TARGET_KEYS for c in load_table(spark, data_dir, table).columns],
+                                    "table_name string, column_name string")
+    rules = (load_table(spark, data_dir, CHECK_RULES).where("enabled").groupBy(F.col("target_table").alias("table_name"), "column_name")
+             .agg(F.array_sort(F.collect_set("check_name")).alias("checks"), F.count(F.lit(1)).alias("rule_count")))
+    return (columns.join(rules, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", F.coalesce("checks", F.array().cast("array<string>")).alias("checks"),
+                    F.coalesce("rule_count", F.lit(0)).alias("rule_count"), F.col("rule_count").isNotNull().alias("covered")))
+
+
+RULE_CATALOG_COVERAGE_SQL = f"""
+SELECT c.table_name, c.column_name, coalesce(list_sort(list(DISTINCT r.check_name) FILTER (r.rule_id IS NOT NULL)), []), count(r.rule_id), count(r.rule_id) > 0
+FROM information_schema.columns c LEFT JOIN check_rules r ON r.enabled AND r.target_table = c.table_name AND r.column_name = c.column_name
+WHERE c.table_name IN {tuple(TARGET_KEYS)} GROUP BY c.table_name, c.column_name"""
+
+
 def catalog_alerts(spark: SparkSession, data_dir: str, table: str, catalog: DataFrame) -> DataFrame:
     """One alert per failing (row, rule) of the enabled rules targeting ``table``."""
     numbered = numbered_target(spark, data_dir, table)

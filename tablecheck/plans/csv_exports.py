@@ -32,7 +32,7 @@ from tablecheck.sources.tables import load_table
 from tablecheck.streaming.sinks import write_small_text
 
 CSV_LINES = "employee_csv_lines"
-STRICT_INTEGER = r"^[+-]?[0-9]+$"
+STRICT_INTEGER = r"^[+-]?[0-9]+\z"
 RECORD_COLUMNS = ["file_name", "line_no", *EXPECTED_HEADER]
 
 

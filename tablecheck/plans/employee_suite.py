@@ -510,7 +510,7 @@ def _single_sql(parts) -> str:
 
 
 CHECK_NOT_MATCH_REGEX_SQL = _single_sql(
-    [("email_check", "EMAIL", "regexp_matches(EMAIL, '[ \\t\\n\\x0B\\f\\r]|@.*@')")])
+    [("email_check", "EMAIL", "regexp_matches(EMAIL, '(?s)[ \\t\\n\\x0B\\f\\r]|@.*@')")])
 CHECK_IN_SET_SQL = _single_sql([(STATE, "STATE", f"STATE IS NOT NULL AND STATE NOT IN ({_STATES_SQL})")])
 CHECK_NOT_NULL_SQL = _single_sql([("n", c, f"{c} IS NULL") for c in ALL_COLUMNS])
 CHECK_LENGTH_BETWEEN_SQL = _single_sql(

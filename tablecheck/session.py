@@ -104,6 +104,12 @@ def stable_path(spark: SparkSession, job: str, *identity: str) -> str:
     return f"{work_root(spark)}/tablecheck/jobs/{job}/{digest}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def file_fingerprint(spark: SparkSession, path: str) -> str:
     """Size and modification time of a single file ("" for a folder or a missing path):
     part of a job's identity when its input is one file that may be replaced whole."""

@@ -39,7 +39,8 @@ class Dialect:
     names the columns.
 
     Repeats in the patterns are possessive (``*+``): they never give back what they took, so a line of
-    any number of fields or quotes needs no stack.
+    any number of fields or quotes needs no stack. They end in ``\\z``, as ``$`` also stands before a last
+    carriage return or line separator.
     """
 
     delimiter: str = ","
@@ -73,7 +74,7 @@ class Dialect:
     def unclosed_pattern(self) -> str:
         """Complete fields, then a field that opens a quote and never closes it."""
         q, e = _literal(self.quote), _literal(self.escape)
-        return f"^(?:(?:{self._field}){_literal(self.delimiter)})*+{q}{self._inner}{'' if q == e else e + '?'}$"
+        return f"^(?:(?:{self._field}){_literal(self.delimiter)})*+{q}{self._inner}{'' if q == e else e + '?'}\\z"
 
     def split(self, text: Column) -> Column:
         """The raw fields of a line (quotes kept) as an array."""
@@ -83,7 +84,7 @@ class Dialect:
         """A field's value: quotes removed and escaped quotes made plain; empty means null."""
         q, e = _literal(self.quote), _literal(self.escape)
         inner = F.regexp_extract(field, f"^{q}({self._inner}){q}", 1)
-        rest = F.regexp_extract(field, f"^{q}{self._inner}{q}(.*)$", 1)
+        rest = F.regexp_extract(field, f"(?s)^{q}{self._inner}{q}(.*)\\z", 1)
         plain = F.regexp_replace(inner, f"{e}({q}|{e})", "$1")
         value = F.when(field.startswith(self.quote), F.concat(plain, rest)).otherwise(field)
         return F.when(value != "", value)
@@ -99,7 +100,7 @@ _DATE_IN_NAME = r'(\d{4})/(\d{2})/(\d{2})'
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def export_date(file_name: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.functions.text import integer_or_null
-from tablecheck.sources.csv_lines import ParsedLines, parse_lines, read_line_files, scan_columns
+from tablecheck.sources.csv_lines import ParsedLines, parse_lines, read_line_files, scan_columns, strip_cr
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "integer", "bigint", "long")
 
@@ -51,7 +51,7 @@ def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     lines = scan_columns(spark.read.option("lineSep", "\n").text(path)).where("_start = 0")
     first = (lines.withColumn("_id", F.monotonically_increasing_id()).groupBy("_path")
              .agg(F.min_by("line", "_id").alias("header")))
-    groups = first.groupBy(F.regexp_replace("header", "\r$", "")).agg(F.sort_array(F.collect_list("_path")).alias("files"))
+    groups = first.groupBy(strip_cr(F.col("header"))).agg(F.sort_array(F.collect_list("_path")).alias("files"))
     # One name per file. File URLs come back escaped.
     return sorted([unquote(file) for file in row["files"]] for row in groups.collect())
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("employees", "employee_changes", "employee_csv_lines", "departments", "check_rules")
+TABLES = ("employees", "employee_changes", "employee_csv_lines", "employee_exports", "departments", "check_rules")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tablecheck.sources.csv_lines import parse_lines, read_line_files
+from tablecheck.sources.csv_lines import parse_lines, read_line_files, typed_records
 from tablecheck.sources.files import read_inferred, read_typed
 
 COLS = ("ID", "NAME", "CITY")
@@ -124,3 +124,12 @@ def test_inferred_read_forwards_options(spark):
     df = read_inferred(spark, folder, delimiter=";")
     assert df.columns == ["ID", "NAME"]
     assert sorted(r.ID for r in df.collect()) == [7, 8]
+
+
+def test_text_after_a_closing_quote_and_last_carriage_returns(spark):
+    """Java's ``$`` also stands before a last line break, and ``.`` stops at one."""
+    rows = [("f", 1, "ID,NAME"), ("f", 2, '1,"x"\u0085y'), ("f", 3, '2,"x"\u2028y'), ("f", 4, '3,"x"\ry\r'), ("f", 5, "4,x\r\r"), ("f", 6, '"12\r",x'), ("f", 7, '5,"open\u2028')]
+    parsed = parse_lines(_lines(spark, rows), ("ID", "NAME"))
+    assert {r.line_no: r.NAME for r in parsed.records.collect()} == {2: "x\u0085y", 3: "x\u2028y", 4: "x\ry", 5: "x\r", 6: "x"}
+    assert {r.line_no: r.ID for r in typed_records(parsed.records, ["ID"]).collect()} == {2: 1, 3: 2, 4: 3, 5: 4, 6: None}
+    assert [(r.line_no, r.reason) for r in parsed.malformed.collect()] == [(7, "unclosed_quote")]
