@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 TREES, BITS = 64, 32
 # Candidates (counted once per tree) at which a query stops going up, as a share of the block.
 # Vectors without structure need this many for nine in ten true neighbours; fewer do for clustered ones.
-SHARE = 0.48
+SHARE = 0.6
 BLOCK_ROWS, QUERY_ROWS = 4096, 8192
 RESULT = "query_id bigint, vec_id bigint, score double"
 

@@ -36,7 +36,7 @@ from tablecheck.operators.joins import join_lookup
 MIX = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 # Postings (16 bytes each) that a task looks through at once.
-CHUNK = 1_000_000
+CHUNK = 250_000
 # Shingles of all sets in a tile of shingles (8 bytes each) and in one of bitmaps (2 to 6 bits each).
 TILE_SHINGLES, BITMAP_SHINGLES = 2_000_000, 4_000_000
 # A smaller set counts as so many shingles, which bounds the number of sets in a tile.
@@ -149,11 +149,15 @@ def join_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         keys, sets = np.r_[known, keys[small_first]], np.r_[leaders, sets[small_first]]
         first, member, leader = follow_leaders(keys, sets)
         known, leaders = keys[first], sets[first]
-        pairs = np.unique(np.column_stack([sets[member], sets[leader]]), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["set", "leader"])
+        members, leads = sets[member], sets[leader]
+        order = np.lexsort((leads, members))
+        members, leads = members[order], leads[order]
+        new = np.r_[len(order) > 0, (members[1:] != members[:-1]) | (leads[1:] != leads[:-1])][:len(order)]
+        return pa.RecordBatch.from_arrays([pa.array(members[new]), pa.array(leads[new])], ["set", "leader"])
 
     for batch in batches:
-        for keys, sets in zip(batch["keys"].to_pylist(), batch["sets"].to_pylist(), strict=True):
+        for row in zip(batch["keys"], batch["sets"], strict=True):
+            keys, sets = (packed.as_buffer() for packed in row)  # not copied
             waiting.append((np.frombuffer(keys, np.uint64), np.frombuffer(sets, np.int64)))
             if sum(len(k) for k, _ in waiting) >= CHUNK:
                 yield follow()

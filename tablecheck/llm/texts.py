@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablecheck.session import scratch_path
 
 # Bytes of text worked on at once in a task; a longer document is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def text_slices(columns: Iterator[pa.Array], binary: bool = True, size: int = SLICE_BYTES) -> Iterator[list]:

@@ -5,11 +5,14 @@ overlap; each chunk is encoded on its own with the offsets of its words, and two
 neighbours are spliced at an offset where both begin a word after white space. From such
 an offset on, both encodings are the same, because no token spans white space and what
 follows does not depend on what came before. When an overlap holds no common
-offset (one word fills it), the overlap is widened until it does.
+offset (one word fills it), the overlap is widened until it does. Words as long as a chunk
+are counted apart, so no overlap has to grow beyond one.
 """
 
 from __future__ import annotations
 
+import functools
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.texts import struct_of, text_slices
-from tablecheck.llm.word_tokens import WORD, WordEncoder, split_words, word_encoder
+from tablecheck.llm.word_tokens import WHITE, WORD, WordEncoder, split_words, word_encoder
 
 # Characters of a chunk, and of the overlap of two chunks before it is widened.
 CHUNK_CHARS = 16_384
@@ -66,6 +69,22 @@ def count_by_chunks(text: str, encode: Callable[[int, int], Encoded], chunk: int
     return total + int(left[1][left[0] >= counted].sum())
 
 
+@functools.cache
+def long_words(length: int) -> re.Pattern:
+    return re.compile(f"(?<![^{WHITE}])[^{WHITE}]{{{length},}}")
+
+
+def count_huge(encoder: WordEncoder, text: str, chunk: int, overlap: int) -> int:
+    """Tokens of a text of any length, in time that grows with the length only."""
+    total, done = 0, 0
+    for long in long_words(chunk).finditer(text):
+        before = text[done:long.start()]
+        total += count_by_chunks(before, functools.partial(encode_chunk, encoder, before), chunk, overlap) + encoder.count_long(long.group())
+        done = long.end()
+    rest = text[done:]
+    return total + count_by_chunks(rest, functools.partial(encode_chunk, encoder, rest), chunk, overlap)
+
+
 def with_token_counts(docs: DataFrame, definition: str, text: str = "text", chunk: int = CHUNK_CHARS,
                       overlap: int = OVERLAP_CHARS) -> DataFrame:
     """``docs`` with a struct ``tokens`` (n_bytes, n_tokens) for the tokenizer whose JSON
@@ -81,7 +100,7 @@ def with_token_counts(docs: DataFrame, definition: str, text: str = "text", chun
             counts = np.diff(ends[np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])])
             for at, t in enumerate(texts):
                 if len(t) > chunk:
-                    counts[at] = count_by_chunks(t, lambda a, b, t=t: encode_chunk(encoder, t, a, b), chunk, overlap)
+                    counts[at] = count_huge(encoder, t, chunk, overlap)
             yield struct_of(n_bytes=pa.array([len(t.encode()) for t in texts], pa.int64()), n_tokens=pa.array(counts, pa.int64()))
 
     return docs.withColumn("tokens", count.asNondeterministic()(F.col(text)))

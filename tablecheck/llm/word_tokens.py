@@ -22,8 +22,12 @@ WORD = re.compile(f"[^{WHITE}]+")
 ONLY_PYTHON_WHITE = "\x1c\x1d\x1e\x1f"
 # A lone control character is a token of its own; it marks where one word ends and the next begins.
 MARK = "\x00"
-# Words remembered by one worker (about 150 bytes each) before it starts afresh.
+# Words remembered by one worker (about 150 bytes each) before it starts afresh, and the longest of them.
 MAX_WORDS = 1_000_000
+MAX_LENGTH = 1_000
+# Inside a word, a sign that follows a letter or digit always begins a token. Left out are signs that may
+# belong to a contraction or to a special token.
+CUT = re.compile(r"""(?<=[A-Za-z0-9])(?=[!"#$%&()*+,./:;=?@\[\]^_{}~-])""")
 
 
 def split_words(text: str) -> list[str]:
@@ -79,6 +83,14 @@ class WordEncoder:
         self.ids = np.concatenate(found)
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths, dtype=np.int64)])
 
+    def count_long(self, word: str) -> int:
+        """Tokens of a very long word. Only its short parts are remembered; each part without a cut is encoded in
+        one call, as no token boundary in it is certain."""
+        parts = CUT.split(word)
+        long = [part for part in parts if len(part) > MAX_LENGTH]
+        return (int(self.lengths([[part for part in parts if len(part) <= MAX_LENGTH]]).sum())
+                + sum(len(self.tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids) for part in long))
+
     def look_up(self, words: Sequence[Sequence[str]]) -> np.ndarray:
         """The numbers of all words of all texts, one after the other."""
         if len(self.numbers) > self.max_words:

@@ -320,3 +320,32 @@ def test_round_trip_digests(spark):
     found = by_id(jobs.byte_bpe_round_trip(spark, folder))
     for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect():
         assert found[r["doc_id"]]["decoded_sha256"] == hashlib.sha256((r["text"] or "").encode()).hexdigest()
+
+
+def test_nine_in_ten_nearest_vectors_are_found(spark, monkeypatch):
+    """On the table of embeddings, also when it is searched in several blocks."""
+    folder = data_dir("sf0.1")
+    rows = [(r.vec_id, r.embedding) for r in prefix_forest.usable(spark.read.parquet(folder + "/embeddings.parquet")).orderBy("vec_id").collect()]
+    ids, unit = np.array([i for i, _ in rows]), np.array([v for _, v in rows])
+    unit /= np.sqrt((unit * unit).sum(axis=1))[:, None]
+    for block_rows in (prefix_forest.BLOCK_ROWS, 700):
+        monkeypatch.setattr(prefix_forest, "BLOCK_ROWS", block_rows)
+        found = {(r.query_id, r.vec_id) for r in jobs.nearest_embeddings(spark, folder).collect()}
+        expected = set()
+        for at in np.flatnonzero(ids % 50 == 0):
+            cosine = unit @ unit[at]
+            cosine[at] = -2
+            expected |= {(ids[at], ids[near]) for near in np.argsort(-cosine)[:5]}
+        recall = len(found & expected) / len(expected)
+        assert recall >= 0.9, (block_rows, recall)
+
+
+def test_very_long_words_are_counted_in_linear_time(word_bpe):
+    draw = random.Random(9)
+    signs = "abcdeXYZ 0123456789.,;:!?'\"<|>/_-é日\u0301".replace(" ", "")
+    mixed = "".join(draw.choice(signs) for _ in range(60_000)) + "it's<|endoftext|>x.y'll" * 2_000
+    letters = "".join(draw.choice("abcdefgh") for _ in range(2_000_000))
+    plain, encoder = Tokenizer.from_str(word_bpe), token_counts.word_encoder(word_bpe)
+    for text in (mixed, f"two {mixed} words {letters[:40_000]} {mixed[:20_000]}", letters):
+        assert token_counts.count_huge(encoder, text, 16_384, 256) == len(plain.encode(text, add_special_tokens=False).ids)
+    assert not any(len(word) > 16_384 for word in encoder.numbers)
