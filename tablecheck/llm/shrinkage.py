@@ -32,5 +32,24 @@ def fit_prior(groups: DataFrame, hits: str, total: str) -> BetaPrior:
     mean = sums["hits"] / sums["rows"]
     spread = mean * (1 - mean)
     between = sums["squares"] / sums["rows"] - mean**2 - spread * sums["groups"] / sums["rows"]
+    return BetaPrior(float(mean), prior_rows(spread, between))
+
+
+def prior_rows(spread: float, between: float) -> float:
+    """The weight of a prior, given the variance of single rows and that of the groups' true rates."""
     weight = MOST_ROWS if between <= spread / MOST_ROWS else spread / between - 1
-    return BetaPrior(float(mean), float(min(MOST_ROWS, max(LEAST_ROWS, weight))))
+    return float(min(MOST_ROWS, max(LEAST_ROWS, weight)))
+
+
+def fit_prior_within(groups: DataFrame, parent: str, hits: str, total: str) -> BetaPrior:
+    """As ``fit_prior``, for groups that are shrunk towards their own parent: only what differs between the groups
+    of one parent counts, not what differs between parents."""
+    parents = groups.groupBy(parent).agg(F.sum(hits).alias("hits"), F.sum(total).alias("rows"), F.count(F.lit(1)).alias("groups"),
+                                         F.sum(F.pow(hits, F.lit(2)) / F.col(total)).alias("squares"))
+    rate = F.col("hits") / F.col("rows")
+    single = rate * (1 - rate)
+    sums = parents.agg(F.sum("hits").alias("hits"), F.sum("rows").alias("rows"), F.sum(single * F.col("rows")).alias("spread"),
+                       F.sum(F.col("squares") - rate * F.col("hits") - single * (F.col("groups") - 1)).alias("between")).first()
+    if not sums["rows"]:
+        return BetaPrior(0.0, LEAST_ROWS)
+    return BetaPrior(float(sums["hits"] / sums["rows"]), prior_rows(sums["spread"] / sums["rows"], sums["between"] / sums["rows"]))

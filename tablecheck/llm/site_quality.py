@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.llm.shrinkage import fit_prior
+from tablecheck.llm.shrinkage import fit_prior, fit_prior_within
 from tablecheck.llm.texts import learning_sample, stored, text_slices
 from tablecheck.operators.joins import join_lookup
 
@@ -104,7 +104,7 @@ def with_quality(docs: DataFrame, weights: np.ndarray | None, site: Sequence[str
                               evidence.asNondeterministic()("text").alias("_evidence")), "quality-evidence")
     paths = stored(rows.groupBy("_host", "_path").agg(F.sum("_evidence").alias("_good"), F.count(F.lit(1)).alias("_docs")), "paths")
     hosts = paths.groupBy("_host").agg(F.sum("_good").alias("_host_good"), F.sum("_docs").alias("_host_docs"))
-    over_hosts, over_paths = fit_prior(hosts, "_host_good", "_host_docs"), fit_prior(paths, "_good", "_docs")
+    over_hosts, over_paths = fit_prior(hosts, "_host_good", "_host_docs"), fit_prior_within(paths, "_host", "_good", "_docs")
     sites = (paths.join(hosts, "_host")
              .withColumn("_host_rate", over_hosts.shrink(F.col("_host_good"), F.col("_host_docs")))
              .select("_host", "_path", "_host_rate",

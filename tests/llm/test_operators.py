@@ -229,13 +229,45 @@ def test_toxicity_of_odd_texts(docs, nothing, texts):
     assert toxicity.with_toxicity(docs, None).where("toxicity > 0").count() == 0
 
 
-def test_quality_shrinks_small_sites(spark):
-    rows = [(i, f"text number {i}", "good" if i < 300 else "bad" if i < 600 else "tiny", "p") for i in range(601)]
-    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
-    labels = frame.select("doc_id", F.when(F.col("doc_id") < 300, 1).otherwise(0).alias("quality"))
-    weights = site_quality.fit_classifier(frame, labels)
-    found = {r["source"]: r for r in site_quality.with_quality(frame, weights).select("source", "site_quality.*").collect()}
-    assert found["good"]["host_rate"] > found["tiny"]["host_rate"] > found["bad"]["host_rate"] or found["tiny"]["host_rate"] < 0.5
+def plain_prior_rows(groups: list[list[list[float]]]) -> float:
+    """The weight of a beta prior for groups of values, listed by the parent that they are shrunk towards."""
+    rows = sum(len(g) for parent in groups for g in parent)
+    single = between = 0.0
+    for parent in groups:
+        values = [v for g in parent for v in g]
+        mean = sum(values) / len(values)
+        single += len(values) * mean * (1 - mean) / rows
+        between += (sum(len(g) * (sum(g) / len(g) - mean) ** 2 for g in parent) - mean * (1 - mean) * (len(parent) - 1)) / rows
+    return 1e6 if between <= single / 1e6 else min(1e6, max(2.0, single / between - 1))
+
+
+def test_quality_equals_a_plain_posterior(spark):
+    """Hosts differ much, and paths of the middle host do too; the last host has a single document."""
+    good, bad = "A calm text, with several different words {} in it.", "$$$ WIN {} || WIN || WIN $$$"
+    plan = [("good", "p", 200, 0), ("good", "q", 90, 10), ("mixed", "p", 90, 10), ("mixed", "q", 10, 90), ("bad", "p", 0, 200), ("tiny", "p", 1, 0)]
+    texts = [(host, path, form.format(n)) for host, path, fine, poor in plan for form, count in ((good, fine), (bad, poor)) for n in range(count)]
+    frame = spark.createDataFrame([(i, text, host, path) for i, (host, path, text) in enumerate(texts)], "doc_id bigint, text string, source string, lang string")
+    labels = frame.select("doc_id", F.col("text").startswith("A").cast("int").alias("quality"))
+    found = site_quality.with_quality(frame, site_quality.fit_classifier(frame, labels)).select("source", "lang", "site_quality.*").collect()
+    paths: dict[str, dict[str, list[float]]] = {}
+    for r in found:
+        paths.setdefault(r["source"], {}).setdefault(r["lang"], []).append(r["evidence"])
+    hosts = {host: [v for values in held.values() for v in values] for host, held in paths.items()}
+    everything = [v for values in hosts.values() for v in values]
+    mean = sum(everything) / len(everything)
+    within = plain_prior_rows([list(held.values()) for held in paths.values()])
+    total = frame.select(F.count("*")).first()[0]
+    single = mean * (1 - mean)
+    over = single / (sum(sum(v) ** 2 / len(v) for v in hosts.values()) / total - mean ** 2 - single * len(hosts) / total) - 1
+    for r in found:
+        own_host, own_path = hosts[r["source"]], paths[r["source"]][r["lang"]]
+        host_rate = (sum(own_host) + max(2.0, over) * mean) / (len(own_host) + max(2.0, over))
+        path_rate = (sum(own_path) + within * host_rate) / (len(own_path) + within)
+        assert (r["host_rate"], r["path_rate"]) == pytest.approx((host_rate, path_rate), rel=1e-6)
+        odds = [np.log(v / (1 - v)) for v in np.clip([r["evidence"], path_rate, mean], 1e-6, 1 - 1e-6)]
+        assert r["quality"] == pytest.approx(1 / (1 + np.exp(-(odds[0] + odds[1] - odds[2]))), rel=1e-6)
+    rate = {r["source"]: r["host_rate"] for r in found}
+    assert rate["good"] > rate["tiny"] > rate["bad"]
 
 
 def test_quality_of_odd_texts(docs, nothing, texts):
@@ -318,7 +350,12 @@ def test_pipeline_keeps_document_columns_and_decodes(spark):
 def test_round_trip_digests(spark):
     folder = data_dir("sf0.001")
     found = by_id(jobs.byte_bpe_round_trip(spark, folder))
+    ranks = byte_bpe.parse_ranks(jobs.tokenizer_file(jobs.BYTE_BPE))
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect():
+        ids = plain.encode_ordinary(r["text"] or "")
+        assert found[r["doc_id"]]["n_tokens"] == len(ids)
+        assert found[r["doc_id"]]["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert found[r["doc_id"]]["decoded_sha256"] == hashlib.sha256((r["text"] or "").encode()).hexdigest()
 
 
