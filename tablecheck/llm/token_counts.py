@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.texts import struct_of, text_slices
-from tablecheck.llm.word_tokens import WHITE, WORD, WordEncoder, split_words, word_encoder
+from tablecheck.llm.word_tokens import LEARNED_BYTES, WHITE, WORD, WordEncoder, split_words, word_encoder
 
 # Characters of a chunk, and of the overlap of two chunks before it is widened.
 CHUNK_CHARS = 16_384
@@ -94,7 +94,7 @@ def with_token_counts(docs: DataFrame, definition: str, text: str = "text", chun
     @F.arrow_udf("struct<n_bytes: bigint, n_tokens: bigint>")
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(shared.value)
-        for texts in text_slices(columns, binary=False):
+        for texts in text_slices(columns, binary=False, size=LEARNED_BYTES):
             words = [split_words(t) if len(t) <= chunk else () for t in texts]
             ends = np.concatenate([[0], np.cumsum(encoder.lengths(words))])
             counts = np.diff(ends[np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])])

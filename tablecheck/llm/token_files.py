@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecheck.llm.texts import struct_of, text_slices
-from tablecheck.llm.word_tokens import word_encoder
+from tablecheck.llm.word_tokens import LEARNED_BYTES, word_encoder
 
 SCHEMA = "row_no bigint, doc_id bigint, ids array<int>"
 ORC_OPTIONS = {
@@ -42,7 +42,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int |
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(shared.value)
-        for texts in text_slices(columns, binary=False):
+        for texts in text_slices(columns, binary=False, size=LEARNED_BYTES):
             ids, lengths = encoder.encode(texts)
             ends = np.cumsum(lengths)
             if end_id is not None:

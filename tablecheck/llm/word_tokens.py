@@ -25,6 +25,8 @@ MARK = "\x00"
 # Words remembered by one worker (about 150 bytes each) before it starts afresh, and the longest of them.
 MAX_WORDS = 1_000_000
 MAX_LENGTH = 1_000
+# Bytes of text looked up at once. New words are added to all known ones each time, so this shouldn't be small.
+LEARNED_BYTES = 1 << 20
 # Inside a word, a sign that follows a letter or digit always begins a token. Left out are signs that may
 # belong to a contraction or to a special token.
 CUT = re.compile(r"""(?<=[A-Za-z0-9])(?=[!"#$%&()*+,./:;=?@\[\]^_{}~-])""")
