@@ -91,7 +91,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 # Version of the layout of job folders: a layout change gets new folders instead of
 # reading state that an earlier layout wrote.
-LAYOUT_VERSION = "4"
+LAYOUT_VERSION = "5"
 
 
 def stable_path(spark: SparkSession, job: str, *identity: str) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablecheck.operators.alerts import alerts
-from tablecheck.operators.merge import change_events, events_to_rows, micros, reduce_events, start_events
+from tablecheck.operators.merge import DELETE, change_events, micros, reduce_events
 from tablecheck.plans.change_feed import (
     CHANGE_ALERTS_SQL,
     CHANGES,
@@ -31,14 +31,15 @@ from tablecheck.plans.change_feed import (
     change_rules,
     employee_latest_records,
 )
-from tablecheck.plans.employee_suite import BLANK, COUNTRY, STATE
+from tablecheck.plans.employee_suite import BLANK, COUNTRY, EMPLOYEES, STATE
 from tablecheck.session import file_fingerprint, stable_path, table_path
 from tablecheck.streaming.sinks import (
     BATCH_COLUMN,
     is_dir,
     latest_per_key,
-    read_changelog,
+    newest_version,
     stream_parquet,
+    version_path,
     write_batch_partition,
 )
 
@@ -73,8 +74,8 @@ def _run(writer, trigger: dict | None) -> StreamingQuery:
 
 def read_latest(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
     """The current value per key of a changelog of update-mode emissions."""
-    log = read_changelog(spark, path, schema) if is_dir(spark, path) \
-        else spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
+    full = f"{schema}, {BATCH_COLUMN} bigint"
+    log = spark.read.schema(full).parquet(path) if is_dir(spark, path) else spark.createDataFrame([], full)
     return latest_per_key(log, keys).select(*[c.split()[0] for c in schema.split(", ")])
 
 
@@ -197,56 +198,63 @@ def batch_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 _KEEP = ("HIRE_DATE",)
 
 
+def _staff_events(staff: DataFrame) -> DataFrame:
+    """Stored staff rows as events again. Rows without a CHANGE_ID stem from the start table."""
+    event = F.struct(micros(F.col("UPDATED_AT")).alias("_t"), F.col("CHANGE_ID").isNotNull().cast("int").alias("_prio"),
+                     F.col("CHANGE_ID").alias("_cid"), F.col("OP").alias("_op"), *PAYLOAD)
+    return staff.select("EMP_ID", event.alias("_e"), *[F.col(c).alias(f"_keep_{c}") for c in _KEEP], F.col("UPDATED_AT").alias("_ts"))
+
+
+def _write_staff(events: DataFrame, path: str) -> None:
+    """Write the winning event of each staff id as its row, with the change that it came from."""
+    rows = reduce_events(events, "EMP_ID", _KEEP).select(
+        "EMP_ID", *[F.col("_e")[c].alias(c) for c in PAYLOAD], *[F.col(f"_keep_{c}").alias(c) for c in _KEEP],
+        F.col("_ts").alias("UPDATED_AT"), F.col("_e._cid").alias("CHANGE_ID"), F.col("_e._op").alias("OP"))
+    (rows.withColumn("deleted", F.coalesce(F.col("OP") == DELETE, F.lit(False)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("deleted").parquet(path))
+
+
 def start_upsert_stream(spark: SparkSession, start: DataFrame, source: str, paths: StreamPaths,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the winning change per staff id in the stream's state and append every new
-    winner to a changelog.
-
-    The state holds one event per staff id, deletes included as tombstones, so an
-    older change arriving late cannot revive a deleted id and a later insert does.
-    ``max`` over the event struct is associative and idempotent: replays change
-    nothing, and the state after any sequence of micro-batches equals the batch
-    reduction. Nothing is rewritten per micro-batch; ``current_staff`` combines the
-    start rows with the newest winner per id.
-    """
-    schema = start.schema
-    changes = stream_parquet(spark, source, max_files_per_trigger)
-    events = change_events(changes, schema, "EMP_ID", "CHANGED_AT", "CHANGE_ID", "OP", PAYLOAD, _KEEP)
-    winners = events.groupBy("EMP_ID").agg(F.max(F.struct(F.col("_e"), F.col("_ts"))).alias("_w"))
+    """Merge every micro-batch into the staff table at ``paths.output``, which begins as ``start``.
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch.select("EMP_ID", F.col("_w._e").alias("_e"), F.col("_w._ts").alias("_ts")),
-                              paths.output, batch_id)
-
-    writer = (winners.writeStream.outputMode("update").foreachBatch(append)
+    Each micro-batch writes a new version of the table from the one before it, so a batch that runs
+    again replaces its own version. Deleted ids stay in the table, in a partition of their own:
+    an older change that arrives late can't revive them, a later insert does. The stream itself
+    keeps no state. Every version is a full copy; choose a trigger that lets changes gather when the table
+    is large, and remove old versions as retention demands.
+    """
+    if newest_version(spark, paths.output) is None:
+        unchanged = start.withColumns({"CHANGE_ID": F.lit(None).cast("bigint"), "OP": F.lit(None).cast("string")})
+        _write_staff(_staff_events(unchanged), version_path(paths.output, 0))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Batches count from 0, as does the version that each starts from.
+        before = version_path(paths.output, newest_version(spark, paths.output, at_most=batch_id))
+        changes = change_events(batch, start.schema, "EMP_ID", "CHANGED_AT", "CHANGE_ID", "OP", PAYLOAD, _KEEP)
+        _write_staff(_staff_events(batch.sparkSession.read.parquet(before)).unionByName(changes),
+                     version_path(paths.output, batch_id + 1))
+
+    writer = (stream_parquet(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge)
               .option("checkpointLocation", paths.checkpoint))
     return _run(writer, trigger)
 
 
-def current_staff(spark: SparkSession, start: DataFrame, paths: StreamPaths) -> DataFrame:
-    """The staff table: start rows reduced with the newest streamed winner of each id."""
-    base = start_events(start, "EMP_ID", "UPDATED_AT", PAYLOAD, _KEEP)
-    if not is_dir(spark, paths.output):
-        return events_to_rows(reduce_events(base, "EMP_ID", _KEEP), start.columns, "EMP_ID", "UPDATED_AT",
-                              PAYLOAD, _KEEP)
-    log = read_changelog(spark, paths.output)
-    streamed = log.select("EMP_ID", "_e", *[F.lit(None).cast(schema_of(start, c)).alias(f"_keep_{c}") for c in _KEEP],
-                          "_ts")
-    state = reduce_events(base.unionByName(streamed), "EMP_ID", _KEEP)
-    return events_to_rows(state, start.columns, "EMP_ID", "UPDATED_AT", PAYLOAD, _KEEP)
-
-
-def schema_of(df: DataFrame, column: str):
-    return df.schema[column].dataType
+def current_staff(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The newest version of the staff table, without deleted ids."""
+    table = spark.read.parquet(version_path(paths.output, newest_version(spark, paths.output)))
+    return table.where("not deleted").drop("CHANGE_ID", "OP", "deleted")
 
 
 def streaming_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff table kept current from the change feed read as a stream."""
     source = table_path(data_dir, CHANGES)
-    paths = StreamPaths.for_job(spark, "streaming_upsert_merge", source)
+    staff = table_path(data_dir, EMPLOYEES)
+    base = stable_path(spark, "streaming_upsert_merge", source, file_fingerprint(spark, source), file_fingerprint(spark, staff))
+    paths = StreamPaths(f"{base}/output", f"{base}/checkpoint")
     start = employee_latest_records(spark, data_dir)
     start_upsert_stream(spark, start, source, paths)
-    return current_staff(spark, start, paths)
+    return current_staff(spark, paths).select(*start.columns)
 
 
 # ------------------------------------------------------------ equivalent SQL

@@ -6,9 +6,9 @@ A micro-batch can run again after a failure (same batch id, same input), so
 batch's rows instead of adding them. For keyed results emitted in update mode
 (each row the key's full current value, the running value kept in the
 stream's state store), ``latest_per_key`` reads the current table back:
-nothing is ever rewritten, each batch only appends what changed.
-``compact_changelog`` writes a snapshot of the latest values through a batch,
-after which readers skip the compacted batches.
+nothing is ever rewritten, each batch only appends what changed. A table that each
+micro-batch merges into is written whole, as a new version (``version_path``), so a
+rerun starts from the same version as the first try.
 """
 
 from __future__ import annotations
@@ -60,56 +60,15 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-_SNAPSHOT_PREFIX = "snapshot_through="
-
-
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
-    """Micro-batch ids through which complete snapshots of a changelog exist (beside it)."""
-    fs, hpath = _fs(spark, path.rstrip("/") + "-snapshots")
-    if not fs.exists(hpath):
-        return []
-    done = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_SNAPSHOT_PREFIX):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                done.append(int(name[len(_SNAPSHOT_PREFIX):]))
-    return sorted(done)
-
-
-def read_changelog(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A changelog written by ``write_batch_partition``: the newest complete snapshot (if
-    any) plus the micro-batches after it. Partitions are pruned by the batch column,
-    so compacted batches are not read again."""
-    reader = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint") if schema else spark.read
-    log = reader.parquet(path)
-    snaps = _snapshots(spark, path)
-    if not snaps:
-        return log
-    through = snaps[-1]
-    snapshot = reader.parquet(f"{path.rstrip('/')}-snapshots/{_SNAPSHOT_PREFIX}{through}")
-    return snapshot.unionByName(log.where(F.col(BATCH_COLUMN) > through))
-
-
-def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], through: int,
-                      schema: str | None = None) -> None:
-    """Write the latest value per key of micro-batches up to ``through`` as a snapshot beside
-    the changelog, so readers reduce one row per key plus the later batches instead of
-    every emission. Existing files are left in place (retention is the owner's choice);
-    an interrupted compaction leaves no marker and is ignored by readers."""
-    log = read_changelog(spark, path, schema).where(F.col(BATCH_COLUMN) <= through)
-    latest = changelog_latest(log, keys)
-    (latest.withColumn(BATCH_COLUMN, F.lit(int(through)).cast("bigint"))
-     .write.mode("overwrite").parquet(f"{path.rstrip('/')}-snapshots/{_SNAPSHOT_PREFIX}{int(through)}"))
-
-
-def changelog_latest(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key of a changelog, keeping the batch column."""
-    values = [c for c in changelog.columns if c not in keys and c != BATCH_COLUMN]
-    latest = changelog.groupBy(*keys).agg(
-        F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values + [BATCH_COLUMN]])
+def version_path(path: str, version: int) -> str:
+    return f"{path}/version={version}"
+
+
+def newest_version(spark: SparkSession, path: str, at_most: int | None = None) -> int | None:
+    """The newest completely written version of the table at ``path``, up to ``at_most``; None without any."""
+    fs, written = _fs(spark, f"{path}/version=*/_SUCCESS")
+    found = [int(s.getPath().getParent().getName().partition("=")[2]) for s in fs.globStatus(written) or []]
+    return max((v for v in found if at_most is None or v <= at_most), default=None)
 
 
 def latest_per_key(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:

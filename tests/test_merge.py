@@ -70,15 +70,3 @@ def test_batch_partitions_replace_only_their_batch(spark):
     sinks.write_batch_partition(spark.createDataFrame([(3,)], "x int"), path, 1)
     sinks.write_batch_partition(spark.createDataFrame([(3,)], "x int"), path, 1)
     assert sorted(r.x for r in spark.read.parquet(path).collect()) == [1, 2, 3]
-
-
-def test_compacted_changelog_reads_the_same(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="compact-"), "t")
-    for b, rows in enumerate([[(1, 10), (2, 20)], [(2, 21)], [(3, 30), (1, 11)], [(2, 22)]]):
-        sinks.write_batch_partition(spark.createDataFrame(rows, "k int, n int"), path, b)
-    before = sorted(map(tuple, sinks.latest_per_key(sinks.read_changelog(spark, path), ["k"]).collect()))
-    sinks.compact_changelog(spark, path, ["k"], through=2)
-    log = sinks.read_changelog(spark, path)
-    assert log.count() == 4   # three keys from the snapshot, one later emission
-    after = sorted(map(tuple, sinks.latest_per_key(log, ["k"]).collect()))
-    assert before == after == [(1, 11), (2, 22), (3, 30)]
