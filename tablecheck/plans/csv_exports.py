@@ -26,6 +26,7 @@ from tablecheck.sources.csv_lines import (
     UNCLOSED_PATTERN,
     export_date,
     parse_lines,
+    rejoin_spaced_fields,
     typed_records,
 )
 from tablecheck.sources.tables import load_table
@@ -60,6 +61,18 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def csv_malformed_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of malformed lines whose only fault is unquoted commas inside text. They are written as a typed
+    table; the other malformed lines stay in quarantine beside it. Each run writes both anew."""
+    path = scratch_path(spark, "csv_malformed_recovery")
+    rejoined = rejoin_spaced_fields(parse_lines(csv_lines(spark, data_dir)))
+    rejoined.write.parquet(f"{path}/rejoined")
+    lines = spark.read.parquet(f"{path}/rejoined")
+    lines.where("record is null").drop("record").write.parquet(f"{path}/quarantine")
+    typed_records(lines.where("record is not null").select("file_name", "line_no", "record.*")).write.parquet(f"{path}/recovered")
+    return spark.read.parquet(f"{path}/recovered")
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's header against the expected seven names: missing, extra, reordered, case."""
     headers = parse_lines(csv_lines(spark, data_dir)).headers

@@ -150,6 +150,14 @@ def headers_of(lines: DataFrame, dialect: Dialect) -> DataFrame:
                         F.size(names).cast("int").alias("expected_fields"))
 
 
+def column_positions(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file: expected_fields, and _pos0, _pos1, ..., where each wanted column stands in the header,
+    from 1 (names compared upper-cased; 0 when the file lacks the column)."""
+    upper = F.transform("names", lambda n: F.upper(n))
+    return headers.select("file_name", "expected_fields", *[
+        F.array_position(upper, F.lit(c.upper())).cast("int").alias(f"_pos{i}") for i, c in enumerate(columns)])
+
+
 def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPECTED_HEADER,
                 null_tokens: Sequence[str] = (), **dialect) -> ParsedLines:
     """Parse a lines table into records bound by header name.
@@ -167,12 +175,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPECTED_HEADER,
     split = data.select("file_name", "line_no", "line", text.rlike(form.unclosed_pattern).alias("_unclosed"),
                         form.split(text).alias("_fields")).withColumn("_found", F.size("_fields").cast("int"))
     if form.header:
-        # Per file, not per line: the 1-based position of each wanted column in the header
-        # (names compared upper-cased; 0 when the file lacks the column).
-        upper = F.transform("names", lambda n: F.upper(n))
-        positions = headers.select("file_name", "expected_fields", *[
-            F.array_position(upper, F.lit(c.upper())).cast("int").alias(f"_pos{i}") for i, c in enumerate(columns)])
-        bound = join_lookup(split, positions, "file_name", max_rows=BROADCAST_MAX_FILES)
+        bound = join_lookup(split, column_positions(headers, columns), "file_name", max_rows=BROADCAST_MAX_FILES)
     else:
         bound = split.select("*", F.lit(len(columns)).alias("expected_fields"),
                              *[F.lit(i + 1).alias(f"_pos{i}") for i in range(len(columns))])
@@ -190,6 +193,30 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPECTED_HEADER,
     return ParsedLines(parsed, headers, data.select("file_name", "line_no"))
 
 
+def rejoin_spaced_fields(parsed: ParsedLines, columns: Sequence[str] = EXPECTED_HEADER, **dialect) -> DataFrame:
+    """The malformed lines of ``parsed`` with a ``record`` where unquoted separators inside text are the only fault,
+    and null where they aren't.
+
+    Files have no space after a separator, so a field that starts with one belongs to the text before it.
+    A line whose fields then match its header is whole again.
+    """
+    form = Dialect(**dialect)
+    positions = column_positions(parsed.headers, columns).drop("expected_fields")
+    malformed = join_lookup(parsed.malformed, positions, "file_name", max_rows=BROADCAST_MAX_FILES)
+    split = malformed.withColumn("_fields", F.when((F.col("reason") == "field_count") & (F.col("found_fields") > F.col("expected_fields")),
+                                                   form.split(strip_cr(F.col("line")))))
+    # Where each whole field starts among the split ones, and where the last ends.
+    starts = F.filter(F.transform("_fields", lambda f, i: F.when((i == 0) | ~f.startswith(" "), i + 1)), lambda i: i.isNotNull())
+    placed = split.withColumn("_starts", F.concat(starts, F.array(F.size("_fields") + 1)))
+    values = []
+    for i, c in enumerate(columns):
+        start, end = F.get("_starts", F.col(f"_pos{i}") - 1), F.get("_starts", F.col(f"_pos{i}"))
+        parts = F.when(F.col(f"_pos{i}") > 0, F.slice("_fields", start, end - start))
+        values.append(form.unquote(F.array_join(parts, form.delimiter)).alias(c))
+    whole = F.size("_starts") == F.col("expected_fields") + 1
+    return placed.select(*parsed.malformed.columns, F.when(whole, F.struct(*values)).alias("record"))
+
+
 def typed_records(records: DataFrame, integer_columns: Sequence[str] = ("EMP_ID",)) -> DataFrame:
     """Cast the given text columns to BIGINT by name (invalid text becomes null)."""
     return records.withColumns({c: integer_or_null(F.col(c)) for c in integer_columns})
