@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecheck.session import scratch_path
+from tablecheck.session import scratch_path, shuffles_freed
 
 # Bytes of text worked on at once in a task; a longer document is a slice of its own.
 SLICE_BYTES = 1 << 18
@@ -37,9 +37,11 @@ def struct_of(**fields: pa.Array) -> pa.StructArray:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new folder of the session's shared work folder and read
-    back, so later steps neither repeat its work nor depend on a lost executor."""
+    back, so later steps neither repeat its work nor depend on a lost executor, and the disk of
+    its shuffles is free again."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -12,6 +12,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -89,6 +91,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tablecheck/scratch/{name}-{uuid.uuid4().hex}"
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Each query that runs inside gives back the disk of its shuffles when it ends. Otherwise Spark keeps them
+    until the driver happens to collect garbage, so those of all steps of a job add up."""
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+
+
 # Version of the layout of job folders: a layout change gets new folders instead of
 # reading state that an earlier layout wrote.
 LAYOUT_VERSION = "5"

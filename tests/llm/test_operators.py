@@ -334,6 +334,15 @@ def test_pipeline_keeps_one_row_of_each_group_whatever_its_id(spark):
     assert Counter((i, (text or "").removesuffix(" end")) for i, text in found) == Counter([(5, first), (4, second), (None, third), (None, ""), (7, "")])
 
 
+def test_dropping_near_copies_does_not_move_the_texts(spark, docs):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        plan = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_pipeline_keeps_document_columns_and_decodes(spark):
     folder = data_dir("odd")
     docs = spark.read.parquet(folder + "/documents.parquet")
