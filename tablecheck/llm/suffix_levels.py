@@ -15,6 +15,7 @@ Only repeats of at least ``width`` bytes count, so a suffix is cut to its first
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.llm.texts import SLICE_BYTES, struct_of, text_slices
+from tablecheck.llm.texts import SLICE_BYTES, stored, struct_of, text_slices
 from tablecheck.operators.numbering import number_by_key
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -32,6 +33,8 @@ GRAM = 16
 KEY_BYTES = 6
 # Shards for each shuffle partition: a sorted suffix takes over 60 bytes of memory.
 SHARDS = 4
+# The stretches are compared in so many rounds, each for its part of the keys: only those of one round are on disk.
+ROUNDS = 2
 # Bytes of text whose stretches a task gathers before it sends them to the shards.
 GATHERED_BYTES = 8 << 20
 NO_SPANS = np.zeros((3, 0), np.int64)
@@ -225,7 +228,8 @@ def suffixes_of(places: np.ndarray, texts: bytes, width: int) -> Suffixes:
 
 
 def keys_in_common(docs: DataFrame, width: int, shards: int) -> DataFrame:
-    """The documents (doc_id, text) that hold a key which another holds as well, with those ``keys``.
+    """The documents (doc_id, text) that hold a key which another holds as well, with those ``keys``, one row for
+    each ``round`` in which some are compared.
 
     A key that several documents of a task hold is known at once, and sent on for one of them only, so
     the most frequent keys weigh no more than others."""
@@ -276,11 +280,12 @@ def keys_in_common(docs: DataFrame, width: int, shards: int) -> DataFrame:
 
     return (docs.mapInArrow(post, "shard int, known boolean, docs binary, keys binary").repartitionById(shards, "shard")
             .select("known", "docs", "keys").mapInArrow(share, "doc_id bigint, key bigint")
-            .groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
+            .groupBy("doc_id", F.pmod(F.shiftright("key", 8 * KEY_BYTES - 8), F.lit(ROUNDS)).alias("round"))
+            .agg(F.collect_list("key").alias("keys")))
 
 
 def packed_text(text: str) -> Column:
-    """The text in UTF-8, compressed: texts are moved twice."""
+    """The text in UTF-8, compressed."""
 
     @F.arrow_udf("binary")
     def compress(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -304,8 +309,8 @@ def unpacked_texts(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def repeated_spans(docs: DataFrame, keys: DataFrame, width: int, shards: int) -> DataFrame:
-    """For each document of ``docs`` (doc_id, packed) that holds ``width`` bytes which also start in a document
-    with a smaller id: doc_id and ``spans``, an array of (start, end) in bytes, in no order."""
+    """For each document of ``docs`` (doc_id, packed) that holds ``width`` bytes, with one of its ``keys``, which also
+    start in a document with a smaller id: doc_id and ``spans``, an array of (start, end) in bytes, in no order."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sent(gathered: Gathered) -> pa.RecordBatch:
@@ -315,7 +320,6 @@ def repeated_spans(docs: DataFrame, keys: DataFrame, width: int, shards: int) ->
 
         gathered = Gathered(width)
         for batch in batches:
-            batch = batch.filter(batch.column("keys").is_valid())
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("keys")
             for before, texts in unpacked_texts(batch.column("packed")):
                 own = ids[before:before + len(texts)]
@@ -342,7 +346,7 @@ def repeated_spans(docs: DataFrame, keys: DataFrame, width: int, shards: int) ->
                     yield from map(spans, family.add(suffixes_of(unpack(places, 3), zstandard.decompress(texts), width)))
         yield from map(spans, family.close())
 
-    return (docs.join(keys, "doc_id", "left").mapInArrow(deal, "shard int, places binary, texts binary, covered binary")
+    return (docs.join(keys, "doc_id").mapInArrow(deal, "shard int, places binary, texts binary, covered binary")
             .repartitionById(shards, "shard").select("places", "texts", "covered")
             .mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
@@ -362,16 +366,18 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if not rows.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
         rows, key = number_by_key(rows, "doc_id", name="_document"), "_document"
-    keys = keys_in_common(rows.select(F.col(key).alias("doc_id"), "text"), width, partitions)
-    # Dealt by document once; both joins below read the same exchange.
-    rows = rows.withColumn("_packed", packed_text("text")).repartition(partitions, key)
-    spans = repeated_spans(rows.select(F.col(key).alias("doc_id"), F.col("_packed").alias("packed")), keys, width, partitions * SHARDS)
+    keys = stored(keys_in_common(rows.select(F.col(key).alias("doc_id"), "text"), width, partitions), "keys-in-common")
+    packed = rows.select(F.col(key).alias("doc_id"), packed_text("text").alias("packed")).repartition(partitions, "doc_id")
+    rounds = [stored(repeated_spans(packed, keys.where(F.col("round") == at).select("doc_id", "keys"), width, partitions * SHARDS // ROUNDS),
+                     f"repeated-spans-{at}") for at in range(ROUNDS)]
+    spans = functools.reduce(DataFrame.unionByName, rounds).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     @F.arrow_udf("struct<n_bytes: bigint, spans: array<struct<start: bigint, end: bigint>>, kept: binary>")
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for packed, found in columns:
-            for before, texts in unpacked_texts(packed):
-                part = found.slice(before, len(texts))
+        for column, found in columns:
+            before = 0
+            for texts in text_slices([column]):
+                part, before = found.slice(before, len(texts)), before + len(texts)
                 flat, counts = part.flatten(), part.value_lengths().fill_null(0).to_numpy()
                 number = np.repeat(np.arange(len(texts)), counts)
                 number, start, end = joined_spans(number, *(flat.field(at).to_numpy() for at in (0, 1)))
@@ -383,4 +389,4 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
                                 kept=pa.array(kept, pa.binary()))
 
     return (rows.join(spans.withColumnRenamed("doc_id", "_repeated"), F.col(key) == F.col("_repeated"), "left")
-            .select(*names, cut.asNondeterministic()("_packed", "spans").alias("repeats")))
+            .select(*names, cut.asNondeterministic()("text", "spans").alias("repeats")))

@@ -53,6 +53,13 @@ def test_passages_of_smaller_documents_go(spark, monkeypatch, slice_bytes, gathe
     assert [found[i] for i in range(len(texts))] == plain_removal(texts, 50)
 
 
+def test_shuffles_of_the_comparison_are_over_before_the_texts_are_cut(spark):
+    """Only texts and their spans are exchanged at the end, so the disk that earlier steps took is free by then."""
+    df = suffix_levels.without_repeats(spark.createDataFrame([(1, "a" * 60), (2, "b" + "a" * 60)], "doc_id bigint, text string"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") <= 3 and "MapInArrow" not in plan
+
+
 def test_levels_report_what_repeats_whatever_the_order():
     """Batches in falling order of their documents, so that later ones overrule earlier ones."""
     draw = np.random.default_rng(3)
