@@ -3,6 +3,8 @@ columns that identify a record."""
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +25,8 @@ HISTORY_SCHEMA = f"EMP_ID bigint, {', '.join(f'{c} string' for c in RECORD)}, va
 KEY_COLUMNS = ("EMP_ID", *RECORD)
 # Columns identify a record when they have so many distinct combinations per 100 distinct rows.
 LEAST_UNIQUE_PERCENT = 99
+# Sets of columns whose combinations are estimated in one pass.
+SKETCHES = 64
 
 
 # ------------------------------------------------------------------ history
@@ -129,28 +133,50 @@ def person_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------- keys
 
+def combination(columns: Iterable[str], seed: int) -> Column:
+    """A hash of the values of some columns; null is unlike any value."""
+    return F.xxhash64(F.lit(seed), *columns, *(F.col(c).isNull() for c in columns))
+
+
+def distinct_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> list[int]:
+    """How many combinations of values each set of columns has, told apart by 128 bits instead of the values."""
+    counts = [df.select(combination(s, 1).alias("a"), combination(s, 2).alias("b")).distinct().agg(F.lit(at).alias("at"), F.count("a").alias("n"))
+              for at, s in enumerate(sets)]
+    return [r.n for r in functools.reduce(DataFrame.unionByName, counts).orderBy("at").collect()]  # one row per set
+
+
+def estimated_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> list[float]:
+    """About as many as ``distinct_counts``, from sketches, without moving any rows."""
+    hashed, found = df.select(*(combination([c], 1).alias(c) for c in df.columns)), []
+    for at in range(0, len(sets), SKETCHES):
+        found += hashed.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*s))).alias(str(i))
+                              for i, s in enumerate(sets[at:at + SKETCHES]))).first()
+    return found
+
+
 def smallest_keys(df: DataFrame, percent: int = LEAST_UNIQUE_PERCENT) -> DataFrame:
     """The smallest sets of columns that identify the distinct rows of ``df``: key_columns, distinct_count, uniqueness.
 
-    Sets are tried by size, all of one size in one pass; those that hold a key already found are left out.
+    More columns never have fewer combinations. So all sets are settled by exact counts of the smallest that
+    are keys and the largest that are not; estimates only tell which sets these probably are.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "distinct-records")
-    df.distinct().write.parquet(path)
-    records = spark.read.parquet(path)
-    total, keys = records.count(), []
-    for size in range(1, len(df.columns) + 1 if total else 0):
-        sets = [s for s in combinations(df.columns, size) if not any(set(key) <= set(s) for key, _ in keys)]
-        if not sets:
+    every = [s for size in range(1, len(df.columns) + 1) for s in combinations(df.columns, size)]
+    total = distinct_counts(df, every[-1:])[0]
+    counted, keys = {every[-1]: total}, []
+    guesses = dict(zip(every, estimated_counts(df, every), strict=True)) if total else {}
+    while total:
+        keys = [s for s, n in counted.items() if 100 * n >= percent * total]
+        others = [s for s in counted if s not in keys]
+        unsettled = [s for s in every if s not in counted and not any(set(k) < set(s) for k in keys) and not any(set(s) < set(o) for o in others)]
+        if not unsettled:
             break
-        # A column that a set lacks has its bit set in the grouping id, the first column the highest.
-        ids = {sum(1 << i for i, c in enumerate(reversed(df.columns)) if c not in s): s for s in sets}
-        combined = records.groupingSets([[F.col(c) for c in s] for s in sets], *df.columns).agg(F.grouping_id().alias("id"))
-        for found in combined.groupBy("id").count().collect():  # one row per set of columns
-            if 100 * found["count"] >= percent * total:
-                keys.append((ids[found["id"]], found["count"]))
-    return spark.createDataFrame([(",".join(key), count, count / total) for key, count in keys],
-                                 "key_columns string, distinct_count bigint, uniqueness double")
+        likely = [s for s in unsettled if 100 * guesses[s] >= percent * total]
+        unlikely = [s for s in unsettled if s not in likely]
+        border = [s for s in likely if not any(set(o) < set(s) for o in likely)] + [s for s in unlikely if not any(set(s) < set(o) for o in unlikely)]
+        counted |= zip(border, distinct_counts(df, border), strict=True)
+    smallest = [s for s in every if s in keys and not any(set(k) < set(s) for k in keys)]
+    return df.sparkSession.createDataFrame([(",".join(s), counted[s], counted[s] / total) for s in smallest],
+                                           "key_columns string, distinct_count bigint, uniqueness double")
 
 
 def key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,16 @@ def test_smallest_keys(spark):
     assert sr.smallest_keys(spark.createDataFrame([], "a int, b int")).count() == 0
 
 
+def test_only_sets_at_the_border_of_keys_are_counted(spark, monkeypatch):
+    """Null and empty text differ, and so do the same values in other columns."""
+    rows = [(i, i % 7, None if i % 2 else "", "" if i % 2 else None, i // 2) for i in range(100)]
+    df, counted, plain = spark.createDataFrame(rows, "a int, b int, c string, d string, e int"), [], sr.distinct_counts
+    monkeypatch.setattr(sr, "distinct_counts", lambda df, sets: counted.extend(sets) or plain(df, sets))
+    assert {tuple(r) for r in sr.smallest_keys(df).collect()} == {("a", 100, 1.0), ("b,e", 100, 1.0), ("c,e", 100, 1.0), ("d,e", 100, 1.0)}
+    assert len(counted) <= 10  # of 31
+    assert plain(df, [("c", "d")]) == [2]
+
+
 def test_lines_with_commas_in_text_are_recovered(spark, tmp_path):
     lines = [
         "CITY,emp_id,ADDRESS,OTHER",
