@@ -29,10 +29,11 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     receives the number of rounds.
     """
     work_root(edges.sparkSession)
-    distinct_links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
-    shared = distinct_links.groupBy("k").agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") >= 2)
-    links = distinct_links.join(shared.select("k"), "k", "left_semi").checkpoint()
-    labels = links.select("n").distinct().withColumn("label", F.col("n"))
+    links = edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
+    # The smallest node of a key stands for it from here on: keys may be long texts.
+    shared = links.groupBy("k").agg(F.min("n").alias("_first"), F.max("n").alias("_last")).where("_first < _last")
+    links = links.join(shared, "k").select("n", F.col("_first").alias("k")).distinct().checkpoint()
+    labels = links.groupBy("n").agg(F.min("k").alias("label"))
     rounds = 0
     while True:
         rounds += 1

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from tablecheck.operators.graph import connected_components
 
 
@@ -49,3 +51,12 @@ def test_random_graph_matches_union_find(spark):
     got = {r.node: r.component for r in
            connected_components(spark.createDataFrame(edges, "node bigint, key string")).collect()}
     assert got == _union_find(edges)
+
+
+def test_long_keys_are_not_carried_through_the_rounds(spark, monkeypatch):
+    """What the rounds start from, and exchange again and again, are pairs of nodes."""
+    stored, plain = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, *args: stored.append(self.dtypes) or plain(self, *args))
+    edges = spark.createDataFrame([(1, "a" * 500), (2, "a" * 500), (2, "b"), (3, "b"), (4, "c"), (5, None), (6, None)], "node bigint, key string")
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(1, 1), (2, 1), (3, 1)}
+    assert all(kind != "string" for columns in stored for _, kind in columns)
