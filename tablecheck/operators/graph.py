@@ -8,6 +8,9 @@ more than a count over it; pointer jumping (a node takes its label's label)
 makes long chains converge in a logarithmic number of rounds. Rounds repeat
 until no label changes; each round's labels are checkpointed to cut the
 growing lineage.
+
+Before the rounds, every node is merged into the first node of one of its keys. Only nodes
+that hold several keys link such groups, so the rounds exchange those links and not all rows.
 """
 
 from __future__ import annotations
@@ -26,13 +29,16 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
 
     Keys held by a single node link nothing and are dropped before the first round,
     so the rounds only touch the rows that take part in a link. ``stats``, when given,
-    receives the number of rounds.
+    receives the number of rounds and of the links that each round exchanges.
     """
     work_root(edges.sparkSession)
     links = edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
     # The smallest node of a key stands for it from here on: keys may be long texts.
     shared = links.groupBy("k").agg(F.min("n").alias("_first"), F.max("n").alias("_last")).where("_first < _last")
-    links = links.join(shared, "k").select("n", F.col("_first").alias("k")).distinct().checkpoint()
+    links = links.join(shared, "k").select("n", F.col("_first").alias("k")).checkpoint()
+    merged = links.groupBy("n").agg(F.min("k").alias("group"), F.max("k").alias("_last")).checkpoint()
+    bridges = links.join(merged.where("group < _last"), "n").where("group < k")
+    links = bridges.select(F.explode(F.array("k", "group")).alias("n"), F.col("group").alias("k")).distinct().checkpoint()
     labels = links.groupBy("n").agg(F.min("k").alias("label"))
     rounds = 0
     while True:
@@ -56,5 +62,6 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         labels = updated.drop("_changed")
         if changed == 0:
             if stats is not None:
-                stats["rounds"] = rounds
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+                stats |= {"rounds": rounds, "links": links.count()}
+            return (merged.join(labels.select(F.col("n").alias("group"), "label"), "group", "left")
+                    .select(F.col("n").alias(node), F.coalesce("label", "group").alias("component")))

@@ -60,3 +60,13 @@ def test_long_keys_are_not_carried_through_the_rounds(spark, monkeypatch):
     edges = spark.createDataFrame([(1, "a" * 500), (2, "a" * 500), (2, "b"), (3, "b"), (4, "c"), (5, None), (6, None)], "node bigint, key string")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(1, 1), (2, 1), (3, 1)}
     assert all(kind != "string" for columns in stored for _, kind in columns)
+
+
+def test_rounds_exchange_only_links_between_groups(spark):
+    """1,000 nodes share ten keys; one more key links two of these groups."""
+    edges = spark.range(1000).selectExpr("id AS node", "concat('mail', id % 10) AS key").union(
+        spark.sql("SELECT * FROM VALUES (501L, 'id'), (702L, 'id')"))
+    stats = {}
+    found = {r["node"]: r["component"] for r in connected_components(edges, stats=stats).collect()}
+    assert found == {n: 1 if n % 10 == 2 else n % 10 for n in range(1000)}
+    assert stats["links"] <= 10
