@@ -229,6 +229,17 @@ def test_toxicity_of_odd_texts(docs, nothing, texts):
     assert toxicity.with_toxicity(docs, None).where("toxicity > 0").count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    """Made-up texts: 3,000 of each class, 40 of them in a language of their own."""
+    monkeypatch.setattr(toxicity, "SHARE_WORDS", 10_000)
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.expr("id % 2").alias("toxic"), F.expr(
+        "concat('word', id % 7, if(id % 2 = 1, ' vile', ' kind'), id % 3, ' word', id % 11)").alias("text"),
+        F.expr("if(id % 150 = 0, concat('own', id), 'most')").alias("lang"))
+    net = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert net.languages.shape[1] == 41
+    assert toxicity.with_toxicity(docs, net).where("(toxicity >= 0.5) != (toxic = 1)").count() == 0
+
+
 def plain_prior_rows(groups: list[list[list[float]]]) -> float:
     """The weight of a beta prior for groups of values, listed by the parent that they are shrunk towards."""
     rows = sum(len(g) for parent in groups for g in parent)
