@@ -1,6 +1,7 @@
 """Byte-level BPE by replaying the merges over many distinct pieces at once.
 
-Texts are cut into pieces by the split pattern. Pieces not met before are laid out side
+Texts are cut into pieces by the split pattern. Short pieces not met before are the rows of a
+table of tokens, in which each step merges one pair in every row. Long ones are laid out side
 by side, and an index lists, for every merge rank, the positions where its pair of tokens
 stands. The ranks are applied in order, each at all its positions; a merge changes only
 the two pairs next to it, which are entered in the index under their own ranks.
@@ -22,13 +23,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecheck.llm.piece_memory import PieceMemory, gathered
 from tablecheck.llm.texts import text_slices
 
-# Pieces remembered in a task (about 350 bytes each) before it starts afresh.
-MAX_PIECES = 400_000
-# Pieces replayed side by side; each of their bytes takes about 100 bytes of memory meanwhile.
+# Pieces remembered in a task (about 200 bytes each) before it starts afresh.
+MAX_PIECES = 700_000
+# Bytes of text looked up at once.
+LEARNED_BYTES = 1 << 20
+# Pieces of at most so many bytes are merged as rows of a table, so many rows at once.
+ROW_BYTES, REPLAY_ROWS = 32, 8_192
+# Long pieces replayed side by side; each of their bytes takes about 100 bytes of memory meanwhile.
 REPLAY_PIECES = 50_000
 BORDER, GONE = -1, -2
+NO_MERGE = np.iinfo(np.int32).max
 SHIFT = 20
 
 
@@ -63,19 +70,76 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 class MergeReplay:
     def __init__(self, ranks: dict[bytes, int], max_pieces: int = MAX_PIECES) -> None:
         self.ranks = ranks
-        self.max_pieces = max_pieces
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.merges = {ranks[token[:at]] << SHIFT | ranks[token[at:]]: rank for token, rank in ranks.items()
                        for at in range(1, len(token)) if token[:at] in ranks and token[at:] in ranks}
+        self.pairs = np.sort(np.fromiter(self.merges, np.int64, len(self.merges)))
+        self.pair_ranks = np.array([*map(self.merges.__getitem__, self.pairs.tolist()), NO_MERGE], np.int32)
         self.first_merge = np.full((256, 256), -1, np.int64)
         for a in range(256):
             for b in range(256):
                 self.first_merge[a, b] = ranks.get(bytes([a, b]), -1)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.memory = PieceMemory(self.learn, max_pieces)
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each pair of tokens, or NO_MERGE."""
+        wanted = left.astype(np.int64) << SHIFT | right
+        at = np.searchsorted(self.pairs, wanted)
+        known = self.pairs[np.minimum(at, len(self.pairs) - 1)] == wanted if len(self.pairs) else np.zeros(len(wanted), bool)
+        return self.pair_ranks[np.where(known, at, len(self.pairs))]
+
+    def replay_rows(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and the number of each piece's, for short pieces of similar length. Each is a row of tokens;
+        in every step each row merges its pair of lowest rank, the leftmost of equal ones."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        columns = np.arange(lengths.max() + 1)  # the last one stays empty
+        data = np.zeros((len(pieces), len(columns)), np.uint8)
+        inner = columns < lengths[:, None]
+        data[inner] = np.frombuffer(b"".join(pieces), np.uint8)
+        done = np.where(inner, self.of_byte[data], BORDER).astype(np.int32)
+        first = self.first_merge[data[:, :-1], data[:, 1:]]
+        rank = np.full(done.shape, NO_MERGE, np.int32)
+        rank[:, :-1] = np.where(inner[:, 1:] & (first >= 0), first, NO_MERGE)
+        token, rows = done, np.arange(len(pieces))
+        while len(rows):
+            at = rank.argmin(axis=1)
+            now = rank[np.arange(len(rows)), at]
+            going = now != NO_MERGE
+            if not going.all():
+                done[rows[~going]] = token[~going]
+                token, rank, rows, at, now = token[going], rank[going], rows[going], at[going], now[going]
+            each = np.arange(len(rows))
+            following = np.minimum(columns + (columns > at[:, None]), columns[-1])
+            token, rank = np.take_along_axis(token, following, 1), np.take_along_axis(rank, following, 1)
+            token[each, at] = now
+            rank[each, at] = self.ranks_of(now, token[each, at + 1])
+            each, at, now = each[at > 0], at[at > 0], now[at > 0]
+            rank[each, at - 1] = self.ranks_of(token[each, at - 1], now)
+        held = done != BORDER
+        return done[held], held.sum(axis=1)
+
+    def learn(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of distinct pieces, and how many each has."""
+        data = [p.encode() for p in pieces]
+        size = np.fromiter(map(len, data), np.int64, len(data))
+        order = np.argsort(size, kind="stable")
+        short = int((size <= ROW_BYTES).sum())
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for start in range(0, short, REPLAY_ROWS):
+            found, counts = self.replay_rows([data[i] for i in order[start:min(short, start + REPLAY_ROWS)]])
+            ids.append(found)
+            lengths.append(counts)
+        for start in range(short, len(data), REPLAY_PIECES):
+            each = self.replay([data[i] for i in order[start:start + REPLAY_PIECES]])
+            ids.append(np.fromiter(chain.from_iterable(each), np.int32))
+            lengths.append(np.fromiter(map(len, each), np.int64, len(each)))
+        counts = np.concatenate(lengths)
+        place = np.argsort(order)
+        return gathered(np.concatenate(ids), (np.cumsum(counts) - counts)[place], counts[place]), counts[place]
 
     def replay(self, pieces: Sequence[bytes]) -> list[tuple[int, ...]]:
-        """The ids of each piece. As in encoding a single piece, its lowest rank goes first and
+        """The ids of each piece, of any length. As in encoding a single piece, its lowest rank goes first and
         equal ranks from left to right."""
         if not pieces:
             return []
@@ -121,19 +185,15 @@ class MergeReplay:
         ids = left.tolist()
         return [tuple(ids[a + 1:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
+    def encode_all(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, without special tokens, and how many each text has."""
+        pieces = [split_pattern(sys.maxunicode if BEYOND_BMP.search(text) else 0xFFFF).findall(text) for text in texts]
+        return self.memory.encode(pa.array(chain.from_iterable(pieces), pa.string()), np.array([len(p) for p in pieces], np.int64))
+
     def encode(self, texts: Sequence[str]) -> list[list[int]]:
         """The ids of each text, without special tokens."""
-        if len(self.known) > self.max_pieces:
-            self.known = {}
-        pieces = [split_pattern(sys.maxunicode if BEYOND_BMP.search(text) else 0xFFFF).findall(text) for text in texts]
-        new = list({p for found in pieces for p in found}.difference(self.known))
-        whole = [self.ranks.get(p.encode()) for p in new]
-        self.known.update((p, (r,)) for p, r in zip(new, whole, strict=True) if r is not None)
-        rest = [p for p, r in zip(new, whole, strict=True) if r is None]
-        for at in range(0, len(rest), REPLAY_PIECES):
-            part = rest[at:at + REPLAY_PIECES]
-            self.known.update(zip(part, self.replay([p.encode() for p in part]), strict=True))
-        return [list(chain.from_iterable(map(self.known.__getitem__, found))) for found in pieces]
+        ids, lengths = self.encode_all(texts)
+        return [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] if len(lengths) else []
 
     def decode(self, ids: Sequence[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -162,9 +222,10 @@ def with_ids(docs: DataFrame, rank_file: bytes, text: str = "text", name: str =
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = merge_replay(shared.value)
-        for texts in text_slices(columns, binary=False):
-            yield pa.array(encoder.encode(texts), pa.list_(pa.int32()))
-        encoder.known = {}  # an idle worker should not hold memory that other work needs
+        for texts in text_slices(columns, binary=False, size=LEARNED_BYTES):
+            ids, lengths = encoder.encode_all(texts)
+            yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(ids, pa.int32()))
+        encoder.memory.forget()  # an idle worker should not hold memory that other work needs
 
     return docs.withColumn(name, encode.asNondeterministic()(F.col(text)))
 

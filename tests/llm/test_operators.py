@@ -121,6 +121,18 @@ def test_merge_replay_on_random_text():
     assert own.encode(texts) == [library.encode_ordinary(t) for t in texts]
 
 
+def test_merge_replay_keeps_up_with_new_pieces():
+    """Short pieces are merged as rows of a table, whose steps are as many as the longest piece has merges."""
+    ranks, draw = byte_bpe.parse_ranks(jobs.tokenizer_file(jobs.BYTE_BPE)), random.Random(5)
+    own, looked_up = byte_bpe.MergeReplay(ranks), []
+    plain = own.ranks_of
+    own.ranks_of = lambda left, right: looked_up.append(len(left)) or plain(left, right)
+    words = ["".join(draw.choice("aeinorst") for _ in range(draw.randint(1, 40))) for _ in range(8_000)]
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    assert own.encode([" ".join(words), "", " ".join(words[:9])]) == [library.encode_ordinary(t) for t in (" ".join(words), "", " ".join(words[:9]))]
+    assert 0 < len(looked_up) <= 2 * byte_bpe.ROW_BYTES
+
+
 def shingles(text: str | None, width: int) -> set:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
