@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.llm.piece_memory import PieceMemory, gathered
+from tablecheck.llm.piece_memory import PieceMemory, put_back
 from tablecheck.llm.texts import text_slices
 
 # Pieces remembered in a task (about 200 bytes each) before it starts afresh.
@@ -134,9 +134,7 @@ class MergeReplay:
             each = self.replay([data[i] for i in order[start:start + REPLAY_PIECES]])
             ids.append(np.fromiter(chain.from_iterable(each), np.int32))
             lengths.append(np.fromiter(map(len, each), np.int64, len(each)))
-        counts = np.concatenate(lengths)
-        place = np.argsort(order)
-        return gathered(np.concatenate(ids), (np.cumsum(counts) - counts)[place], counts[place]), counts[place]
+        return put_back(np.concatenate(ids), np.concatenate(lengths), order)
 
     def replay(self, pieces: Sequence[bytes]) -> list[tuple[int, ...]]:
         """The ids of each piece, of any length. As in encoding a single piece, its lowest rank goes first and

@@ -21,6 +21,12 @@ def gathered(ids: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndar
     return ids[np.repeat(first - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def put_back(ids: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and lengths of pieces that were encoded in ``order``, as the pieces stood before."""
+    place = np.argsort(order)
+    return gathered(ids, (np.cumsum(lengths) - lengths)[place], lengths[place]), lengths[place]
+
+
 class _Numbers(dict):
     """Numbers pieces in the order in which they are first asked for."""
 

@@ -17,20 +17,25 @@ from tablecheck.session import scratch_path, shuffles_freed
 SLICE_BYTES = 1 << 18
 
 
-def text_slices(columns: Iterator[pa.Array], binary: bool = True, size: int = SLICE_BYTES) -> Iterator[list]:
-    """The texts of an Arrow column as lists of ``bytes`` (or ``str``), null as empty,
-    cut so that no list holds much more than ``size`` bytes."""
+def array_slices(columns: Iterator[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """An Arrow column in parts that do not hold much more than ``size`` bytes."""
     for column in columns:
         ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64).tolist()
         first, before = 0, 0
         for at, end in enumerate(ends, start=1):
             if end - before >= size or at == len(ends):
-                part = column.slice(first, at - first)
-                empty = b"" if binary else ""
-                yield [empty if t is None else t for t in (part.cast(pa.binary()) if binary else part).to_pylist()]
+                yield column.slice(first, at - first)
                 first, before = at, end
 
 
+def text_slices(columns: Iterator[pa.Array], binary: bool = True, size: int = SLICE_BYTES) -> Iterator[list]:
+    """The texts of an Arrow column as lists of ``bytes`` (or ``str``), null as empty,
+    cut so that no list holds much more than ``size`` bytes."""
+    empty = b"" if binary else ""
+    for part in array_slices(columns, size):
+        yield [empty if t is None else t for t in (part.cast(pa.binary()) if binary else part).to_pylist()]
+
+
 def struct_of(**fields: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

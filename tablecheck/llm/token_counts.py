@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.llm.texts import struct_of, text_slices
-from tablecheck.llm.word_tokens import LEARNED_BYTES, WHITE, WORD, WordEncoder, split_words, word_encoder
+from tablecheck.llm.word_tokens import LEARNED_BYTES, WHITE, WORD, WordEncoder, word_encoder
 
 # Characters of a chunk, and of the overlap of two chunks before it is widened.
 CHUNK_CHARS = 16_384
@@ -37,7 +37,7 @@ def encode_chunk(encoder: WordEncoder, text: str, start: int, end: int) -> Encod
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     offsets, words = zip(*found, strict=True)
-    return np.array(offsets), encoder.lengths([words])
+    return np.array(offsets), encoder.count_words(pa.array(words, pa.string()))
 
 
 def common_start(text: str, left: Encoded, right: Encoded) -> int | None:
@@ -95,9 +95,7 @@ def with_token_counts(docs: DataFrame, definition: str, text: str = "text", chun
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(shared.value)
         for texts in text_slices(columns, binary=False, size=LEARNED_BYTES):
-            words = [split_words(t) if len(t) <= chunk else () for t in texts]
-            ends = np.concatenate([[0], np.cumsum(encoder.lengths(words))])
-            counts = np.diff(ends[np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])])
+            counts = encoder.count_words(pa.array([t if len(t) <= chunk else "" for t in texts], pa.string()))
             for at, t in enumerate(texts):
                 if len(t) > chunk:
                     counts[at] = count_huge(encoder, t, chunk, overlap)

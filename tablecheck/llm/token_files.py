@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecheck.llm.texts import struct_of, text_slices
-from tablecheck.llm.word_tokens import LEARNED_BYTES, word_encoder
+from tablecheck.llm.texts import array_slices, struct_of
+from tablecheck.llm.word_tokens import LEARNED_BYTES, text_units, word_encoder
 
-SCHEMA = "row_no bigint, doc_id bigint, ids array<int>"
+SCHEMA = "row_no bigint, doc_id bigint, n_ids int, ids array<int>"
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(64 << 20),
@@ -32,7 +32,7 @@ PART_BIT = 33
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int | None = None) -> None:
-    """Encode ``text`` of every row and write (row_no, doc_id, ids) to a new folder ``path``.
+    """Encode ``text`` of every row and write (row_no, doc_id, n_ids, ids) to a new folder ``path``.
 
     ``row_no`` rises with the doc_id over all files (null ids first, ties by text). Null and
     empty texts have no ids but ``end_id``, which is appended to each document when given.
@@ -42,8 +42,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int |
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(shared.value)
-        for texts in text_slices(columns, binary=False, size=LEARNED_BYTES):
-            ids, lengths = encoder.encode(texts)
+        for texts in array_slices(columns, LEARNED_BYTES):
+            ids, lengths = encoder.encode(*text_units(texts))
             ends = np.cumsum(lengths)
             if end_id is not None:
                 ids = np.insert(ids, ends, end_id)
@@ -53,11 +53,12 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int |
     in_order = docs.select("doc_id", "text").orderBy("doc_id", F.xxhash64("text"))
     (in_order.select(F.monotonically_increasing_id().alias("row_no"), "doc_id",
                      encode.asNondeterministic()("text").alias("ids"))
+     .select("row_no", "doc_id", F.size("ids").alias("n_ids"), "ids")
      .write.options(**ORC_OPTIONS).orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(row_no, doc_id, ids); a filter on doc_id skips stripes by their statistics and Bloom filters."""
+    """(row_no, doc_id, n_ids, ids); a filter on doc_id skips stripes by their statistics and Bloom filters."""
     return spark.read.schema(SCHEMA).orc(path)
 
 
@@ -76,7 +77,7 @@ def token_index(tokens: DataFrame) -> DataFrame:
             .select("row_no", F.shiftright("row_no", PART_BIT).alias("part"), "doc_id", "_m.n_tokens", "_m.ids_crc32"))
     # One file's rows are numbered together, and one row per file gives what came before it.
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = (rows.groupBy("part").agg(F.sum("n_tokens").alias("held"))
+    before = (tokens.groupBy(F.shiftright("row_no", PART_BIT).alias("part")).agg(F.sum("n_ids").alias("held"))
               .select("part", F.coalesce(F.sum("held").over(earlier_parts), F.lit(0)).alias("before")))
     earlier_rows = Window.partitionBy("part").orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
     return (rows.join(F.broadcast(before), "part")

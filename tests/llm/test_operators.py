@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from tablecheck.llm import (
     token_counts,
     token_files,
     toxicity,
+    word_tokens,
 )
 from tests.conftest import data_dir
 
@@ -121,6 +123,19 @@ def test_merge_replay_on_random_text():
     assert own.encode(texts) == [library.encode_ordinary(t) for t in texts]
 
 
+def test_words_are_encoded_once_whatever_their_case_and_signs(word_bpe):
+    texts = ["Words, words. WORDS! (words)", None, "", "l'homme L'Homme; it's IT'S 'tis a1 1a 12.5", "T\u0308 t\u0308 E\u0301t\u00e9. \u00c9T\u00c9 a\u00d7b",
+             "<|endoftext|> <|ENDOFTEXT|> x<|endoftext|>Y", "a\u2003b\x1cc \x00 d|e|'s", "!'s 's' ''s \u2019s ''", " \n"]
+    plain, encoder = Tokenizer.from_str(word_bpe), word_tokens.WordEncoder(word_bpe)
+    for part in (texts, texts[:5], texts[3:], *([t] for t in texts)):
+        ids, lengths = encoder.encode(*word_tokens.text_units(pa.array(["left out", *part], pa.string())[1:]))
+        expected = [plain.encode(t or "", add_special_tokens=False).ids for t in part]
+        assert [p.tolist() for p in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+    encoder.forget()
+    encoder.encode(*word_tokens.text_units(pa.array(texts[:1])))
+    assert sorted(w for w in encoder.numbers if w.isalpha()) == ["words"]
+
+
 def test_merge_replay_keeps_up_with_new_pieces():
     """Short pieces are merged as rows of a table, whose steps are as many as the longest piece has merges."""
     ranks, draw = byte_bpe.parse_ranks(jobs.tokenizer_file(jobs.BYTE_BPE)), random.Random(5)
