@@ -17,10 +17,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.llm.texts import struct_of, text_slices
+from tablecheck.llm.texts import array_slices, struct_of
 from tablecheck.llm.word_tokens import LEARNED_BYTES, WHITE, WORD, WordEncoder, word_encoder
 
 # Characters of a chunk, and of the overlap of two chunks before it is widened.
@@ -94,11 +95,12 @@ def with_token_counts(docs: DataFrame, definition: str, text: str = "text", chun
     @F.arrow_udf("struct<n_bytes: bigint, n_tokens: bigint>")
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(shared.value)
-        for texts in text_slices(columns, binary=False, size=LEARNED_BYTES):
-            counts = encoder.count_words(pa.array([t if len(t) <= chunk else "" for t in texts], pa.string()))
-            for at, t in enumerate(texts):
-                if len(t) > chunk:
-                    counts[at] = count_huge(encoder, t, chunk, overlap)
-            yield struct_of(n_bytes=pa.array([len(t.encode()) for t in texts], pa.int64()), n_tokens=pa.array(counts, pa.int64()))
+        for texts in array_slices(columns, LEARNED_BYTES):
+            texts = texts.fill_null("")
+            huge = pc.greater(pc.utf8_length(texts), chunk)
+            counts = encoder.count_words(pc.if_else(huge, "", texts))
+            for at in np.flatnonzero(huge.to_numpy(zero_copy_only=False)):
+                counts[at] = count_huge(encoder, texts[int(at)].as_py(), chunk, overlap)
+            yield struct_of(n_bytes=pc.binary_length(texts).cast(pa.int64()), n_tokens=pa.array(counts, pa.int64()))
 
     return docs.withColumn("tokens", count.asNondeterministic()(F.col(text)))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablecheck.llm.texts import stored, text_slices
+from tablecheck.session import shuffles_freed
 
 BUCKETS, SIZE, FILTERS = 1 << 15, 12, 12
 WIDTHS = (1, 2, 3)
@@ -38,6 +39,8 @@ CUT_OFF_TEXTS = 5
 ODDS_STEPS = 100
 # Toxic texts of a language that weigh as much as the cut-off of all languages.
 PRIOR_TEXTS = 10
+# Bits that mark the ids of labelled documents, and how many of them one bitmap of Spark holds.
+BITMAP_BITS, PART_BITS = 1 << 26, 1 << 15
 # Padding between documents: a bucket whose embedding stays zero.
 PAD = 0
 # So many windows at the end of a text's padding would reach into the next text.
@@ -196,8 +199,9 @@ def train_shares(net: TextCnn, memory: list[np.ndarray], texts: DataFrame, share
     dealt = texts.select(F.pmod(F.xxhash64("place"), F.lit(shares)).alias("share"), "place", "toxic", "words")
     for number in rounds:
         shared = texts.sparkSession.sparkContext.broadcast((net, memory))
-        found = (dealt.groupBy("share").applyInArrow(share_trainer(shared, number, names), f"at bigint, {', '.join(f'{c} double' for c in names)}")
-                 .groupBy("at").agg(*(F.avg(c).alias(c) for c in names)).toArrow())  # no more rows than the network has
+        with shuffles_freed(texts.sparkSession):
+            found = (dealt.groupBy("share").applyInArrow(share_trainer(shared, number, names), f"at bigint, {', '.join(f'{c} double' for c in names)}")
+                     .groupBy("at").agg(*(F.avg(c).alias(c) for c in names)).toArrow())  # no more rows than the network has
         rows = np.concatenate([in_rows(net.weights()), in_rows(memory)], axis=1)
         if found.num_rows:
             rows[found["at"].to_numpy()] = np.stack([found[c].to_numpy() for c in names], axis=1)
@@ -262,6 +266,25 @@ def best_cut(rows: Sequence[Row]) -> float:
     return float((edges[best[0]] + edges[best[-1] + 1]) / 2)
 
 
+def perhaps_among(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose ``doc_id`` is not in ``known``, so that a join need not exchange their
+    texts. Ids are looked up by hash in a bitmap of fixed size; those that share a bit with a known one stay."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS))
+    parts = (known.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())  # 8 MB at most
+    bitmap = np.zeros((BITMAP_BITS // PART_BITS + 2, PART_BITS // 8), np.uint8)
+    for part in parts:
+        bitmap[part["part"]] = np.frombuffer(part["bits"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def is_marked(part: pa.Array, bit: pa.Array) -> pa.Array:
+        part, bit = part.to_numpy(zero_copy_only=False), bit.to_numpy(zero_copy_only=False)
+        return pa.array(shared.value[part, bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1)
+
+    return docs.where(is_marked(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, where: Column | None = None) -> DataFrame:
     """Every document that has ``labels.toxic``, as buckets of its words: place (a hash of the id), lang, toxic, words."""
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -272,7 +295,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, where: Column | None = No
         for texts in text_slices(columns):
             yield pa.array([word_buckets([t])[0].astype(np.uint16).tobytes() for t in texts], pa.binary())
 
-    return (docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(known, "doc_id")
+    texts = perhaps_among(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")), known)
+    return (texts.join(known, "doc_id")
             .select(F.xxhash64("doc_id").alias("place"), "lang", "toxic", buckets(F.col("text")).alias("words")))
 
 
